@@ -20,9 +20,10 @@ from tillhouse.schemas import (
     REJECTS,
     Layout,
 )
+from tillhouse.session import together
 from tillhouse.sources import csv_files, jdbc
 from tillhouse.sources.dataset import EXPORT_NAMES, Dataset
-from tillhouse.sources.scratch import folder_or_scratch, materialize
+from tillhouse.sources.scratch import folder_or_scratch, materialize, scratch_scope
 from tillhouse.sources.table import new_label
 from tillhouse.warehouse import audit, catalog
 from tillhouse.warehouse.load import (
@@ -71,8 +72,8 @@ def star_load_incremental(spark: SparkSession, path: str, location: str | None =
     """Merge the feed into a copy of the exported star, and return the facts that were new."""
     data = Dataset(spark, path)
     warehouse = Warehouse(spark, location).adopt(data.star())
-    result = StarLoader(warehouse, data.masters()).load(data.feed())
-    return warehouse[FACT_SALES].written_by(result.label).select(*FACT_SALES.columns)
+    label = StarLoader(warehouse, data.masters()).load(data.feed())
+    return warehouse[FACT_SALES].written_by(label).select(*FACT_SALES.columns)
 
 
 def feed_to_supplier_report(
@@ -96,12 +97,10 @@ def star_load_database(
     """
     data = Dataset(spark, path)
     masters = data.masters().snapshot()
+    accepted = enrich.accepted_lines(validated_once(data.feed(), masters.products))
+    rows = star.star_of(accepted, masters)
     given = nullcontext(jdbc.Database(url, properties or {})) if url else None
-    with (
-        given or jdbc.embedded_database(spark) as database,
-        validated_once(data.feed(), masters.products) as validated,
-    ):
-        rows = star.star_of(enrich.accepted_lines(validated), masters)
+    with given or jdbc.embedded_database(spark) as database:
         for _ in range(loads):
             jdbc.write_star_jdbc(rows, database)
         return materialize(jdbc.summarize(spark, database))
@@ -110,9 +109,13 @@ def star_load_database(
 def transaction_rejects(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
     """Quarantine the lines that can't be loaded, hand on the rest, and return the quarantine."""
     data, warehouse = Dataset(spark, path), Warehouse(spark, location)
-    with validated_once(data.feed(), data.products()) as validated:
-        quarantine(warehouse[REJECTS], enrich.rejected_lines(validated), new_label("validation"))
-        publish(enrich.accepted_lines(validated), warehouse.location, "accepted_lines")
+    with scratch_scope(spark):
+        validated = validated_once(data.feed(), data.products())
+        together(
+            spark,
+            lambda: quarantine(warehouse, enrich.rejected_lines(validated), new_label("feed")),
+            lambda: publish(enrich.accepted_lines(validated), warehouse.location, "accepted_lines"),
+        )
     return warehouse[REJECTS].read()
 
 
@@ -120,7 +123,7 @@ def reject_replay(spark: SparkSession, path: str, location: str | None = None) -
     """Quarantine the feed's rejects, then retry unknown products against the newer delivery."""
     data, warehouse = Dataset(spark, path), Warehouse(spark, location)
     rejected = enrich.rejected_lines(enrich.validate(data.feed(), data.products()))
-    quarantine(warehouse[REJECTS], rejected, "feed")
+    quarantine(warehouse, rejected, "feed")
     newer = csv_files.read_masters(spark, **delivered_files(data, "products", "customers"))
     return replay_rejects(StarLoader(warehouse, newer))
 

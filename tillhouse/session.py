@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,7 +37,10 @@ def side_by_side(
     this returns or raises.
     """
     with ThreadPoolExecutor() as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        jobs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
     return [job.result() for job in jobs]
 
 

@@ -21,19 +21,19 @@ class Location:
         return self.path
 
     @cached_property
-    def _path(self):
+    def hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
-    def _fs(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def file_system(self):
+        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
-        return self._fs.makeQualified(self._path).toString()
+        return self.file_system.makeQualified(self.hadoop_path).toString()
 
     def exists(self) -> bool:
-        return self._fs.exists(self._path)
+        return self.file_system.exists(self.hadoop_path)
 
     def require(self, what: str) -> Location:
         """This location, or a ``FileNotFoundError`` that says what should have been there."""
@@ -45,22 +45,23 @@ class Location:
         """The sorted names inside this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        entries = self.file_system.listStatus(self.hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
     def modified_millis(self) -> int:
-        return self._fs.getFileStatus(self._path).getModificationTime()
+        return self.file_system.getFileStatus(self.hadoop_path).getModificationTime()
 
     def set_modified_millis(self, millis: int) -> None:
-        self._fs.setTimes(self._path, millis, -1)
+        self.file_system.setTimes(self.hadoop_path, millis, -1)
 
     def make_folder(self) -> Location:
-        self._fs.mkdirs(self._path)
+        self.file_system.mkdirs(self.hadoop_path)
         return self
 
     def make_marker(self) -> None:
         """Create an empty file here; fails if one exists."""
-        self._fs.create(self._path, False).close()
+        self.file_system.create(self.hadoop_path, False).close()

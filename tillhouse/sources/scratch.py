@@ -5,11 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import Location
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
@@ -37,13 +42,27 @@ def folder_or_scratch(spark: SparkSession, path: str | None, purpose: str) -> Lo
     return Location(spark, path) if path else scratch_folder(spark, purpose)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the tables that `materialize` made inside the block, and only those."""
+    folder = scratch_folder(spark, "steps")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.file_system.delete(folder.hadoop_path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage in a way that survives lost executors, and gives later joins a measured
-    size to decide on.
+    size to decide on. The table lasts as long as its `scratch_scope`, or else the application.
     """
-    spark = rows.sparkSession
-    path = str(scratch_folder(spark, "step"))
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    spark, scope = rows.sparkSession, _scope.get()
+    table = scope / uuid.uuid4().hex if scope else scratch_folder(spark, "step")
+    rows.write.parquet(str(table))
+    if not scope:
+        table.file_system.deleteOnExit(table.hadoop_path)
+    return spark.read.schema(rows.schema).parquet(str(table))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from tillhouse.schemas import Layout
 from tillhouse.sources.files import Location
 
+Commit = Callable[[], None]
+
 
 def new_label(purpose: str) -> str:
     """A label that no earlier write has used."""
@@ -44,7 +47,7 @@ class Part(NamedTuple):
 class StoredTable:
     """A table in ``root/<layout name>`` with one writer at a time and any number of readers.
 
-    ``partitions`` maps partition columns to the SQL expressions that compute them on every write.
+    ``partitions`` maps partition columns to the SQL expressions that compute them.
     """
 
     def __init__(self, root: Location, layout: Layout, partitions: Mapping[str, str] | None = None):
@@ -99,9 +102,14 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label was committed already."""
+        self.stage(rows, label)()
+
+    def stage(self, rows: DataFrame, label: str) -> Commit:
+        """Write the files of an `append`; they count once the returned function is called."""
         history = self.history()
-        if all(part.label != label for part in history):
-            self._write(rows, label, history, replaced=[])
+        if any(part.label == label for part in history):
+            return lambda: None
+        return partial(self._commit, self._write(rows, label, history, replaced=[]), history)
 
     def replace(
         self,
@@ -120,26 +128,28 @@ class StoredTable:
         parts = self.parts() if parts is None else parts
         if parts[-1:] != history[-1:]:
             raise RuntimeError(f"{self.location} changed since its parts were listed")
-        self._write(rows, label, history, parts, check)
+        part = self._write(rows, label, history, parts)
+        if check:
+            check(self.read_parts([part]))
+        self._commit(part, history)
 
     def _write(
-        self,
-        rows: DataFrame,
-        label: str,
-        history: list[Part],
-        replaced: list[Part],
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> None:
+        self, rows: DataFrame, label: str, history: list[Part], replaced: list[Part]
+    ) -> Part:
         if not re.fullmatch(r"[\w-]+", label, re.ASCII):
             raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
         number = history[-1].number + 1 if history else 0
         part = Part(number, replaced[0].first if replaced else number, label, uuid.uuid4().hex[:8])
-        derived = (f"{expression} AS {name}" for name, expression in self.partitions.items())
-        rows.selectExpr(*self.layout.columns, *derived).write.parquet(
+        partitions = (
+            name if name in rows.columns else f"{expression} AS {name}"
+            for name, expression in self.partitions.items()
+        )
+        rows.selectExpr(*self.layout.columns, *partitions).write.parquet(
             str(self.folder(part)), partitionBy=list(self.partitions) or None
         )
-        if check:
-            check(self.read_parts([part]))
+        return part
+
+    def _commit(self, part: Part, history: list[Part]) -> None:
         if self.history() != history:
             raise RuntimeError(f"another writer changed {self.location}")
         (self._commits / part.name).make_marker()

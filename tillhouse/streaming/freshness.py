@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import calendar
-from tillhouse.schemas import Layout
+from tillhouse.schemas import REJECTS, Layout
 from tillhouse.sources.landing import Landing
 from tillhouse.streaming.load import load_batch
 from tillhouse.streaming.runner import for_each_batch
@@ -45,19 +45,19 @@ def watched_load(
 
     def handle(lines: DataFrame, label: str) -> None:
         started = time.time()
-        result = load_batch(loader, lines.drop("landed"), label)
+        load_batch(loader, lines.drop("landed"), label)
         committed = time.time()
-        if not result.lines:
-            return
-        last_arrival_no, mean_landed, first_landed = lines.selectExpr(
-            "max(arrival_no)", "avg(landed)", "min(landed)"
+        line_count, last_arrival_no, mean_landed, first_landed = lines.selectExpr(
+            "count(*)", "max(arrival_no)", "avg(landed)", "min(landed)"
         ).first()
+        if not line_count:
+            return
         measured = {
             "last_arrival_no": last_arrival_no,
-            "line_count": result.lines,
-            "rejected_lines": result.rejected,
+            "line_count": line_count,
+            "rejected_lines": loader.warehouse[REJECTS].written_by(label).count(),
             "load_seconds": committed - started,
-            "lines_per_second": result.lines / (committed - started),
+            "lines_per_second": line_count / (committed - started),
             "mean_delay_seconds": committed - mean_landed,
             "max_delay_seconds": committed - first_landed,
         }

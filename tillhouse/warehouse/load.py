@@ -7,9 +7,7 @@ late order nor a line that is sent twice needs special care.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +18,8 @@ from tillhouse.operators.keys import insert_if_absent
 from tillhouse.operators.star import Star, star_of
 from tillhouse.schemas import DIMENSIONS, FACT_SALES, REJECTS, TRANSACTION_FIELDS
 from tillhouse.session import side_by_side, together
-from tillhouse.sources.table import StoredTable, new_label
+from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.table import Commit, StoredTable, new_label
 from tillhouse.warehouse.store import Warehouse
 
 # The keys that a fact can have: one row per product of an order, or one per order.
@@ -28,42 +27,26 @@ LINE_GRAIN = FACT_SALES.key
 ORDER_GRAIN = ("transaction_id",)
 
 
-class LoadResult(NamedTuple):
-    """The ``label`` finds a load's rows again, through `StoredTable.written_by`."""
-
-    label: str
-    lines: int
-    rejected: int
-
-
-@contextmanager
-def validated_once(lines: DataFrame, products: DataFrame) -> Iterator[DataFrame]:
-    """Validated lines, cached for several writes, without names or the text of sound lines."""
-    validated = (
-        enrich.validate(lines, products)
-        .drop("order_date", "product_name", "supplier_name", "store_name")
-        .withColumn("raw", F.expr("IF(reject_reason IS NULL, NULL, raw)"))
-        .persist()
+def validated_once(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Validated lines, stored for several writes, without names or the text of sound lines."""
+    validated = enrich.validate(lines, products).selectExpr(
+        "* EXCEPT (raw, order_date, product_name, supplier_name, store_name)",
+        "IF(reject_reason IS NULL, NULL, raw) AS raw",
     )
-    try:
-        yield validated
-    finally:
-        validated.unpersist()
+    return materialize(validated)
 
 
-def append_absent(
-    table: StoredTable, rows: DataFrame, label: str, key: Sequence[str] | None = None
-) -> None:
+def append_absent(table: StoredTable, rows: DataFrame, label: str) -> None:
     """Append the rows whose key the table doesn't hold yet."""
-    table.append(insert_if_absent(rows, table.read(), key or table.layout.key), label)
+    table.append(insert_if_absent(rows, table.read(), table.layout.key), label)
 
 
-def quarantine(table: StoredTable, rejected: DataFrame, label: str) -> None:
+def quarantine(warehouse: Warehouse, rejected: DataFrame, label: str) -> None:
     """Store the rejected lines that aren't quarantined yet.
 
     Two feeds may use the same arrival numbers, so a line is known by its number and its text.
     """
-    line = F.struct(*TRANSACTION_FIELDS)
+    table, line = warehouse[REJECTS], F.struct(*TRANSACTION_FIELDS)
     new = insert_if_absent(
         rejected.withColumn("line", line),
         table.read().withColumn("line", line),
@@ -84,24 +67,33 @@ class StarLoader:
         self.masters = masters.snapshot()
         self.fact_key = tuple(fact_key)
 
-    def load(self, lines: DataFrame, label: str | None = None) -> LoadResult:
-        """Validate raw lines, quarantine the bad ones, and insert absent members and facts."""
-        label = label or new_label("load")
-        with validated_once(lines, self.masters.products) as validated:
-            counts = validated.selectExpr("count(*)", "count(reject_reason)").first()
-            result = LoadResult(label, *counts)
-            writes = [lambda: self.write_star(enrich.accepted_lines(validated), label)]
-            if result.rejected:
-                rejected = enrich.rejected_lines(validated)
-                writes.append(lambda: quarantine(self.warehouse[REJECTS], rejected, label))
-            together(self.warehouse.spark, *writes)
-        return result
+    def load(self, lines: DataFrame, label: str | None = None) -> str:
+        """Validate raw lines, quarantine the bad ones, and insert absent members and facts.
+
+        Returns the label by which `StoredTable.written_by` finds the rows that this load added.
+        """
+        spark, label = self.warehouse.spark, label or new_label("load")
+        with scratch_scope(spark):
+            validated = validated_once(lines, self.masters.products)
+            together(
+                spark,
+                lambda: self.write_star(enrich.accepted_lines(validated), label),
+                lambda: quarantine(self.warehouse, enrich.rejected_lines(validated), label),
+            )
+        return label
 
     def write_star(self, accepted: DataFrame, label: str) -> None:
-        """Fan accepted lines out to the five dimensions, then to the fact."""
+        """Fan accepted lines out to the five dimensions, then to the fact.
+
+        The facts' files are prepared meanwhile, and are committed only after all members are.
+        """
         star = star_of(accepted, self.masters, self.fact_key)
-        self.write_members(star, label)
-        self.write_facts(star, label)
+        commit_facts, _ = together(
+            self.warehouse.spark,
+            lambda: self._stage_facts(star.sales, label),
+            lambda: self.write_members(star, label),
+        )
+        commit_facts()
 
     def write_members(self, star: Star, label: str) -> None:
         side_by_side(
@@ -110,5 +102,6 @@ class StarLoader:
             DIMENSIONS,
         )
 
-    def write_facts(self, star: Star, label: str) -> None:
-        append_absent(self.warehouse[FACT_SALES], star.sales, label, self.fact_key)
+    def _stage_facts(self, facts: DataFrame, label: str) -> Commit:
+        table = self.warehouse[FACT_SALES]
+        return table.stage(insert_if_absent(facts, table.read(), self.fact_key), label)

@@ -24,10 +24,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.location = folder_or_scratch(spark, path, "warehouse")
+        fact = StoredTable(self.location, FACT_SALES, {"sale_year": SALE_YEAR})
+        self._tables = {FACT_SALES: fact}
 
     def __getitem__(self, layout: Layout) -> StoredTable:
-        partitions = {"sale_year": SALE_YEAR} if layout is FACT_SALES else None
-        return StoredTable(self.location, layout, partitions)
+        return self._tables.setdefault(layout, StoredTable(self.location, layout))
 
     def progress_folder(self, stream_name: str) -> str:
         """Where the stream of this name records how far it has got."""
