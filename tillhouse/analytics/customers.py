@@ -30,14 +30,14 @@ def customer_profiles(star: Star) -> DataFrame:
         purchases(star)
         .groupBy("customer_id")
         .agg(
-            F.expr("max(full_date) AS last_date"),
+            F.expr("max(unix_date(full_date)) AS last_day"),
             F.expr("count(DISTINCT transaction_id) AS frequency"),
             F.expr("sum(total_sale) AS monetary"),
         )
     )
-    latest = totals.agg(F.max("last_date")).first()[0]
-    recency = F.datediff(F.lit(latest), "last_date").alias("recency_days")
-    return totals.select("customer_id", recency, "frequency", "monetary")
+    latest_day = totals.agg(F.max("last_day")).first()[0] or 0
+    recency = f"{latest_day} - last_day AS recency_days"
+    return totals.selectExpr("customer_id", recency, "frequency", "monetary")
 
 
 def customer_rfm(star: Star, bands: int = 5) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the raw feed looks like: its dates, its repeats and how late it comes."""
+"""What the raw feed looks like: its dates, faults and repeats, and how late it comes."""
 
 from __future__ import annotations
 
@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import calendar
 from tillhouse.operators import cleanse
-from tillhouse.operators.enrich import SALE_KEY, first_arrivals
+from tillhouse.operators.enrich import SALE_KEY, Masters, first_arrivals
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import first_per_key
-from tillhouse.schemas import REVENUE
+from tillhouse.schemas import REVENUE, TRANSACTION_FIELDS
 from tillhouse.sources.scratch import materialize
 
 
@@ -64,3 +64,49 @@ def ignored_lines_per_order(accepted: DataFrame) -> DataFrame:
     """How many lines of each order a fact with one row per order leaves out."""
     orders = accepted.groupBy(F.col("order_id").alias("transaction_id"))
     return orders.agg(F.expr("count(*) - 1 AS ignored_lines"))
+
+
+def field_faults(lines: DataFrame) -> DataFrame:
+    """Per month of landing and field, how many values are missing, unreadable or untidy.
+
+    A reject reason names only a line's first fault; this counts them all. An untidy value loads,
+    but only thanks to leniency: a padded or zero-led number, or a date that rolls over.
+    """
+    lenient = cleanse.parse_order_dates(cleanse.cast_types(lines))
+    typed = cleanse.parse_order_dates(lenient, lenient=False, name="strict_ts")
+    # For each field, the value it is read as and the test of whether its text is tidy.
+    readings = {name: (name, f"raw.{name} = string({name})") for name in TRANSACTION_FIELDS}
+    readings["order_date"] = ("order_ts", "strict_ts IS NOT NULL")
+    states = ", ".join(
+        f"""'{name}', CASE WHEN coalesce(raw.{name}, '') = '' THEN 'missing'
+                           WHEN {value} IS NULL THEN 'unreadable'
+                           WHEN NOT {is_tidy} THEN 'untidy' END"""
+        for name, (value, is_tidy) in readings.items()
+    )
+    fields = typed.selectExpr(
+        "trunc(date(received_at), 'month') AS received_month",
+        f"stack({len(readings)}, {states}) AS (field, state)",
+    )
+    faults = ("missing", "unreadable", "untidy")
+    return fields.groupBy("received_month", "field").agg(
+        F.expr("count(*) AS line_count"),
+        *(F.expr(f"count_if(state = '{fault}') AS {fault}") for fault in faults),
+    )
+
+
+def master_data_gaps(lines: DataFrame, masters: Masters) -> DataFrame:
+    """The product and customer ids that tills send and the masters lack, with their traffic."""
+    typed = cleanse.cast_types(lines)
+
+    def gaps(key: str, master: DataFrame) -> DataFrame:
+        sent = typed.where(f"{key} IS NOT NULL").groupBy(key)
+        traffic = sent.agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("min(received_at) AS first_received"),
+            F.expr("max(received_at) AS last_received"),
+        )
+        return traffic.join(master, key, "left_anti").selectExpr(
+            f"'{key}' AS column_name", f"{key} AS missing_id", f"* EXCEPT ({key})"
+        )
+
+    return gaps("product_id", masters.products).union(gaps("customer_id", masters.customers))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +34,21 @@ def is_small(table: DataFrame) -> bool:
     """Whether the files behind ``table`` fit the session's broadcast threshold.
 
     This bounds stored tables and whatever filters or groups them. Rows that come from no file
-    have no known size and are not small.
+    have no known size, and are neither small nor large.
     """
-    spark = table.sparkSession
     files = table.inputFiles()
-    room = broadcast_limit(spark)
-    for uri in files:
-        room -= Location(spark, unquote(uri)).size()
-        if room < 0:
-            return False
-    return bool(files)
+    return bool(files) and _fit_a_broadcast(table.sparkSession, files)
+
+
+def is_large(table: DataFrame) -> bool:
+    files = table.inputFiles()
+    return bool(files) and not _fit_a_broadcast(table.sparkSession, files)
+
+
+def _fit_a_broadcast(spark: SparkSession, files: list[str]) -> bool:
+    sizes = (Location(spark, unquote(uri)).size() for uri in files)
+    limit = broadcast_limit(spark)
+    return all(so_far <= limit for so_far in accumulate(sizes))
 
 
 def lookup(
@@ -53,7 +59,7 @@ def lookup(
     strategy: str = "auto",
     traffic: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with one row per key, as a left, inner or semi join.
+    """Join ``rows`` to a ``table`` with few rows per key, as a left, inner or semi join.
 
     With strategy ``auto`` a table that `is_small` is broadcast. Any other, and any table under
     strategy ``merge``, takes a sort-merge join that spills to disk, with the busiest keys salted
@@ -93,7 +99,7 @@ def near(history: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
     range skips files, and its ids filter the scan. A batch with too many ids to broadcast sends
     blocks of neighbouring ids, made as coarse as it takes to bound their number.
     """
-    if not history.inputFiles() or is_small(history):
+    if not is_large(history):
         return history
     low, high, count = batch.agg(F.min(id_column), F.max(id_column), F.count(id_column)).first()
     if not count:

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import near
+from tillhouse.operators.joins import is_large, near
+from tillhouse.sources.scratch import materialize
 
 
 def first_per_key(
@@ -26,7 +27,10 @@ def first_per_key(
 
 def insert_if_absent(new: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``new`` to insert: those whose key, led by an integer id, isn't stored yet."""
-    stored_keys = near(existing.select(*key), new, key[0])
+    stored_keys = existing.selectExpr(*key)
+    if is_large(existing):
+        new = materialize(new)
+        stored_keys = near(stored_keys, new, key[0])
     return new.join(stored_keys, list(key), "left_anti")
 
 

@@ -84,3 +84,14 @@ def duplicate_conflicts(spark: SparkSession, path: str) -> DataFrame:
 def late_sales_restatement(spark: SparkSession, path: str) -> DataFrame:
     """How much of each store's monthly revenue arrived after the month's end, and how late."""
     return feed.late_sales_restatement(accepted_feed(Dataset(spark, path)))
+
+
+def feed_field_faults(spark: SparkSession, path: str) -> DataFrame:
+    """Month by month, how many values of each field of the feed are missing, bad or untidy."""
+    return feed.field_faults(Dataset(spark, path).feed())
+
+
+def master_data_gaps(spark: SparkSession, path: str) -> DataFrame:
+    """The product and customer ids that the feed names and the masters should gain."""
+    data = Dataset(spark, path)
+    return feed.master_data_gaps(data.feed(), data.masters())

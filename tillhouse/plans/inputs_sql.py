@@ -8,6 +8,7 @@ from tillhouse.plans.raw_text_sql import (
     TRANSACTION_FILES,
     WEEKDAY_INDICATOR,
     customer_lookup,
+    integer,
     product_lookup,
     timed_lines,
 )
@@ -58,3 +59,36 @@ SELECT store_id, year(order_ts)::INT AS year, month(order_ts)::INT AS month, cou
        floor(max(epoch_us(received_at) - epoch_us(order_ts)) / 60e6)::BIGINT AS max_delay_minutes
 FROM (SELECT *, date_trunc('month', received_at) > date_trunc('month', order_ts) AS late FROM sales)
 GROUP BY 1, 2, 3"""
+
+
+def _faults(field: str, unreadable: str, untidy: str) -> str:
+    return f"""
+SELECT date_trunc('month', received_at)::DATE AS received_month, '{field}' AS field,
+       count(*) AS line_count, count(*) - count(nullif({field}, '')) AS missing,
+       count(*) FILTER ({field} <> '' AND {unreadable}) AS unreadable,
+       count(*) FILTER ({untidy}) AS untidy
+FROM transaction_feed JOIN times USING (arrival_no) GROUP BY 1"""
+
+
+FEED_FIELD_FAULTS = f"WITH times AS ({ORDER_DATE_PARSE})" + " UNION ALL ".join(
+    [
+        _faults("order_date", "order_ts IS NULL", "order_ts IS DISTINCT FROM strict_ts"),
+        *(
+            _faults(field, f"{value} IS NULL", f"{value}::VARCHAR <> {field}")
+            for field, value in (
+                ("order_id", integer("order_id")),
+                ("product_id", integer("product_id")),
+                ("quantity", integer("quantity", "INT")),
+                ("customer_id", integer("customer_id")),
+            )
+        ),
+    ]
+)
+
+MASTER_DATA_GAPS = FEED + " UNION ALL ".join(
+    f"""
+SELECT '{key}' AS column_name, {key} AS missing_id, count(*) AS line_count,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM checked ANTI JOIN {master} USING ({key}) WHERE {key} IS NOT NULL GROUP BY 2"""
+    for key, master in (("product_id", "products"), ("customer_id", "customers"))
+)

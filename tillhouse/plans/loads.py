@@ -187,3 +187,8 @@ def primary_key_audit(spark: SparkSession, path: str) -> DataFrame:
 def foreign_key_audit(spark: SparkSession, path: str) -> DataFrame:
     """The ids that facts name and dimensions lack, with the rows and revenue reports lose."""
     return audit.check_foreign_keys(open_star(spark, path))
+
+
+def order_consistency_audit(spark: SparkSession, path: str) -> DataFrame:
+    """The orders whose facts disagree on day or customer, or aren't quantity times price."""
+    return audit.check_orders(open_star(spark, path))

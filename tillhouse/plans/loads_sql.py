@@ -141,3 +141,11 @@ FROM dw_sales ANTI JOIN {export} USING ({key})
 WHERE {key} IS NOT NULL GROUP BY 2"""
     for _, export, key in _DIMENSIONS
 )
+
+ORDER_CONSISTENCY_AUDIT = """
+SELECT transaction_id, count(*) AS fact_rows, count(DISTINCT full_date) > 1 AS dates_differ,
+       count(DISTINCT coalesce(customer_id::VARCHAR, 'anonymous')) > 1 AS customers_differ,
+       count(*) FILTER (total_sale <> quantity * price::DECIMAL(28,2)) AS miscalculated_rows,
+       sum(total_sale)::DECIMAL(28,2) AS revenue
+FROM dw_sales LEFT JOIN dw_dates USING (date_id)
+GROUP BY 1 HAVING dates_differ OR customers_differ OR miscalculated_rows > 0"""

@@ -55,6 +55,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     # Errors reach the caller as exceptions; Derby needn't also log into the working directory.
     settings = spark._jvm.System.getProperties()
     settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    settings.putIfAbsent("derby.storage.pageCacheSize", "32000")
     url = f"jdbc:derby:memory:star{uuid.uuid4().hex}"
     with Database(f"{url};create=true").connect(spark):
         pass

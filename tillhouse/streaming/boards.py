@@ -180,7 +180,8 @@ class TopProducts(Board):
         )
         self.totals.add(lookup(sales, batch.products, "product_id", "inner"), batch.label)
 
-        changed = sales.select(*period).distinct()
+        # There are at most 24 periods in each of 9999 years.
+        changed = F.broadcast(sales.select(*period).distinct())
         totals = self.totals.read(only=lambda rows: rows.join(changed, period, "left_semi"))
         reranked = top_k(totals, ["-total_revenue", "product_name"], self.k, per=period)
         unchanged = self.leaders.read().join(changed, period, "left_anti")

@@ -1,4 +1,4 @@
-"""Checks of the keys that a database would enforce and files don't."""
+"""Checks of the stored star, above all of the keys that files don't enforce."""
 
 from __future__ import annotations
 
@@ -49,6 +49,25 @@ def check_foreign_keys(star: Star) -> DataFrame:
     return reduce(DataFrame.union, map(orphans, DIMENSIONS))
 
 
+def check_orders(star: Star) -> DataFrame:
+    """The orders whose facts disagree on the day or the customer, or carry a wrong amount.
+
+    Two ids of one day are the same day. An anonymous fact beside a named one is a disagreement.
+    """
+    orders = star_join(star, [DIM_DATE], optional=[DIM_DATE]).groupBy("transaction_id")
+    checked = orders.agg(
+        F.expr("count(*) AS fact_rows"),
+        F.expr("NOT min(full_date) <=> max(full_date) AS dates_differ"),
+        F.expr(
+            """NOT min(customer_id) <=> max(customer_id)
+               OR count(customer_id) BETWEEN 1 AND count(*) - 1 AS customers_differ"""
+        ),
+        F.expr("count_if(total_sale <> quantity * price) AS miscalculated_rows"),
+        F.expr("sum(total_sale) AS revenue"),
+    )
+    return checked.where("dates_differ OR customers_differ OR miscalculated_rows > 0")
+
+
 def yearly_totals(star: Star) -> DataFrame:
     """Rows, orders, quantity and revenue of the fact by year; facts without a date have none."""
     years = star_join(star, [DIM_DATE], optional=[DIM_DATE]).groupBy("year")
