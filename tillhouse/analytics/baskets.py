@@ -27,13 +27,15 @@ def _baskets_for(share: float, baskets: Baskets) -> int:
     return max(1, math.ceil(Fraction(str(share)) * baskets.count))
 
 
-def _with_basket_counts(pairs: DataFrame, baskets: Baskets) -> DataFrame:
-    """Add ``baskets1`` and ``baskets2``, the baskets that hold either product of a pair."""
-    joined = pairs = materialize(pairs)
+def _pairs_with_own_counts(baskets: Baskets, at_least: int) -> DataFrame:
+    """`Baskets.shared`, with ``baskets1`` and ``baskets2``: the baskets of either product."""
+    counts = materialize(baskets.shared(at_least, with_self=True))
+    alone = materialize(counts.where("product_id1 = product_id2").drop("product_id2"))
+    pairs = counts.where("product_id1 <> product_id2")
     for side in "12":
-        counts = baskets.per_product.toDF(f"product_id{side}", f"baskets{side}")
-        joined = lookup(joined, counts, f"product_id{side}", "inner", traffic=pairs)
-    return joined
+        own = alone.toDF(f"product_id{side}", f"baskets{side}")
+        pairs = lookup(pairs, own, f"product_id{side}", "inner", traffic=counts)
+    return pairs
 
 
 def basket_size_profile(sales: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ def basket_size_profile(sales: DataFrame) -> DataFrame:
 
 def bundle_rules(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
     """Support, confidence and lift, in both directions, of the pairs in ``min_baskets`` or more."""
-    pairs = _with_basket_counts(baskets.shared(min_baskets), baskets)
+    pairs = _pairs_with_own_counts(baskets, min_baskets)
     directed = pairs.selectExpr(
         """stack(2, product_id1, product_id2, baskets1, baskets2,
                     product_id2, product_id1, baskets2, baskets1)
@@ -83,27 +85,23 @@ def bundle_rules(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
 def bundle_partners(baskets: Baskets, products: DataFrame, k: int = 3) -> DataFrame:
     """Each product's ``k`` most frequent partners, ties by id, with the price of the two.
 
-    Every product in the baskets must be among ``products``. Pairs that share a single basket are
-    the great majority and needn't all be made: ties go by id, so such a partner can only rank if
-    it has one of the lowest ids of that basket.
+    Only ``products`` take part. The widest basket isn't paired up: ties go by id, so a partner met
+    there alone can only rank if it has one of that basket's lowest ids.
     """
-    members = baskets.members.drop("copies")
-    lowest = (
-        top_k(members, ["product_id"], k + 1, per=["transaction_id"])
-        .groupBy("transaction_id")
-        .agg(F.collect_list("product_id").alias("lowest_ids"))
-    )
-    at_least_once = (
-        lookup(members, lowest, "transaction_id", "inner")
-        .selectExpr("product_id", "explode(lowest_ids) AS partner_id", "1L AS pair_baskets")
-        .where("product_id <> partner_id")
-    )
-    candidates = (
-        both_directions(baskets.shared(at_least=2))
-        .union(at_least_once)
-        .groupBy("product_id", "partner_id")
-        .agg(F.max("pair_baskets").alias("pair_baskets"))
-    )
+    baskets = baskets.holding(products)
+    widest = baskets.widest_ids(1)
+    candidates = both_directions(baskets.met_outside(widest))
+    if widest:
+        members = baskets.members_of(widest)
+        lowest_ids = top_k(members, ["product_id"], k + 1).agg(F.collect_list("product_id"))
+        met_there = members.withColumn("lowest_ids", lowest_ids.scalar()).selectExpr(
+            "product_id", "explode(lowest_ids) AS partner_id", "1 AS pair_baskets"
+        )
+        candidates = (
+            candidates.union(met_there.where("product_id <> partner_id"))
+            .groupBy("product_id", "partner_id")
+            .agg(F.max("pair_baskets").alias("pair_baskets"))
+        )
     best = materialize(top_k(candidates, ["-pair_baskets", "partner_id"], k, per=["product_id"]))
     partners = products.selectExpr(
         "product_id AS partner_id", "product_name AS partner_name", "product_price AS partner_price"
@@ -128,7 +126,9 @@ def frequent_pairs(baskets: Baskets, min_support: float = 0.003) -> DataFrame:
     Only products that reach the share themselves are paired. However long the history, there are
     at most (mean basket size / ``min_support``) of them, so the counters stay few.
     """
-    return baskets.shared(_baskets_for(min_support, baskets)).selectExpr(
+    needed = _baskets_for(min_support, baskets)
+    pairs = baskets.common(needed).shared(needed)
+    return pairs.selectExpr(
         "product_id1 AS product1_id",
         "product_id2 AS product2_id",
         "pair_baskets AS frequency",
@@ -149,18 +149,15 @@ def frequent_bundles(
     as_bundle = ("string(product_id1) AS stem", "product_id2 AS product_id")
     bundle = ["stem", "product_id"]
 
-    pairs = materialize(baskets.shared(needed))
-    paired = pairs.selectExpr("explode(array(product_id1, product_id2)) AS product_id").distinct()
-    members = lookup(baskets.members.drop("copies"), paired, "product_id", "left_semi")
-    candidates = baskets.pairs(members).selectExpr("transaction_id", *as_bundle)
+    pairs = materialize(baskets.common(needed).shared(needed))
     levels = [pairs.selectExpr(*as_bundle, "pair_baskets AS baskets")]
+    occurrences = baskets.occurrences(pairs).selectExpr("transaction_id", *as_bundle)
     while most_siblings := _most_siblings(levels[-1]):
-        occurrences = materialize(lookup(candidates, levels[-1], bundle, "left_semi"))
         siblings = basket_pairs(
-            occurrences,
+            materialize(occurrences),
             ["transaction_id", "stem"],
             "product_id",
-            widest=min(most_siblings, baskets.widest),
+            widest=most_siblings if baskets.wide_ids else baskets.tile_items,
             tile_items=baskets.tile_items,
         )
         candidates = siblings.selectExpr(
@@ -168,6 +165,7 @@ def frequent_bundles(
         )
         counts = candidates.groupBy(*bundle).agg(F.expr("count(*) AS baskets"))
         levels.append(materialize(counts.where(f"baskets >= {needed}")))
+        occurrences = lookup(candidates, levels[-1], bundle, "left_semi")
 
     return reduce(DataFrame.union, levels).selectExpr(
         "concat(stem, ',', product_id) AS product_ids",
@@ -187,10 +185,12 @@ def product_families(baskets: Baskets, min_baskets: int = 3, min_share: float =
 
     A link is a pair in at least ``min_baskets`` baskets that are ``min_share`` of each one's own.
     """
-    pairs = _with_basket_counts(baskets.shared(min_baskets), baskets)
-    links = pairs.where(f"pair_baskets >= {min_share}BD * greatest(baskets1, baskets2)")
+    pairs = _pairs_with_own_counts(baskets, min_baskets)
+    strong = f"pair_baskets >= {min_share}BD * greatest(baskets1, baskets2)"
+    links = materialize(pairs.where(strong))
     degrees = both_directions(links).groupBy("product_id").count()
-    products = baskets.per_product.join(degrees, "product_id", "left").selectExpr(
+    sold = baskets.lines.select("product_id").distinct()
+    products = sold.join(degrees, "product_id", "left").selectExpr(
         "product_id AS node", "coalesce(count, 0) AS link_count"
     )
     edges = links.selectExpr("product_id1 AS a", "product_id2 AS b")

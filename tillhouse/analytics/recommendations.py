@@ -17,6 +17,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.pairs import Baskets
 from tillhouse.operators.ranking import running_sums, top_k
 from tillhouse.operators.star import Star
+from tillhouse.session import together
 from tillhouse.sources.scratch import materialize
 
 # Weaker rules say more about chance than about taste.
@@ -32,19 +33,8 @@ def customer_recommendations(star: Star, before_year: int = 2024, k: int = 10) -
     training = purchases(star).where(f"year(full_date) < {before_year:d}")
     bought = materialize(training.select("customer_id", "product_id").distinct())
     shoppers = bought.groupBy("customer_id").agg(F.expr("count(*) AS products"))
-    buyers = bought.groupBy("product_id").agg(F.expr("count(*) AS buyers"))
-    chart = materialize(
-        running_sums(buyers, ["-buyers", "product_id"], {"place": "1"}).select(
-            "product_id",
-            "place",
-            (F.col("buyers") / shoppers.agg(F.count("*")).scalar()).alias("popularity"),
-        )
-    )
-    rules = materialize(
-        bundle_rules(Baskets(training), MIN_RULE_BASKETS)
-        .where(f"confidence >= {MIN_CONFIDENCE}")
-        # Decimal sums don't depend on their order, so equal scores come out exactly equal.
-        .selectExpr("product_id", "partner_id", "CAST(confidence AS decimal(8,7)) AS pull")
+    chart, rules = together(
+        bought.sparkSession, lambda: _chart(bought, shoppers.count()), lambda: _rules(training)
     )
 
     by_rule = lookup(bought, rules, "product_id", "inner").selectExpr(
@@ -65,6 +55,22 @@ def customer_recommendations(star: Star, before_year: int = 2024, k: int = 10) -
     return best.select("customer_id", "rank", "product_id", "score")
 
 
+def _chart(bought: DataFrame, customers: int) -> DataFrame:
+    """Each product's ``popularity`` and its ``place`` by that."""
+    buyers = bought.groupBy("product_id").agg(F.expr("count(*) AS buyers"))
+    placed = running_sums(buyers, ["-buyers", "product_id"], {"place": "1"})
+    popularity = f"buyers / {customers} AS popularity"
+    return materialize(placed.selectExpr("product_id", "place", popularity))
+
+
+def _rules(training: DataFrame) -> DataFrame:
+    """How strongly each product pulls its partners along."""
+    rules = bundle_rules(Baskets.of(training), MIN_RULE_BASKETS)
+    # Decimal sums don't depend on their order, so equal scores come out exactly equal.
+    pulls = rules.selectExpr("product_id", "partner_id", "CAST(confidence AS decimal(8,7)) AS pull")
+    return materialize(pulls.where(f"pull >= {MIN_CONFIDENCE}"))
+
+
 def _most_popular(shoppers: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     """For each customer, so much of the chart's top that it holds ``k`` products new to them."""
     reach = f"products + {k:d}"

@@ -110,7 +110,7 @@ def revenue_volatility(star: Star, cross_year: bool = False) -> DataFrame:
 
 def product_affinity(star: Star, k: int = 5) -> DataFrame:
     """The ``k`` pairs of product names that are most often bought in one order."""
-    return top_name_pairs(Baskets(star.sales), star.products, k)
+    return top_name_pairs(Baskets.of(star.sales), star.products, k)
 
 
 def revenue_rollup(star: Star) -> DataFrame:

@@ -10,12 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import MAX_SALTS, lookup
 from tillhouse.sources.scratch import materialize
 
 # A hub's links are spread over tasks in slots of about this many.
 LINKS_PER_SLOT = 20_000
 _STEPS_PER_CHECK = 6
+# The acceleration is tuned to a walk that keeps this share of its past in a step. Any value up to 1
+# converges on any graph; this one is quickest on networks of joint purchases.
+_EXPECTED_MIXING = 0.7
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -81,44 +84,46 @@ def _contract_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     return hashed.mapInArrow(to_stars, "a bigint, b bigint")
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each ``node``'s ``neighbours``, ``strength`` and weighted PageRank ``score``.
 
-    ``links`` has ``node``, ``target`` and a positive ``weight``, and lists every link in both
-    directions. That symmetry allows Chebyshev's acceleration, which needs under a third of the
-    steps of plain iteration. It stops once every score is provably within the relative
-    ``tolerance`` of the solution.
+    ``links`` has ``node``, ``target`` and a whole, positive ``weight``, and lists every link in
+    both directions. That symmetry makes strength a good first guess and allows Chebyshev's
+    acceleration. It stops once every score is provably within the relative ``tolerance``.
     """
     if not 0 <= damping < 1 or tolerance < 1e-9:
         raise ValueError("damping must lie in [0, 1), and tolerance be at least 1e-9")
     links = materialize(links)
     nodes = materialize(
         links.groupBy("node").agg(
-            F.expr("count(*) AS neighbours"),
-            F.expr("sum(weight) AS strength"),
-            F.expr(f"ceil(count(*) / {LINKS_PER_SLOT}) AS slots"),
+            F.expr("count(*) AS neighbours"), F.expr("sum(weight) AS strength")
         )
     )
-    node_count = nodes.count()
+    node_count, total_strength = nodes.selectExpr("count(*)", "sum(strength)").first()
     if not node_count:
-        return nodes.selectExpr("node", "neighbours", "strength", "0D AS score")
+        return nodes.selectExpr("*", "0D AS score")
 
     outward = lookup(links, nodes, "node", "inner").selectExpr(
-        "node", "pmod(xxhash64(target), slots) AS slot", "target", "weight / strength AS share"
+        "node", f"pmod(xxhash64(target), {_slots()}) AS slot", "target", "weight / strength AS share"
     )
     # A route from each node to itself carries its own values through the step's one aggregation.
-    homeward = nodes.selectExpr("*", "0L AS slot", "node AS target")
-    routes = materialize(outward.unionByName(homeward, allowMissingColumns=True))
+    routes = materialize(outward.union(nodes.selectExpr("node", "0", "node", "NULL")))
 
     base = (1 - damping) / node_count
-    state = nodes.selectExpr("*", f"{1 / node_count!r}D AS guess", "0D AS last_guess")
-    momenta = _chebyshev_momenta(damping)
+    first_guess = f"{base!r}D + {damping / total_strength!r}D * strength"
+    state = nodes.selectExpr("*", f"{first_guess} AS guess", "0D AS last_guess")
+    momenta = _chebyshev_momenta(damping * _EXPECTED_MIXING)
     while True:
         for momentum in itertools.islice(momenta, _STEPS_PER_CHECK):
             state = _page_rank_step(state, routes, base, damping, momentum)
         state = materialize(state)
-        if _error_bound(state, base, damping) <= tolerance:
-            return state.select("node", "neighbours", "strength", "score")
+        if _error_bound(state, base, damping) <= tolerance / (1 + tolerance):
+            return nodes.join(state.select("node", "score"), "node")
+
+
+def _slots() -> str:
+    """How many slots a node's links take; its strength is at least their number."""
+    return f"least(ceil(strength / {LINKS_PER_SLOT}), {MAX_SALTS})"
 
 
 def _chebyshev_momenta(radius: float) -> Iterator[float]:
@@ -132,24 +137,19 @@ def _chebyshev_momenta(radius: float) -> Iterator[float]:
 def _page_rank_step(
     state: DataFrame, routes: DataFrame, base: float, damping: float, momentum: float
 ) -> DataFrame:
-    senders = state.selectExpr(
-        "node", "guess", "last_guess", "explode(sequence(0L, slots - 1)) AS slot"
-    )
+    own = ("strength", "guess", "last_guess")
+    senders = state.selectExpr("node", *own, f"explode(sequence(0L, {_slots()} - 1)) AS slot")
     sums = (
         f"{base!r}D + {damping!r}D * sum(guess * share) AS score",
-        "max(IF(share IS NULL, guess, NULL)) AS own",
-        "max(IF(share IS NULL, last_guess, NULL)) AS own_before",
-        *(f"max({name}) AS {name}" for name in ("neighbours", "strength", "slots")),
+        *(f"max(IF(share IS NULL, {name}, NULL)) AS {name}" for name in own),
     )
     received = senders.join(routes, ["node", "slot"]).groupBy("target").agg(*map(F.expr, sums))
     return received.selectExpr(
         "target AS node",
-        "neighbours",
         "strength",
-        "slots",
         "score",
-        f"own_before + {momentum!r}D * (score - own_before) AS guess",
-        "own AS last_guess",
+        f"last_guess + {momentum!r}D * (score - last_guess) AS guess",
+        "guess AS last_guess",
     )
 
 
@@ -158,11 +158,11 @@ def _error_bound(state: DataFrame, base: float, damping: float) -> float:
 
     Errors spread like scores do. Residuals of at most r times the base score therefore mean errors
     of at most r times the solution, and residuals of at most r times the strengths mean errors of
-    at most r / (1 - damping) times the strengths.
+    at most r / (1 - damping) times the strengths. The step has damped both once more.
     """
     residual = "abs(score - last_guess)"
     by_base, by_strength = state.selectExpr(
         f"max({residual}) / {base!r}D",
         f"max({residual} / strength) * max(strength / greatest(score, {base!r}D))",
     ).first()
-    return min(by_base, by_strength / (1 - damping))
+    return damping * min(by_base, by_strength / (1 - damping))

@@ -59,7 +59,7 @@ def lookup(
     strategy: str = "auto",
     traffic: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` with few rows per key, as a left, inner or semi join.
+    """Join ``rows`` to a ``table`` with few rows per key, as a left, inner, semi or anti join.
 
     With strategy ``auto`` a table that `is_small` is broadcast. Any other, and any table under
     strategy ``merge``, takes a sort-merge join that spills to disk, with the busiest keys salted

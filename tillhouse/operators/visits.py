@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import calendar
 from tillhouse.operators.joins import lookup
 
 MAX_PAUSE_MINUTES = 30
@@ -16,8 +15,8 @@ def time_slot(time: str) -> Column:
 
     Sales in one slot always share a visit, and a visit has a sale in every slot that it spans.
     """
-    minutes = calendar.minutes_between("TIMESTAMP_NTZ '1970-01-01 00:00'", time)
-    return F.floor(minutes / MAX_PAUSE_MINUTES)
+    since_year_one = f"{time} - TIMESTAMP_NTZ '0001-01-01 00:00'"
+    return F.expr(f"({since_year_one}) DIV INTERVAL {MAX_PAUSE_MINUTES} MINUTES")
 
 
 def customer_visits(sales: DataFrame) -> DataFrame:

@@ -70,9 +70,11 @@ def star_load_order_grain(spark: SparkSession, path: str, location: str | None =
 
 def star_load_incremental(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
     """Merge the feed into a copy of the exported star, and return the facts that were new."""
-    data = Dataset(spark, path)
-    warehouse = Warehouse(spark, location).adopt(data.star())
-    label = StarLoader(warehouse, data.masters()).load(data.feed())
+    data, warehouse = Dataset(spark, path), Warehouse(spark, location)
+    loader, _ = together(
+        spark, lambda: StarLoader(warehouse, data.masters()), lambda: warehouse.adopt(data.star())
+    )
+    label = loader.load(data.feed())
     return warehouse[FACT_SALES].written_by(label).select(*FACT_SALES.columns)
 
 
@@ -123,9 +125,13 @@ def reject_replay(spark: SparkSession, path: str, location: str | None = None) -
     """Quarantine the feed's rejects, then retry unknown products against the newer delivery."""
     data, warehouse = Dataset(spark, path), Warehouse(spark, location)
     rejected = enrich.rejected_lines(enrich.validate(data.feed(), data.products()))
-    quarantine(warehouse, rejected, "feed")
-    newer = csv_files.read_masters(spark, **delivered_files(data, "products", "customers"))
-    return replay_rejects(StarLoader(warehouse, newer))
+
+    def newer_loader() -> StarLoader:
+        files = delivered_files(data, "products", "customers")
+        return StarLoader(warehouse, csv_files.read_masters(spark, **files))
+
+    loader, _ = together(spark, newer_loader, lambda: quarantine(warehouse, rejected, "feed"))
+    return replay_rejects(loader)
 
 
 def product_master_upsert(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:

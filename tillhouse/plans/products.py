@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import baskets, catalogue
-from tillhouse.operators.olap import star_join
 from tillhouse.operators.pairs import Baskets
-from tillhouse.schemas import DIM_PRODUCT, DIM_SUPPLIER, PRODUCT_MASTER
+from tillhouse.schemas import DIM_SUPPLIER, PRODUCT_MASTER
 from tillhouse.sources.dataset import Dataset
 from tillhouse.warehouse.store import open_star
 
@@ -45,34 +44,38 @@ def basket_size_profile(spark: SparkSession, path: str) -> DataFrame:
     return baskets.basket_size_profile(open_star(spark, path).sales)
 
 
+def _baskets(spark: SparkSession, path: str) -> Baskets:
+    return Baskets.of(open_star(spark, path).sales)
+
+
 def bundle_rules(spark: SparkSession, path: str, min_baskets: int = 3) -> DataFrame:
     """Support, confidence and lift of the pairs that are bought together repeatedly."""
-    return baskets.bundle_rules(Baskets(open_star(spark, path).sales), min_baskets)
+    return baskets.bundle_rules(_baskets(spark, path), min_baskets)
 
 
 def bundle_partners(spark: SparkSession, path: str, limit: int = 3) -> DataFrame:
     """For every product, those most often bought with it, and the bundle's price."""
     star = open_star(spark, path)
-    return baskets.bundle_partners(Baskets(star_join(star, [DIM_PRODUCT])), star.products, limit)
+    return baskets.bundle_partners(Baskets.of(star.sales), star.products, limit)
 
 
 def frequent_bundles(
     spark: SparkSession, path: str, min_baskets: int = 10, min_support: float = 0.0001
 ) -> DataFrame:
     """All sets of two or more products that are often bought together."""
-    return baskets.frequent_bundles(Baskets(open_star(spark, path).sales), min_baskets, min_support)
+    return baskets.frequent_bundles(_baskets(spark, path), min_baskets, min_support)
 
 
 def approx_frequent_pairs(spark: SparkSession, path: str, min_support: float = 0.003) -> DataFrame:
     """The most frequent product pairs, for histories too long to count all pairs."""
-    return baskets.frequent_pairs(Baskets(open_star(spark, path).sales), min_support)
+    return baskets.frequent_pairs(_baskets(spark, path), min_support)
 
 
 def product_families(spark: SparkSession, path: str) -> DataFrame:
     """Families of products connected by strong mutual affinity."""
-    return baskets.product_families(Baskets(open_star(spark, path).sales))
+    return baskets.product_families(_baskets(spark, path))
 
 
 def product_centrality(spark: SparkSession, path: str) -> DataFrame:
     """How central each product is in the network of joint purchases."""
-    return baskets.product_centrality(Baskets(open_star(spark, path).sales))
+    return baskets.product_centrality(_baskets(spark, path))

@@ -269,9 +269,11 @@ class CustomerVisits(Board):
         beside = F.explode(F.sequence(slot - 1, slot + 1))
         reached = batch.new_sales.select("customer_id", beside.alias("slot")).distinct()
 
-        stored = self.visits.read(only=lambda rows: batch.touched(rows, "customer_id"))
-        in_reach = stored.withColumn("slot", spanned).join(reached, place, "left_semi")
-        outdated = materialize(in_reach.drop("slot").distinct())
+        def within_reach(visits: DataFrame) -> DataFrame:
+            slots = near(visits, batch.new_sales, "customer_id").withColumn("slot", spanned)
+            return slots.join(reached, place, "left_semi")
+
+        outdated = materialize(self.visits.read(only=within_reach))
         their_slots = outdated.select("customer_id", spanned.alias("slot"))
         earlier = near(batch.earlier_sales, outdated, "customer_id").withColumn("slot", slot)
         their_sales = earlier.join(their_slots, place, "left_semi").drop("slot")

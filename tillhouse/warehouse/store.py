@@ -45,10 +45,11 @@ class Warehouse:
 
     def adopt(self, star: Star) -> Warehouse:
         """Copy an existing star in, every row as it is. Repeating this copies nothing twice."""
-        side_by_side(
-            self.spark, lambda layout: self[layout].append(star[layout], ADOPTED), DIMENSIONS
+        commits = side_by_side(
+            self.spark, lambda layout: self[layout].stage(star[layout], ADOPTED), STAR_TABLES
         )
-        self[FACT_SALES].append(star.sales, ADOPTED)
+        for commit in commits:
+            commit()
         return self
 
     def inventory(self) -> DataFrame:
