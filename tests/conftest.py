@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
             # A zone with summer time shows any step that wrongly consults the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
             # On tiny inputs, compiling and tracing cost more time than the work itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.codegen.wholeStage": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         },

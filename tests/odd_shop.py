@@ -26,7 +26,8 @@ BAD_NUMBERS = [None, "", " ", "7.0", "1e3", "x", "٣", " 1", "9" * 30, "+", "1\
 ODD_DATES = [
     *(None, "", "2025-03-01 10:00", "3/1/2025", "1/1/0 0:00", "12/32/9999 0:00", "3/1/20255 1:00"),
     *("2/30/2025 10:00", "0/0/2025 25:61", "13/1/0 0:00", "10/10/1582 1:00", "12/31/9999 23:59"),
-    *("3/9/2025 2:30", "11/2/2025 1:30", "\t3/1/2025   9:5 PM", "12/31/1969 23:45", "6/1/2020 8:00"),
+    *("3/9/2025 2:30", "11/2/2025 1:30", "\t3/1/2025   9:5 PM", "12/31/1969 23:45"),
+    "6/1/2020 8:00",
 ]
 
 
@@ -131,7 +132,8 @@ def _star(chance: random.Random) -> dict:
     def day_row(date_id: int, day: date) -> tuple:
         quarter = (day.month + 2) // 3
         season = ["Winter", "Spring", "Summer", "Fall"][quarter - 1]
-        return (date_id, day, day.day, day.month, quarter, day.year, season, "WWWWWEE"[day.weekday()])
+        kind_of_day = "WWWWWEE"[day.weekday()]
+        return (date_id, day, day.day, day.month, quarter, day.year, season, kind_of_day)
 
     days = {
         date(year, 1, 1) + timedelta(days=chance.randrange(365))
@@ -146,7 +148,8 @@ def _star(chance: random.Random) -> dict:
     def fact(order: int, customer: int | None, product: int, date_id: int) -> tuple:
         quantity, price = chance.choice([1, 1, 1, -1, 0, 7]), Decimal(chance.choice([5, 5, 5, 8]))
         store, supplier = chance.choice([1, 1, 2, -1, 77, 78]), chance.randint(1, 5)
-        return (order, customer, product, store, date_id, supplier, quantity, price, quantity * price)
+        amount = quantity * price
+        return (order, customer, product, store, date_id, supplier, quantity, price, amount)
 
     facts = []
     for order in range(60, 400):

@@ -129,7 +129,8 @@ def test_repeat_purchase_probability_is_the_maximum_likelihood_fit(spark, data):
     assert_same_rows(found.drop_columns("probability"), expected)
 
     customers = found.to_pandas()
-    terms, weights = np.column_stack([np.ones(len(customers)), log_features(customers)]), np.zeros(4)
+    terms = np.column_stack([np.ones(len(customers)), log_features(customers)])
+    weights = np.zeros(4)
     for _ in range(30):
         fitted = 1 / (1 + np.exp(-terms @ weights))
         gradient = terms.T @ (customers.bought_again - fitted)

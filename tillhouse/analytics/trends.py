@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.olap import period_change, previous_period, sales_by
+from tillhouse.operators.olap import previous_period, sales_by
 from tillhouse.operators.ranking import running_sums
 from tillhouse.operators.star import Star
 from tillhouse.schemas import REVENUE
@@ -21,15 +21,15 @@ def store_year_over_year(star: Star) -> DataFrame:
     """Each store's monthly revenue: year to date, and against the same month a year earlier."""
     months = sales_by(star, ["store_id", "year", "month"]).repartition("store_id")
     to_date = "sum(revenue) OVER (PARTITION BY store_id, year ORDER BY month)"
-    return period_change(months, ["store_id", "month"], "year", "revenue").selectExpr(
+    prior_year = previous_period("revenue", ["store_id", "month"], "year")
+    return months.select(
         "store_id",
         "year",
         "month",
         "revenue",
-        f"CAST({to_date} AS {REVENUE}) AS year_to_date",
-        "previous AS prior_year_revenue",
-        "change AS growth_rate",
-    )
+        F.expr(f"CAST({to_date} AS {REVENUE}) AS year_to_date"),
+        prior_year.alias("prior_year_revenue"),
+    ).withColumn("growth_rate", money.percent_change("revenue", "prior_year_revenue"))
 
 
 def store_moving_revenue(star: Star) -> DataFrame:

@@ -103,8 +103,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     if not node_count:
         return nodes.selectExpr("*", "0D AS score")
 
+    slot = f"pmod(xxhash64(target), {_slots()}) AS slot"
     outward = lookup(links, nodes, "node", "inner").selectExpr(
-        "node", f"pmod(xxhash64(target), {_slots()}) AS slot", "target", "weight / strength AS share"
+        "node", slot, "target", "weight / strength AS share"
     )
     # A route from each node to itself carries its own values through the step's one aggregation.
     routes = materialize(outward.union(nodes.selectExpr("node", "0", "node", "NULL")))

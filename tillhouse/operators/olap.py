@@ -45,14 +45,20 @@ ATTRIBUTES = {
 
 def measures() -> list[Column]:
     """The three additive measures of a group of facts."""
-    sums = ("sum(total_sale) AS revenue", "sum(quantity) AS total_quantity", "count(*) AS fact_rows")
-    return [F.expr(measure) for measure in sums]
+    return [
+        F.expr("sum(total_sale) AS revenue"),
+        F.expr("sum(quantity) AS total_quantity"),
+        F.expr("count(*) AS fact_rows"),
+    ]
 
 
 def summed_measures() -> list[Column]:
     """The same measures, added up from finer groups."""
-    sums = ("sum(total_quantity) AS total_quantity", "sum(fact_rows) AS fact_rows")
-    return [revenue_sum("revenue"), *map(F.expr, sums)]
+    return [
+        revenue_sum("revenue"),
+        F.expr("sum(total_quantity) AS total_quantity"),
+        F.expr("sum(fact_rows) AS fact_rows"),
+    ]
 
 
 def revenue_sum(column: str, name: str = "revenue") -> Column:
@@ -169,6 +175,11 @@ def previous_period(value: str, by: Sequence[str], period: str) -> Column:
 
 
 def period_change(rows: DataFrame, by: Sequence[str], period: str, value: str) -> DataFrame:
-    """Add the ``previous`` period's value and the ``change`` from it in percent."""
-    compared = rows.withColumn("previous", previous_period(value, by, period))
+    """Add the ``previous`` period's value and the ``change`` from it in percent.
+
+    The groups are laid out in their order, so a report sorted by them needs no further shuffle.
+    """
+    compared = rows.repartitionByRange(*by).withColumn(
+        "previous", previous_period(value, by, period)
+    )
     return compared.withColumn("change", money.percent_change(value, "previous"))

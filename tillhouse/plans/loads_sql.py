@@ -58,7 +58,7 @@ STAR_LOAD_DATABASE = f"""{FEED}
 SELECT 'fact_sales' AS table_name, count(*) AS row_count, min(order_id) AS min_id,
        max(order_id) AS max_id, coalesce(sum(amount), 0)::DECIMAL(28,2) AS revenue
 FROM sales""" + "".join(
-    f"\nUNION ALL SELECT '{name}', count(DISTINCT {key}), min({key}), max({key}), NULL FROM accepted"
+    f" UNION ALL SELECT '{name}', count(DISTINCT {key}), min({key}), max({key}), NULL FROM accepted"
     for name, _, key in _DIMENSIONS
 )
 
