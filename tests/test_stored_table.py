@@ -40,6 +40,14 @@ def test_a_label_is_written_once(spark, table):
     assert ids(table.written_by("b")) == [2]
 
 
+def test_history_runs_on_over_several_pages(spark, folder, table, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.table.MARKERS_PER_PAGE", 2)
+    for n in range(5):
+        table.append(numbers(spark, n, n + 1), f"batch-{n}")
+    table.append(numbers(spark, 0, 9), "batch-0")
+    assert ids(table.read()) == ids(StoredTable(folder, IDS).read()) == [0, 1, 2, 3, 4]
+
+
 def test_failed_and_uncommitted_writes_are_never_read(spark, table):
     table.append(numbers(spark, 0, 1), "a")
     failing = spark.range(8).selectExpr("IF(id = 7, raise_error('disk full'), id) AS id")
@@ -94,6 +102,15 @@ def test_merging_leaves_a_large_old_part_alone(spark, table, monkeypatch):
     assert table.read().count() == 19_903
 
 
+def test_a_stream_never_rewrites_settled_parts(spark, table, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_PARTS", 1)
+    monkeypatch.setattr(compaction, "SETTLED_PART_BYTES", 2_000)
+    for label, rows in {"a": 1_000, "b": 1_000, "c": 1, "d": 1}.items():
+        assert compaction.parts_to_merge(table) == []
+        table.append(numbers(spark, 0, rows), label)
+    assert [part.label for part in compaction.parts_to_merge(table)] == ["c", "d"]
+
+
 def test_running_totals_drop_cancelled_keys_and_survive_folding(spark, folder, monkeypatch):
     monkeypatch.setattr(compaction, "MAX_PARTS", 1)
     totals = RunningTotals(folder, Layout("totals", {"id": "bigint", "n": "bigint"}, key=("id",)))

@@ -1,9 +1,9 @@
 """Products that each customer hasn't bought yet, ranked by what they have bought.
 
-A product's score for a customer is the share of all customers who bought it, plus the weighted
-confidence of every basket rule that leads to it from one of the customer's own products. Rules are
-sparse, so the exact best products are among those that a rule reaches and the most popular ones
-that the customer lacks. Customers are never crossed with the catalogue.
+A product's score for a customer is the share of all customers who bought it, plus the confidence
+of every basket rule that leads to it from one of the customer's own products. Rules are sparse,
+so the exact best products are among those that a rule reaches and the most popular ones that the
+customer lacks. Customers are never crossed with the catalogue.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from tillhouse.sources.scratch import materialize
 # Weaker rules say more about chance than about taste.
 MIN_RULE_BASKETS = 3
 MIN_CONFIDENCE = 0.02
-RULE_WEIGHT = 0.5
 
 _PLACES_PER_BLOCK = 10_000
 
@@ -49,7 +48,7 @@ def customer_recommendations(star: Star, before_year: int = 2024, k: int = 10) -
         .where("NOT owned")
     )
     scored = lookup(candidates, chart, "product_id", "inner").withColumn(
-        "score", F.expr(f"popularity + {RULE_WEIGHT}D * pull")
+        "score", F.expr("popularity + pull")
     )
     best = top_k(scored, ["-score", "product_id"], k, per=["customer_id"])
     return best.select("customer_id", "rank", "product_id", "score")

@@ -1,4 +1,4 @@
-"""Joining order lines to the product and customer masters, and judging which can be loaded.
+"""Joining order lines to the product and customer masters, and deciding which can be loaded.
 
 A line carries no price, store or supplier: its product's master row decides all three. Every
 function takes a batch or a stream of lines, and the lookups made by `cleanse.clean_products` and
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleanse
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import is_large, lookup, near
 from tillhouse.operators.keys import first_per_key
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
@@ -49,6 +49,21 @@ class Masters(NamedTuple):
         """Read both masters once, now, so that every later step sees the same rows."""
         return Masters(*side_by_side(self.products.sparkSession, materialize, self))
 
+    def needed_for(self, lines: DataFrame) -> Masters:
+        """Both masters' `needed_rows`."""
+        return Masters(
+            needed_rows(self.products, lines, "product_id"),
+            needed_rows(self.customers, lines, "customer_id"),
+        )
+
+
+def needed_rows(master: DataFrame, lines: DataFrame, key: str) -> DataFrame:
+    """Cut a large master down to what a batch of raw lines names.
+
+    All lines of the batch share one scan of the master, and later joins see only the result.
+    """
+    return materialize(near(master, cleanse.cast_types(lines), key)) if is_large(master) else master
+
 
 def enrich_products(lines: DataFrame, products: DataFrame, strategy: str = "auto") -> DataFrame:
     """Add name, price, supplier, store and ``product_known`` to typed lines."""

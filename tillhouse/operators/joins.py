@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources.files import Location
+from tillhouse.sources.scratch import materialize
 
 STRATEGIES = ("auto", "merge")
 
@@ -92,20 +93,21 @@ def _busy_keys(rows: DataFrame, key: list[str]) -> DataFrame:
     return busiest.selectExpr(*key, salts)
 
 
-def near(history: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
-    """A subset of ``history`` that still holds every row whose id occurs in ``batch``.
+def near(table: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
+    """A subset of ``table`` that still holds every row whose id occurs in ``batch``.
 
-    It lets a batch be joined to a vast history without shuffling that history: the batch's id
-    range skips files, and its ids filter the scan. A batch with too many ids to broadcast sends
-    blocks of neighbouring ids, made as coarse as it takes to bound their number.
+    It lets a batch meet a vast history or master with one scan and no shuffle of that table: the
+    batch's id range skips files, and its ids filter the rest. A batch with too many ids to
+    broadcast sends blocks of neighbouring ids, made as coarse as it takes to bound their number.
     """
-    if not is_large(history):
-        return history
-    low, high, count = batch.agg(F.min(id_column), F.max(id_column), F.count(id_column)).first()
+    if not is_large(table):
+        return table
+    ids = materialize(batch.select(id_column).distinct())
+    low, high, count = ids.agg(F.min(id_column), F.max(id_column), F.count(id_column)).first()
     if not count:
-        return history.limit(0)
+        return table.limit(0)
     coarseness = 0 if count <= MAX_PROBE_IDS else ((high - low) // MAX_PROBE_IDS).bit_length()
     block = F.shiftright(id_column, coarseness)
-    blocks = F.broadcast(batch.select(block.alias("id_block")).distinct())
-    in_range = history.where(F.col(id_column).between(low, high))
+    blocks = F.broadcast(ids.select(block.alias("id_block")).distinct())
+    in_range = table.where(F.col(id_column).between(low, high))
     return in_range.join(blocks, block == F.col("id_block"), "left_semi")

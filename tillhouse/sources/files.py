@@ -20,9 +20,12 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self):
@@ -45,8 +48,11 @@ class Location:
         """The sorted names inside this folder; none if it doesn't exist."""
         if not self.exists():
             return []
+        # The listing crosses from the JVM as one text; entry by entry would take a call for each.
         entries = self.file_system.listStatus(self.hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""

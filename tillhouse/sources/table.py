@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 from tillhouse.schemas import Layout
 from tillhouse.sources.files import Location
 
+# Markers are filed in folders of this many, so a long-running stream lists only the latest one.
+MARKERS_PER_PAGE = 500
+
 Commit = Callable[[], None]
 
 
@@ -55,11 +58,19 @@ class StoredTable:
         self.location = root / layout.name
         self.layout = layout
         self.partitions = dict(partitions or {})
-        self._commits = self.location / "_commits"
+        self._on_full_pages: list[Part] = []
+
+    def _marker_page(self, number: int) -> Location:
+        return self.location / "_commits" / str(number // MARKERS_PER_PAGE)
 
     def history(self) -> list[Part]:
         """Every committed part, oldest first."""
-        return [Part.named(name) for name in self._commits.names()]
+        known = self._on_full_pages
+        while True:
+            page = [Part.named(name) for name in self._marker_page(len(known)).names()]
+            if len(page) < MARKERS_PER_PAGE:
+                return known + page
+            known = self._on_full_pages = known + page
 
     def parts(self, before: str | None = None) -> list[Part]:
         """The parts that make up the table now, or just before the write labelled ``before``."""
@@ -152,7 +163,7 @@ class StoredTable:
     def _commit(self, part: Part, history: list[Part]) -> None:
         if self.history() != history:
             raise RuntimeError(f"another writer changed {self.location}")
-        (self._commits / part.name).make_marker()
+        (self._marker_page(part.number) / part.name).make_marker()
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced parts and unfinished writes, for a retention job to clear."""

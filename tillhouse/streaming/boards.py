@@ -28,7 +28,7 @@ from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import StoredTable
 from tillhouse.streaming.runner import for_each_batch
 from tillhouse.streaming.totals import RevisableRows, RunningTotals
-from tillhouse.warehouse.compaction import compact, parts_to_merge
+from tillhouse.warehouse.compaction import merge_small_parts
 from tillhouse.warehouse.load import append_absent
 
 LEDGER = Layout(
@@ -91,13 +91,12 @@ def keep_current(
     ledger = StoredTable(folder, LEDGER)
 
     def handle(lines: DataFrame, label: str) -> None:
-        compact(ledger, parts_to_merge(ledger))
-        validated = enrich.validate(lines, products)
+        merge_small_parts(ledger)
+        named = enrich.needed_rows(products, lines, "product_id")
+        validated = enrich.validate(lines, named)
         sales = enrich.first_arrivals(enrich.accepted_lines(validated), *LEDGER.attributes)
         append_absent(ledger, sales, label)
-        batch = Batch(
-            label, validated, ledger.written_by(label), ledger.read(before=label), products
-        )
+        batch = Batch(label, validated, ledger.written_by(label), ledger.read(before=label), named)
         side_by_side(folder.spark, lambda board: board.update(batch), boards)
 
     return for_each_batch(stream, handle, str(folder / "_progress"), interval)

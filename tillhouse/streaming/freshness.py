@@ -13,7 +13,7 @@ from tillhouse.schemas import REJECTS, Layout
 from tillhouse.sources.landing import Landing
 from tillhouse.streaming.load import load_batch
 from tillhouse.streaming.runner import for_each_batch
-from tillhouse.warehouse.compaction import compact, parts_to_merge
+from tillhouse.warehouse.compaction import merge_small_parts
 from tillhouse.warehouse.load import StarLoader
 
 FRESHNESS = Layout(
@@ -62,7 +62,7 @@ def watched_load(
             "max_delay_seconds": committed - first_landed,
         }
         figures = {key: F.lit(value).cast(FRESHNESS.types[key]) for key, value in measured.items()}
-        compact(log, parts_to_merge(log))
+        merge_small_parts(log)
         log.append(_backlog(landing, last_arrival_no).withColumns(figures), label)
 
     landed = "unix_millis(_metadata.file_modification_time) / 1000 AS landed"

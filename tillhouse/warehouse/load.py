@@ -74,20 +74,21 @@ class StarLoader:
         """
         spark, label = self.warehouse.spark, label or new_label("load")
         with scratch_scope(spark):
-            validated = validated_once(lines, self.masters.products)
+            masters = self.masters.needed_for(lines)
+            validated = validated_once(lines, masters.products)
+            star = star_of(enrich.accepted_lines(validated), masters, self.fact_key)
             together(
                 spark,
-                lambda: self.write_star(enrich.accepted_lines(validated), label),
+                lambda: self.write_star(star, label),
                 lambda: quarantine(self.warehouse, enrich.rejected_lines(validated), label),
             )
         return label
 
-    def write_star(self, accepted: DataFrame, label: str) -> None:
-        """Fan accepted lines out to the five dimensions, then to the fact.
+    def write_star(self, star: Star, label: str) -> None:
+        """Insert a star's absent rows: its members first, then its facts.
 
         The facts' files are prepared meanwhile, and are committed only after all members are.
         """
-        star = star_of(accepted, self.masters, self.fact_key)
         commit_facts, _ = together(
             self.warehouse.spark,
             lambda: self._stage_facts(star.sales, label),
