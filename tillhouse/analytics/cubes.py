@@ -59,17 +59,32 @@ def calendar_drilldown(star: Star) -> DataFrame:
 def gender_sales_cube(star: Star) -> DataFrame:
     """Sales and distinct customers by store, season and gender, with every subtotal.
 
-    ``totalled`` adds 4 if the store is totalled over, 2 for the season and 1 for the gender.
+    ``totalled`` adds 4 if the store is totalled over, 2 for the season and 1 for the gender. As in
+    `calendar_drilldown`, a customer is counted on their first row of each group, so only the cells'
+    totals go through the cube. A customer has one gender, so counts add up over genders anyway.
     """
-    spending = sales_by(star, ["store_id", "season", "customer_id"])
+    axes = ("store_id", "season", "gender")
     genders = star[DIM_CUSTOMER].select("customer_id", text.trimmed("gender").alias("gender"))
-    return (
-        spending.join(genders, "customer_id", "left")
-        .cube("store_id", "season", "gender")
-        .agg(
-            F.expr("int(grouping_id()) AS totalled"),
-            revenue_sum("revenue"),
-            F.expr("sum(total_quantity) AS total_quantity"),
-            F.expr("count(DISTINCT customer_id) AS customers"),
-        )
+    spending = sales_by(star, ["store_id", "season", "customer_id"]).repartition("customer_id")
+    marked = spending.join(genders, "customer_id", "left").selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY customer_id ORDER BY store_id, season) = 1 AS in_all",
+        "row_number() OVER (PARTITION BY customer_id, store_id ORDER BY season) = 1 AS in_store",
+        "row_number() OVER (PARTITION BY customer_id, season ORDER BY store_id) = 1 AS in_season",
+        "true AS in_cell",
+    )
+    firsts = (
+        F.expr(f"count_if({mark} AND customer_id IS NOT NULL) AS {mark}")
+        for mark in ("in_all", "in_store", "in_season", "in_cell")
+    )
+    cells = marked.groupBy(*axes).agg(*summed_measures(), *firsts)
+    customers = """
+        CASE 2 * grouping(store_id) + grouping(season)
+            WHEN 0 THEN sum(in_cell) WHEN 1 THEN sum(in_store) WHEN 2 THEN sum(in_season)
+            ELSE sum(in_all) END AS customers"""
+    return cells.cube(*axes).agg(
+        F.expr("int(grouping_id()) AS totalled"),
+        revenue_sum("revenue"),
+        F.expr("sum(total_quantity) AS total_quantity"),
+        F.expr(customers),
     )

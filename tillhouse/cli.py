@@ -7,6 +7,7 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,9 @@ from tillhouse.schemas import FACT_SALES, REJECTS, STAR_TABLES
 from tillhouse.session import build_session
 from tillhouse.sources import csv_files
 from tillhouse.sources.files import Location
+from tillhouse.streaming import feeds
 from tillhouse.streaming.load import load_csv_files
+from tillhouse.streaming.summary import refresh_store_quarterly_sales
 from tillhouse.warehouse.compaction import compact
 from tillhouse.warehouse.load import StarLoader
 from tillhouse.warehouse.publish import current_edition
@@ -46,10 +49,19 @@ def _existing_warehouse(spark: SparkSession, path: str) -> Warehouse:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     folders = (args.products, args.customers, args.transactions)
-    load_csv_files(warehouse, *folders, args.interval, args.max_files).awaitTermination()
+    refresh = partial(refresh_store_quarterly_sales, warehouse) if args.quarterly_summary else None
+    load_csv_files(warehouse, *folders, args.interval, args.max_files, refresh).awaitTermination()
     warehouse.inventory().show()
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    stream = csv_files.stream_transactions(spark, args.transactions, args.max_files)
+    enricher = feeds.stream_enrich_outer if args.lenient else feeds.stream_enrich
+    enriched = enricher(stream, csv_files.read_masters(spark, args.products, args.customers))
+    feed = feeds.PublishedFeed(enriched, Location(spark, args.output), args.format)
+    feed.publish(args.interval).awaitTermination()
+
+
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _existing_warehouse(spark, args.warehouse)
     loader = StarLoader(warehouse, csv_files.read_masters(spark, args.products, args.customers))
@@ -101,11 +113,17 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{path}", required=True, metavar="PATH")
         return options
 
-    masters = ("warehouse", "products", "customers")
-    load = command("load", _load, "load CSV files into a warehouse", *masters, "transactions")
-    load.add_argument("--interval", help='keep running and look for files this often: "10 seconds"')
-    load.add_argument("--max-files", type=int, help="the most files in one batch")
+    files = ("products", "customers", "transactions")
+    load = command("load", _load, "load CSV files into a warehouse", *files, "warehouse")
+    load.add_argument("--quarterly-summary", action="store_true", help="refresh it every batch")
+    publish = command("publish", _publish, "turn CSV files into an enriched feed", *files, "output")
+    publish.add_argument("--format", default="parquet", help="also json, csv, orc or console")
+    publish.add_argument("--lenient", action="store_true", help="keep every well-formed line")
+    for stream in (load, publish):
+        stream.add_argument("--interval", help='keep running, with a batch every "10 seconds"')
+        stream.add_argument("--max-files", type=int, help="the most files in one batch")
 
+    masters = ("warehouse", "products", "customers")
     replay = command("replay", _replay, "retry quarantined lines against newer masters", *masters)
     replay.add_argument("--reasons", nargs="+", default=["unknown_product"])
 

@@ -128,8 +128,9 @@ def enrich_outer(lines: DataFrame, masters: Masters) -> DataFrame:
 
 def project_enriched(enriched: DataFrame) -> DataFrame:
     """The flat form in which enriched lines are handed to other systems."""
+    arrival = ["arrival_no"] if "arrival_no" in enriched.columns else []
     return enriched.selectExpr(
-        "arrival_no",
+        *arrival,
         "order_id",
         "order_date",
         "product_id",

@@ -23,6 +23,8 @@ from tillhouse.schemas import (
 )
 from tillhouse.sources.scratch import materialize
 
+MAX_PUSHED_DATES = 2_000
+
 # The attributes by which facts can be sliced and grouped, besides their own columns.
 ATTRIBUTES = {
     DIM_DATE: (
@@ -82,6 +84,8 @@ def _join_dimension(
     facts: DataFrame, star: Star, dimension: Layout, how: str, equals: dict[str, object]
 ) -> DataFrame:
     members, key = _members(star, dimension, equals), list(dimension.key)
+    if dimension is DIM_DATE and not equals.keys().isdisjoint(ATTRIBUTES[DIM_DATE]):
+        facts = _on_dates(facts, members)
     if dimension is DIM_DATE and "sale_year" in facts.columns:
         # Joining on the partition column too lets a condition on dates skip whole years of files.
         members = members.withColumn("sale_year", F.expr(calendar.SALE_YEAR))
@@ -89,6 +93,14 @@ def _join_dimension(
     return lookup(facts, members, key, how, traffic=star.sales)
 
 
+def _on_dates(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Push a short list of date ids into the fact scan, which skips row groups without them."""
+    listed = dates.select("date_id").take(MAX_PUSHED_DATES + 1)
+    if not 0 < len(listed) <= MAX_PUSHED_DATES:
+        return facts
+    return facts.where(f"date_id IN ({', '.join(f'{row.date_id}L' for row in listed)})")
+
+
 def _dimensions_of(names: Collection[str], known: Collection[str] = ()) -> list[Layout]:
     """The dimensions that own these attributes; any other name must be ``known``."""
     unknown = set(names).difference(known, *ATTRIBUTES.values())

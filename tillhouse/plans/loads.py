@@ -49,9 +49,9 @@ def warehouse_create(
     return materialize(catalog.describe_columns(catalog.catalog_star(spark, database)))
 
 
-def _loaded(data: Dataset, location: str | None, **options: object) -> Warehouse:
+def _loaded(data: Dataset, location: str | None) -> Warehouse:
     warehouse = Warehouse(data.spark, location)
-    StarLoader(warehouse, data.masters(), **options).load(data.feed())
+    StarLoader(warehouse, data.masters()).load(data.feed())
     return warehouse
 
 
@@ -62,10 +62,13 @@ def star_load_batch(spark: SparkSession, path: str, location: str | None = None)
 
 def star_load_order_grain(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
     """Load a fact with one row per order, and show how many lines of each that ignores."""
-    data = Dataset(spark, path)
-    facts = _loaded(data, location, fact_key=ORDER_GRAIN).star().sales
-    ignored = feed.ignored_lines_per_order(accepted_feed(data))
-    return facts.join(ignored, "transaction_id").select(*FACT_SALES.columns, "ignored_lines")
+    data, warehouse = Dataset(spark, path), Warehouse(spark, location)
+    loader = StarLoader(warehouse, data.masters(), fact_key=ORDER_GRAIN)
+    validated = validated_once(data.feed(), loader.masters.products)
+    loader.load_validated(validated, loader.masters, new_label("load"))
+    ignored = feed.ignored_lines_per_order(enrich.accepted_lines(validated))
+    facts = warehouse.star().sales.join(ignored, "transaction_id")
+    return facts.select(*FACT_SALES.columns, "ignored_lines")
 
 
 def star_load_incremental(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:

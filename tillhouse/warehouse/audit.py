@@ -8,9 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.olap import sales_by, star_join
 from tillhouse.operators.star import Star
 from tillhouse.schemas import DIM_DATE, DIMENSIONS, FACT_SALES, STAR_TABLES, Layout
+from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import materialize
 
 
 def check_primary_keys(star: Star, names: Mapping[Layout, str] | None = None) -> DataFrame:
@@ -20,20 +23,24 @@ def check_primary_keys(star: Star, names: Mapping[Layout, str] | None = None) ->
     """
 
     def broken_keys(layout: Layout) -> DataFrame:
-        versions = star[layout].groupBy(*layout.columns).count()
-        keys = versions.groupBy(*layout.key).agg(
-            F.expr("sum(count) AS row_count"), F.expr("count(*) AS distinct_rows")
+        # Only keys are shuffled to find the broken ones. In a struct, null parts join like others.
+        table, key = star[layout], F.struct(*layout.key).alias("key")
+        is_broken = " OR ".join(["count > 1", *(f"{part} IS NULL" for part in layout.key)])
+        broken = materialize(table.groupBy(*layout.key).count().where(is_broken).select(key))
+        their_rows = lookup(table.select(key, *layout.attributes), broken, "key", "left_semi")
+        counted = their_rows.groupBy("key").agg(
+            F.expr("count(*) AS row_count"),
+            F.count_distinct(F.struct(*layout.attributes)).alias("distinct_rows"),
         )
-        broken = " OR ".join(["row_count > 1", *(f"{part} IS NULL" for part in layout.key)])
-        return keys.where(broken).selectExpr(
+        return counted.selectExpr(
             f"'{names[layout] if names else layout.name}' AS table_name",
-            f"{layout.key[0]} AS key_id",
-            f"bigint({'product_id' if layout is FACT_SALES else 'NULL'}) AS key_product_id",
+            f"key.{layout.key[0]} AS key_id",
+            f"bigint({'key.product_id' if layout is FACT_SALES else 'NULL'}) AS key_product_id",
             "row_count",
             "distinct_rows",
         )
 
-    return reduce(DataFrame.union, map(broken_keys, STAR_TABLES))
+    return reduce(DataFrame.union, side_by_side(star.sales.sparkSession, broken_keys, STAR_TABLES))
 
 
 def check_foreign_keys(star: Star) -> DataFrame:

@@ -72,18 +72,21 @@ class StarLoader:
 
         Returns the label by which `StoredTable.written_by` finds the rows that this load added.
         """
-        spark, label = self.warehouse.spark, label or new_label("load")
-        with scratch_scope(spark):
+        label = label or new_label("load")
+        with scratch_scope(self.warehouse.spark):
             masters = self.masters.needed_for(lines)
-            validated = validated_once(lines, masters.products)
-            star = star_of(enrich.accepted_lines(validated), masters, self.fact_key)
-            together(
-                spark,
-                lambda: self.write_star(star, label),
-                lambda: quarantine(self.warehouse, enrich.rejected_lines(validated), label),
-            )
+            self.load_validated(validated_once(lines, masters.products), masters, label)
         return label
 
+    def load_validated(self, validated: DataFrame, masters: Masters, label: str) -> None:
+        """The writes of a load, for lines that were validated against these masters."""
+        star = star_of(enrich.accepted_lines(validated), masters, self.fact_key)
+        together(
+            self.warehouse.spark,
+            lambda: self.write_star(star, label),
+            lambda: quarantine(self.warehouse, enrich.rejected_lines(validated), label),
+        )
+
     def write_star(self, star: Star, label: str) -> None:
         """Insert a star's absent rows: its members first, then its facts.
 
