@@ -18,11 +18,14 @@ from tests.tables import write_table
 from tillhouse import schemas
 
 BIGGEST = 2**63 - 1
-NAMES = [None, "", " Tea", "Tea", "tea", "Té", "Té", "～", "\U0001f375", 'a, "b"', "x" * 5000]
+NAMES = [
+    *(None, "", " Tea", "Tea", "tea", "Té", "Té", "～", "\U0001f375"),
+    *('a, "b"', "x" * 5000),
+]
 COMMON_PRODUCTS = [1, 1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8, -3, 0, BIGGEST]
 CATALOGUE = sorted({*COMMON_PRODUCTS, *range(100, 630)})
 CUSTOMERS = [*[1] * 20, *range(2, 40), -1, BIGGEST]
-BAD_NUMBERS = [None, "", " ", "7.0", "1e3", "x", "٣", " 1", "9" * 30, "+", "1\x7f"]
+BAD_NUMBERS = [None, "", " ", "7.0", "1e3", "x", "\u0663", "\u00a01", "9" * 30, "+", "1\x7f"]
 ODD_DATES = [
     *(None, "", "2025-03-01 10:00", "3/1/2025", "1/1/0 0:00", "12/32/9999 0:00", "3/1/20255 1:00"),
     *("2/30/2025 10:00", "0/0/2025 25:61", "13/1/0 0:00", "10/10/1582 1:00", "12/31/9999 23:59"),
@@ -75,7 +78,7 @@ def product_rows(chance: random.Random) -> list[tuple]:
 
 
 def customer_rows(chance: random.Random) -> list[tuple]:
-    genders = ["Female", "Male", " Female\t", " ", "", None, " Male"]
+    genders = ["Female", "Male", " Female\t", " ", "", None, "\u00a0Male"]
     ids = [_number(chance, customer) for customer in CUSTOMERS if customer % 5]
     return [(customer, chance.choice(NAMES), chance.choice(genders)) for customer in ids]
 
@@ -118,7 +121,7 @@ def _delivery(chance: random.Random) -> list[tuple]:
         (-10, "products", "", "\r", products[30:]),
         (3, "customers", "1,Not A Customer,Male", "\r", customer_rows(chance)),
         (20, "transactions", '"unclosed', "", orders[:300]),
-        (100, "transactions", "﻿Order", "\r", orders[300:]),
+        (100, "transactions", "\ufeffOrder", "\r", orders[300:]),
         (101, "transactions", "only a header", "", []),
     ]
     return [

@@ -33,7 +33,7 @@ def sql_rows(data: str, sql: str) -> list[tuple]:
 
 def restricted(spark, data: str, table: Layout, condition: str) -> Star:
     star = Dataset(spark, data).star()
-    return Star(lambda layout: star[layout].where(condition if layout is table else "true"))
+    return star.with_table(table, star[table].where(condition))
 
 
 def log_features(customers: pd.DataFrame) -> np.ndarray:

@@ -10,7 +10,7 @@ import pytest
 from tests import small_shop
 from tests.tables import rows_of, sorted_rows
 from tillhouse.operators import cleanse, enrich
-from tillhouse.operators.star import Star, star_of
+from tillhouse.operators.star import star_of
 from tillhouse.plans import loads
 from tillhouse.schemas import DIM_PRODUCT, DIM_STORE, FACT_SALES, REJECTS, STAR_TABLES
 from tillhouse.sources import csv_files, jdbc
@@ -124,7 +124,7 @@ def test_a_database_keeps_odd_names_unchanged(spark, odd_data):
 
 def test_a_database_error_is_raised_and_a_rerun_completes_the_load(spark, masters, lines):
     star = star_of(enrich.accepted_lines(validated_once(lines, masters.products)), masters)
-    without_stores = Star(lambda layout: star[layout].limit(0 if layout is DIM_STORE else 99))
+    without_stores = star.with_table(DIM_STORE, star[DIM_STORE].limit(0))
     with jdbc.embedded_database(spark) as database:
         with pytest.raises(Exception, match="foreign key"):
             jdbc.write_star_jdbc(without_stores, database)

@@ -22,7 +22,7 @@ def garbled(alphabet: list[str], longest: int) -> list[str]:
 
 
 NUMBERS = [
-    *garbled([*"0001259", "99999", *"+-.eE$ \t\r,dfL", "\x00", "\x7f", "\x85", " ", "٣"], 6),
+    *garbled([*"0001259", "99999", *"+-.eE$ \t\r,dfL", "\x00", "\x7f", "\x85", " ", "\u0663"], 6),
     *(str(sign * 2**bits + off) for sign in (1, -1) for bits in (31, 63) for off in (-1, 0)),
     *("0" * 60 + "7", "0." + "0" * 60 + "9", "99999999.994", "99999999.995", "NaN", "Infinity"),
     *("0e50", "1e-999999999", "1e999999999", "0.001e10", "7\n", "0x10", "1_000"),

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from tests.tables import frame, rows_of, sorted_rows
-from tillhouse.operators import joins
+from tillhouse.operators import joins, sizing
 from tillhouse.operators.ranking import running_sums
 from tillhouse.sources.scratch import materialize
 
@@ -38,10 +38,10 @@ def test_a_lookup_spreads_identical_rows_of_a_hot_key(cluster, monkeypatch, hot_
 def test_only_a_table_of_known_small_size_is_broadcast(spark):
     session = spark.newSession()
     stored = materialize(session.range(10_000))
-    assert joins.is_small(stored) and not joins.is_small(session.range(1))
+    assert sizing.is_small(stored) and not sizing.is_small(session.range(1))
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
-    assert joins.broadcast_limit(session) == 1024
-    assert joins.is_large(stored) and not joins.is_small(stored)
+    assert sizing.broadcast_limit(session) == 1024
+    assert sizing.is_large(stored) and not sizing.is_small(stored)
 
 
 @pytest.mark.parametrize("most_ids", [1000, 3])

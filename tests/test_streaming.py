@@ -149,8 +149,8 @@ def test_a_running_load_takes_new_files_with_the_masters_it_started_with(spark,
 @pytest.mark.parametrize("file_format", ["json", "csv"])
 def test_a_feed_publishes_each_line_once_across_a_restart(spark, odd_data, folder, file_format):
     data = Dataset(spark, odd_data)
-    enriched = feeds.stream_enrich(streams.replayed_feed(data, 2).stream(), data.masters())
-    feed = feeds.PublishedFeed(enriched, folder, file_format)
+    stream = streams.replayed_feed(data, batches=2).stream()
+    feed = feeds.PublishedFeed(stream, data.masters(), folder, file_format)
     feed.publish().awaitTermination()
     # As if the stream had died after writing its last batch and before noting that.
     for note in Path(str(folder), "_progress", "commits").glob("*1*"):
@@ -159,6 +159,15 @@ def test_a_feed_publishes_each_line_once_across_a_restart(spark, odd_data, folde
     assert_same_rows(feed.read().toArrow(), run_sql(odd_data, streams_sql.ENRICHED_FEED_PUBLISH))
 
 
+def test_a_stream_static_join_needs_no_broadcast(spark, odd_data, folder, nothing_is_small):
+    data = Dataset(spark, odd_data)
+    enriched = feeds.stream_enrich(streams.replayed_feed(data, 1).stream(), data.masters())
+    writer = enriched.writeStream.trigger(availableNow=True)
+    writer.start(str(folder / "out"), checkpointLocation=str(folder / "notes")).awaitTermination()
+    written = spark.read.parquet(str(folder / "out")).toArrow()
+    assert_same_rows(written, run_sql(odd_data, streams_sql.ENRICHED_FEED_PUBLISH))
+
+
 def test_freshness_accounts_for_every_line(spark, odd_data):
     log = streams.stream_load_freshness(spark, odd_data, batches=2).toArrow().to_pylist()
     first, second = log

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import text
 from tillhouse.operators.olap import revenue_sum, sales_by, star_join, summed_measures
+from tillhouse.operators.sizing import over_all_cores
 from tillhouse.operators.star import Star
-from tillhouse.schemas import DIM_CUSTOMER
+from tillhouse.schemas import DIM_CUSTOMER, FACT_SALES
 
 GRAINS = ("year", "quarter", "month", "day")
 
 
 def flat_sales(star: Star) -> DataFrame:
     """Every fact with the attributes of all five dimensions; only the customer is optional."""
+    star = star.with_table(FACT_SALES, over_all_cores(star.sales, *FACT_SALES.key))
     return star_join(star, optional=[DIM_CUSTOMER]).selectExpr(
         "transaction_id",
         *("customer_id", "customer_name", "gender"),

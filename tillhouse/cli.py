@@ -19,11 +19,12 @@ from tillhouse.sources.files import Location
 from tillhouse.streaming import feeds
 from tillhouse.streaming.load import load_csv_files
 from tillhouse.streaming.summary import refresh_store_quarterly_sales
+from tillhouse.warehouse.catalog import register_views
 from tillhouse.warehouse.compaction import compact
 from tillhouse.warehouse.load import StarLoader
 from tillhouse.warehouse.publish import current_edition
 from tillhouse.warehouse.replay import replay_rejects
-from tillhouse.warehouse.store import Warehouse
+from tillhouse.warehouse.store import Warehouse, open_star
 
 JOB_MODULES = (inputs, loads, streams, reports, products, customers, estimates)
 
@@ -56,10 +57,12 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     stream = csv_files.stream_transactions(spark, args.transactions, args.max_files)
-    enricher = feeds.stream_enrich_outer if args.lenient else feeds.stream_enrich
-    enriched = enricher(stream, csv_files.read_masters(spark, args.products, args.customers))
-    feed = feeds.PublishedFeed(enriched, Location(spark, args.output), args.format)
+    masters = csv_files.read_masters(spark, args.products, args.customers)
+    folder = Location(spark, args.output)
+    feed = feeds.PublishedFeed(stream, masters, folder, args.format, args.lenient)
     feed.publish(args.interval).awaitTermination()
+    for part in feed.table.parts():
+        print(feed.table.folder(part))
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,8 +86,16 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
         print(row.report, row.row_count, row.control_total, folder, sep="\t")
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    register_views(open_star(spark, args.warehouse))
+    _deliver(spark.sql(args.statement), args)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = find_jobs()[args.job](spark, args.path, **dict(args.parameters))
+    _deliver(find_jobs()[args.job](spark, args.path, **dict(args.parameters)), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -142,8 +153,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("path", help="a data folder, or for jobs on the star alone a warehouse")
     run.add_argument("parameters", nargs="*", type=_parameter, metavar="NAME=VALUE")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    run.add_argument("--save", metavar="PATH", help="write all rows to this new Parquet folder")
+    sql = command("sql", _sql, "query the tables of a warehouse in Spark SQL", "warehouse")
+    sql.add_argument("statement")
+    for query in (run, sql):
+        query.add_argument("--rows", type=int, default=20, help="how many rows to show")
+        query.add_argument("--save", metavar="PATH", help="write all rows to a new Parquet folder")
     return parser
 
 

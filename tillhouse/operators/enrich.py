@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import cleanse
-from tillhouse.operators.joins import is_large, lookup, near
+from tillhouse.operators.joins import lookup, near
 from tillhouse.operators.keys import first_per_key
+from tillhouse.operators.sizing import is_large
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 

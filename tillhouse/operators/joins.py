@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from itertools import accumulate
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.files import Location
+from tillhouse.operators.sizing import is_large, is_small
 from tillhouse.sources.scratch import materialize
 
 STRATEGIES = ("auto", "merge")
@@ -24,34 +21,6 @@ MAX_SALTED_KEYS = 50_000
 MAX_PROBE_IDS = 4_000_000
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
-
-
-def is_small(table: DataFrame) -> bool:
-    """Whether the files behind ``table`` fit the session's broadcast threshold.
-
-    This bounds stored tables and whatever filters or groups them. Rows that come from no file
-    have no known size, and are neither small nor large.
-    """
-    files = table.inputFiles()
-    return bool(files) and _fit_a_broadcast(table.sparkSession, files)
-
-
-def is_large(table: DataFrame) -> bool:
-    files = table.inputFiles()
-    return bool(files) and not _fit_a_broadcast(table.sparkSession, files)
-
-
-def _fit_a_broadcast(spark: SparkSession, files: list[str]) -> bool:
-    sizes = (Location(spark, unquote(uri)).size() for uri in files)
-    limit = broadcast_limit(spark)
-    return all(so_far <= limit for so_far in accumulate(sizes))
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import is_large, near
+from tillhouse.operators.joins import near
+from tillhouse.operators.sizing import is_large
 from tillhouse.sources.scratch import materialize
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import calendar, money
-from tillhouse.operators.joins import is_small, lookup
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.sizing import is_small
 from tillhouse.operators.star import Star
 from tillhouse.schemas import (
     DIM_CUSTOMER,

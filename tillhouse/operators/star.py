@@ -37,6 +37,10 @@ class Star:
     def __getitem__(self, layout: Layout) -> DataFrame:
         return self._open_table(layout)
 
+    def with_table(self, layout: Layout, rows: DataFrame) -> Star:
+        """The same star, with other rows in one table."""
+        return Star(lambda wanted: rows if wanted is layout else self[wanted])
+
     @property
     def sales(self) -> DataFrame:
         return self[FACT_SALES]

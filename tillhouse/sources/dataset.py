@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import schemas
 from tillhouse.operators import cleanse
 from tillhouse.operators.enrich import Masters
+from tillhouse.operators.sizing import over_all_cores
 from tillhouse.operators.star import Star
 from tillhouse.schemas import Layout
 from tillhouse.sources.files import Location
@@ -37,8 +38,8 @@ class Dataset:
         return self.spark.read.schema(layout.ddl).parquet(str(path))
 
     def feed(self) -> DataFrame:
-        """The raw order lines."""
-        return self.read(schemas.TRANSACTION_FEED)
+        """The raw order lines, ready for parsing."""
+        return over_all_cores(self.read(schemas.TRANSACTION_FEED), "arrival_no")
 
     def products(self) -> DataFrame:
         """The product master as a typed lookup."""

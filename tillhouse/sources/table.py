@@ -1,4 +1,4 @@
-"""Parquet tables whose writes appear whole or not at all, and at most once.
+"""Tables of files whose writes appear whole or not at all, and at most once.
 
 Spark writes each change into a new folder, a *part*. The part counts once a marker of the same
 name exists in ``_commits``, so an interrupted write is never read. Nothing is overwritten or
@@ -21,6 +21,16 @@ from tillhouse.sources.files import Location
 # Markers are filed in folders of this many, so a long-running stream lists only the latest one.
 MARKERS_PER_PAGE = 500
 
+# What CSV needs in order to return text as it was written.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "multiLine": True,
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 Commit = Callable[[], None]
 
 
@@ -53,11 +63,19 @@ class StoredTable:
     ``partitions`` maps partition columns to the SQL expressions that compute them.
     """
 
-    def __init__(self, root: Location, layout: Layout, partitions: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        root: Location,
+        layout: Layout,
+        partitions: Mapping[str, str] | None = None,
+        file_format: str = "parquet",
+    ):
         self.spark = root.spark
         self.location = root / layout.name
         self.layout = layout
         self.partitions = dict(partitions or {})
+        self.file_format = file_format
+        self._options = _CSV_OPTIONS if file_format == "csv" else {}
         self._on_full_pages: list[Part] = []
 
     def _marker_page(self, number: int) -> Location:
@@ -68,6 +86,8 @@ class StoredTable:
         known = self._on_full_pages
         while True:
             page = [Part.named(name) for name in self._marker_page(len(known)).names()]
+            if any(part.number != number for number, part in enumerate(page, len(known))):
+                raise RuntimeError(f"{self.location} has a missing or a doubled commit marker")
             if len(page) < MARKERS_PER_PAGE:
                 return known + page
             known = self._on_full_pages = known + page
@@ -90,9 +110,9 @@ class StoredTable:
         """The table's rows. Later writes don't change the returned DataFrame."""
         return self.read_parts(self.parts(before))
 
-    def written_by(self, *labels: str) -> DataFrame:
-        """The rows of the writes with these labels."""
-        return self.read_parts([part for part in self.history() if part.label in labels])
+    def written_by(self, label: str) -> DataFrame:
+        """The rows of the write with this label."""
+        return self.read_parts([part for part in self.history() if part.label == label])
 
     def added_after(self, number: int) -> DataFrame:
         """The rows appended since the part with this number; rewrites of them don't count again."""
@@ -108,8 +128,8 @@ class StoredTable:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in stored.types.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.schema(stored.ddl).option("basePath", str(self.location))
-        rows = reader.parquet(*(str(self.folder(part)) for part in parts))
-        return rows.drop("part")
+        folders = [str(self.folder(part)) for part in parts]
+        return reader.load(folders, self.file_format, **self._options).drop("part")
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label was committed already."""
@@ -155,8 +175,8 @@ class StoredTable:
             name if name in rows.columns else f"{expression} AS {name}"
             for name, expression in self.partitions.items()
         )
-        rows.selectExpr(*self.layout.columns, *partitions).write.parquet(
-            str(self.folder(part)), partitionBy=list(self.partitions) or None
+        rows.selectExpr(*self.layout.columns, *partitions).write.options(**self._options).save(
+            str(self.folder(part)), self.file_format, partitionBy=list(self.partitions) or None
         )
         return part
 

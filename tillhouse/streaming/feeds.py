@@ -2,67 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import enrich
 from tillhouse.operators.enrich import Masters
+from tillhouse.schemas import Layout
 from tillhouse.sources.files import Location
-from tillhouse.streaming.runner import start
-
-# What CSV needs in order to return text as it was written.
-_FORMAT_OPTIONS = {
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "nullValue": r"\N",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-}
-
+from tillhouse.sources.table import StoredTable
+from tillhouse.streaming.runner import for_each_batch
 
-def stream_enrich(stream: DataFrame, masters: Masters) -> DataFrame:
-    """The accepted lines of a stream, flat, joined to one snapshot of the masters."""
-    return enrich.project_enriched(enrich.enrich(stream, masters.snapshot()))
 
+def stream_enrich(lines: DataFrame, masters: Masters, lenient: bool = False) -> DataFrame:
+    """The accepted lines, or if ``lenient`` all well-formed ones, flat and joined to the masters.
 
-def stream_enrich_outer(stream: DataFrame, masters: Masters) -> DataFrame:
-    """All well-formed lines of a stream, with whatever one snapshot of the masters knows."""
-    return enrich.enrich_outer(stream, masters.snapshot())
+    On a stream this is a stateless stream-static join, which any of Spark's sinks can take.
+    """
+    if lenient:
+        return enrich.enrich_outer(lines, masters)
+    return enrich.project_enriched(enrich.enrich(lines, masters))
 
 
 class PublishedFeed:
-    """A stream of enriched lines, appended to ``folder/lines`` in a format of the caller's choice.
+    """A stream's enriched lines, appended to the stored table ``folder/lines``, each line once.
 
-    Spark's file sink logs the files of each finished batch, so readers see every line once, also
-    after a restart. The format ``console`` prints the lines instead.
+    The masters are read once, at the start. They are joined batch by batch, so that large ones are
+    scanned and not shuffled. The format ``console`` only shows the top of each batch.
     """
 
     def __init__(
         self,
-        enriched: DataFrame,
+        stream: DataFrame,
+        masters: Masters,
         folder: Location,
         file_format: str = "parquet",
-        options: Mapping[str, object] | None = None,
+        lenient: bool = False,
     ):
-        self.enriched = enriched
-        self.folder = folder
-        self.file_format = file_format
-        self.options = {
-            "path": str(folder / "lines"),
-            **_FORMAT_OPTIONS.get(file_format, {}),
-            **(options or {}),
-        }
+        self.stream = stream
+        self.masters = masters.snapshot()
+        self.progress = str(folder / "_progress")
+        self.lenient = lenient
+        layout = Layout("lines", dict(stream_enrich(stream, self.masters, lenient).dtypes))
+        self.table = StoredTable(folder, layout, file_format=file_format)
 
     def publish(self, interval: str | None = None) -> StreamingQuery:
-        writer = self.enriched.writeStream.format(self.file_format).options(**self.options)
-        return start(writer, str(self.folder / "_progress"), interval)
+        return for_each_batch(self.stream, self._publish_batch, self.progress, interval)
+
+    def _publish_batch(self, lines: DataFrame, label: str) -> None:
+        enriched = stream_enrich(lines, self.masters.needed_for(lines), self.lenient)
+        if self.table.file_format == "console":
+            enriched.show()
+        else:
+            self.table.append(enriched, label)
 
     def read(self) -> DataFrame:
         """What has been published so far."""
-        reader = self.folder.spark.read.format(self.file_format).schema(self.enriched.schema)
-        return reader.options(**self.options).load()
+        return self.table.read()

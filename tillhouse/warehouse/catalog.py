@@ -1,4 +1,4 @@
-"""The star as a database of Spark's catalog, for people who query it in SQL."""
+"""The star in Spark's catalog, for people who query it in SQL."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.analytics.reports import store_quarterly_sales
 from tillhouse.functions.calendar import SALE_YEAR
 from tillhouse.operators.star import Star
 from tillhouse.schemas import DIMENSIONS, FACT_SALES, STAR_TABLES, Layout
@@ -54,6 +55,13 @@ def fill_warehouse(star: Star, database: str) -> None:
     fill(FACT_SALES, SALE_YEAR)
 
 
+def register_views(star: Star) -> None:
+    """Let this session's SQL name the six tables and ``store_quarterly_sales``, without a copy."""
+    for layout in STAR_TABLES:
+        star[layout].createOrReplaceTempView(layout.name)
+    store_quarterly_sales(star).createOrReplaceTempView("store_quarterly_sales")
+
+
 def catalog_star(spark: SparkSession, database: str) -> Star:
     return Star(lambda layout: spark.table(f"{database}.{layout.name}"))
 
