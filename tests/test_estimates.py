@@ -143,6 +143,13 @@ def test_repeat_purchase_copes_with_a_single_outcome(spark, odd_data):
     assert [row[-2:] for row in rows_of(customer_models.repeat_purchase_model(star))] == [(True, 1)]
 
 
+def test_repeat_purchase_copes_with_perfectly_separable_customers(spark, odd_data):
+    star = restricted(spark, odd_data, FACT_SALES, "customer_id BETWEEN 1 AND 4")
+    outcomes = [row[-2:] for row in rows_of(customer_models.repeat_purchase_model(star))]
+    assert {bought_again for bought_again, _ in outcomes} == {True, False}
+    assert all(chance == pytest.approx(int(bought), abs=0.01) for bought, chance in outcomes)
+
+
 def test_segments_are_compact_and_settled(spark, data):
     found = estimates.customer_segments(spark, data).toArrow()
     assert_same_rows(found.select(PROFILE), run_sql(data, CUSTOMER_RFM).select(PROFILE))
@@ -156,11 +163,11 @@ def test_segments_are_compact_and_settled(spark, data):
     assert ((points - means[segment]) ** 2).sum() <= 0.4 * (points**2).sum()
 
 
-@pytest.mark.parametrize("customers", [1, 3])
-def test_few_customers_get_a_segment_each(spark, odd_data, customers):
+@pytest.mark.parametrize("customers", [1, 3, 6])
+def test_few_customers_fill_as_many_segments_as_they_can(spark, odd_data, customers):
     star = restricted(spark, odd_data, FACT_SALES, f"customer_id BETWEEN 1 AND {customers}")
     segments = [row[-1] for row in rows_of(customer_models.customer_segments(star))]
-    assert sorted(segments) == list(range(customers))
+    assert set(segments) == set(range(min(customers, 5)))
 
 
 def histories(data: str) -> tuple[pd.DataFrame, set[tuple]]:

@@ -38,20 +38,24 @@ def test_a_lookup_spreads_identical_rows_of_a_hot_key(cluster, monkeypatch, hot_
 def test_only_a_table_of_known_small_size_is_broadcast(spark):
     session = spark.newSession()
     stored = materialize(session.range(10_000))
-    assert sizing.is_small(stored) and not sizing.is_small(session.range(1))
+    unmeasured = session.createDataFrame([(1,)], "id bigint")
+    assert sizing.is_small(stored.distinct()) and not sizing.is_small(stored.union(unmeasured))
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
     assert sizing.broadcast_limit(session) == 1024
-    assert sizing.is_large(stored) and not sizing.is_small(stored)
+    assert not sizing.is_small(stored.where("id = 1"))
 
 
-@pytest.mark.parametrize("most_ids", [1000, 3])
-def test_narrowing_a_history_keeps_every_match(cluster, monkeypatch, most_ids):
+@pytest.mark.parametrize(
+    ("most_ids", "most_ranges", "rows"), [(6, 1, 6), (3, 1, 942), (3, 2, 46), (3, 3, 8)]
+)
+def test_narrowing_a_history_keeps_every_match(cluster, monkeypatch, most_ids, most_ranges, rows):
     monkeypatch.setattr(joins, "MAX_PROBE_IDS", most_ids)
+    monkeypatch.setattr(joins, "MAX_ID_RANGES", most_ranges)
     wanted = [(-900,), (-3,), (0,), (1,), (40,), (41,)]
     history = materialize(cluster.range(-1000, 1000))
-    narrowed = rows_of(joins.near(history, frame(cluster, wanted, id="bigint"), "id"))
+    narrowed = rows_of(joins.near(history, frame(cluster, [*wanted, (None,)], id="bigint"), "id"))
     assert set(wanted) <= set(narrowed)
-    assert len(narrowed) <= (len(wanted) if most_ids == 1000 else 942)
+    assert len(narrowed) == rows
 
 
 @pytest.mark.parametrize("per", [[], ["team"]])

@@ -105,8 +105,10 @@ def master_data_gaps(lines: DataFrame, masters: Masters) -> DataFrame:
             F.expr("min(received_at) AS first_received"),
             F.expr("max(received_at) AS last_received"),
         )
-        return traffic.join(master, key, "left_anti").selectExpr(
-            f"'{key}' AS column_name", f"{key} AS missing_id", f"* EXCEPT ({key})"
+        # Spark may move an anti join below the count, where a busy id is still many rows.
+        unknown = traffic.join(master, key, "left").where("master_rows IS NULL")
+        return unknown.selectExpr(
+            f"'{key}' AS column_name", f"{key} AS missing_id", *traffic.columns[1:]
         )
 
     return gaps("product_id", masters.products).union(gaps("customer_id", masters.customers))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import cleanse
 from tillhouse.operators.joins import lookup, near
 from tillhouse.operators.keys import first_per_key
-from tillhouse.operators.sizing import is_large
+from tillhouse.operators.sizing import is_small
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ def needed_rows(master: DataFrame, lines: DataFrame, key: str) -> DataFrame:
 
     All lines of the batch share one scan of the master, and later joins see only the result.
     """
-    return materialize(near(master, cleanse.cast_types(lines), key)) if is_large(master) else master
+    return master if is_small(master) else materialize(near(master, cleanse.cast_types(lines), key))
 
 
 def enrich_products(lines: DataFrame, products: DataFrame, strategy: str = "auto") -> DataFrame:

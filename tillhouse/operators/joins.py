@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import is_large, is_small
+from tillhouse.operators.sizing import is_small
 from tillhouse.sources.scratch import materialize
 
 STRATEGIES = ("auto", "merge")
@@ -19,6 +21,9 @@ MAX_SALTS = 8_192
 MAX_SALTED_KEYS = 50_000
 # The most ids, or blocks of ids, that `near` sends to every executor.
 MAX_PROBE_IDS = 4_000_000
+# The most ranges that `near` pushes into a scan, and the number of blocks it picks them from.
+MAX_ID_RANGES = 64
+_RANGE_RESOLUTION = 4_096
 
 
 def lookup(
@@ -66,17 +71,35 @@ def near(table: DataFrame, batch: DataFrame, id_column: str) -> DataFrame:
     """A subset of ``table`` that still holds every row whose id occurs in ``batch``.
 
     It lets a batch meet a vast history or master with one scan and no shuffle of that table: the
-    batch's id range skips files, and its ids filter the rest. A batch with too many ids to
+    batch's id ranges skip row groups, and its ids filter the rest. A batch with too many ids to
     broadcast sends blocks of neighbouring ids, made as coarse as it takes to bound their number.
     """
-    if not is_large(table):
+    if is_small(table):
         return table
-    ids = materialize(batch.select(id_column).distinct())
-    low, high, count = ids.agg(F.min(id_column), F.max(id_column), F.count(id_column)).first()
+    ids = materialize(batch.selectExpr(f"{id_column} AS id").dropna().distinct())
+    low, high, count = ids.selectExpr("min(id)", "max(id)", "count(*)").first()
     if not count:
         return table.limit(0)
-    coarseness = 0 if count <= MAX_PROBE_IDS else ((high - low) // MAX_PROBE_IDS).bit_length()
-    block = F.shiftright(id_column, coarseness)
-    blocks = F.broadcast(ids.select(block.alias("id_block")).distinct())
-    in_range = table.where(F.col(id_column).between(low, high))
-    return in_range.join(blocks, block == F.col("id_block"), "left_semi")
+    ranges = (f"{id_column} >= {a}L AND {id_column} <= {b}L" for a, b in _ranges(ids, high - low))
+    coarseness = 0 if count <= MAX_PROBE_IDS else _bits_to_drop(high - low, MAX_PROBE_IDS)
+    blocks = ids.select(F.shiftright("id", coarseness).alias("id_block")).distinct()
+    in_a_block = F.shiftright(id_column, coarseness) == F.col("id_block")
+    return table.where(" OR ".join(ranges)).join(F.broadcast(blocks), in_a_block, "left_semi")
+
+
+def _bits_to_drop(span: int, blocks: int) -> int:
+    """By how many bits ids are shifted, so that a span of them falls into so many blocks."""
+    return (span // blocks).bit_length()
+
+
+def _ranges(ids: DataFrame, span: int) -> list[tuple[int, int]]:
+    """A few ranges that cover all ids and leave out the widest gaps between them.
+
+    One range would do, but then a single late order would bring in all history since.
+    """
+    blocks = ids.groupBy(F.shiftright("id", _bits_to_drop(span, _RANGE_RESOLUTION)))
+    filled = sorted(row[1:] for row in blocks.agg(F.min("id"), F.max("id")).collect())
+    gaps = [(below[1], above[0]) for below, above in pairwise(filled)]
+    widest = nlargest(MAX_ID_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    ends = [filled[0][0], *chain(*sorted(widest)), filled[-1][1]]
+    return list(zip(ends[::2], ends[1::2]))

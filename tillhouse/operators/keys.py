@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import near
-from tillhouse.operators.sizing import is_large
+from tillhouse.operators.sizing import is_small
 from tillhouse.sources.scratch import materialize
 
 
@@ -29,7 +29,7 @@ def first_per_key(
 def insert_if_absent(new: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``new`` to insert: those whose key, led by an integer id, isn't stored yet."""
     stored_keys = existing.selectExpr(*key)
-    if is_large(existing):
+    if not is_small(existing):
         new = materialize(new)
         stored_keys = near(stored_keys, new, key[0])
     return new.join(stored_keys, list(key), "left_anti")

@@ -1,48 +1,39 @@
-"""Choices that depend on how large a table is, measured by the files behind it.
-
-That measure bounds stored tables and whatever filters or groups them. Rows that come from no file
-have no known size, and are neither small nor large.
-"""
+"""Choices that depend on how large a table is."""
 
 from __future__ import annotations
 
 import re
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Location
-
 # By default, Spark gives no task less of a file than this.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def source_bytes(table: DataFrame) -> int:
+    """The size of all that a table is computed from; a source of unknown size counts as vast.
+
+    For files this is their listed length and no estimate, so it bounds stored tables and whatever
+    filters or groups them.
+    """
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is off."""
+    """The session's broadcast threshold in bytes; 0 if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
+    return max(0, int(number)) * 1024 ** ("kmgtp".index(unit) + 1 if unit else 0)
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the table is known to fit the session's broadcast threshold."""
-    return _fits(table, broadcast_limit(table.sparkSession)) is True
-
-
-def is_large(table: DataFrame) -> bool:
-    """Whether the table is known to exceed the session's broadcast threshold."""
-    return _fits(table, broadcast_limit(table.sparkSession)) is False
+    """Whether the table's sources fit the session's broadcast threshold."""
+    return source_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def over_all_cores(table: DataFrame, *key: str) -> DataFrame:
     """Shuffle a table that has too few splits for half the cores, before costly work per row."""
+    splits = source_bytes(table) / _MIN_SPLIT_BYTES
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(*key) if _fits(table, cores // 2 * _MIN_SPLIT_BYTES) else table
-
-
-def _fits(table: DataFrame, limit: int) -> bool | None:
-    """Looks at no more files than it takes to exceed the limit."""
-    files = table.inputFiles()
-    sizes = (Location(table.sparkSession, unquote(uri)).size() for uri in files)
-    return all(so_far <= limit for so_far in accumulate(sizes)) if files else None
+    return table.repartition(*key) if splits < cores / 2 else table

@@ -60,7 +60,8 @@ class Part(NamedTuple):
 class StoredTable:
     """A table in ``root/<layout name>`` with one writer at a time and any number of readers.
 
-    ``partitions`` maps partition columns to the SQL expressions that compute them.
+    ``partitions`` maps partition columns to the SQL expressions that compute them. Each file is
+    sorted by key, which lets a search for some keys skip most of its pages.
     """
 
     def __init__(
@@ -175,7 +176,10 @@ class StoredTable:
             name if name in rows.columns else f"{expression} AS {name}"
             for name, expression in self.partitions.items()
         )
-        rows.selectExpr(*self.layout.columns, *partitions).write.options(**self._options).save(
+        rows = rows.selectExpr(*self.layout.columns, *partitions)
+        if self.layout.key:
+            rows = rows.sortWithinPartitions(*self.partitions, *self.layout.key)
+        rows.write.options(**self._options).save(
             str(self.folder(part)), self.file_format, partitionBy=list(self.partitions) or None
         )
         return part
