@@ -22,8 +22,11 @@ from tillhouse.schemas import (
     DIM_STORE,
     DIM_SUPPLIER,
     FACT_SALES,
+    STAR_TABLES,
     Layout,
 )
+from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import materialize
 
 _CALENDAR_PARTS = ("day", "month", "quarter", "year")
 
@@ -41,6 +44,12 @@ class Star:
         """The same star, with other rows in one table."""
         return Star(lambda wanted: rows if wanted is layout else self[wanted])
 
+    def snapshot(self) -> Star:
+        """Compute all six tables once, now, for a star that will be read several times."""
+        spark = self.sales.sparkSession
+        tables = side_by_side(spark, lambda layout: materialize(self[layout]), STAR_TABLES)
+        return Star(dict(zip(STAR_TABLES, tables)).__getitem__)
+
     @property
     def sales(self) -> DataFrame:
         return self[FACT_SALES]

@@ -103,7 +103,7 @@ def star_load_database(
     data = Dataset(spark, path)
     masters = data.masters().snapshot()
     accepted = enrich.accepted_lines(validated_once(data.feed(), masters.products))
-    rows = star.star_of(accepted, masters)
+    rows = star.star_of(accepted, masters).snapshot()
     given = nullcontext(jdbc.Database(url, properties or {})) if url else None
     with given or jdbc.embedded_database(spark) as database:
         for _ in range(loads):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.star import Star
 from tillhouse.schemas import DIMENSIONS, FACT_SALES, REVENUE, STAR_TABLES, Layout
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import is_single_process, materialize
+from tillhouse.sources.scratch import is_single_process
 
 # Each product's type for Unicode text of any length; CLOB is the standard one.
 _TEXT_TYPES = {
@@ -117,7 +117,7 @@ def _insert_absent(rows: DataFrame, layout: Layout, database: Database) -> None:
     the failed attempt got some of them stored.
     """
     spark, key = rows.sparkSession, list(layout.key)
-    rows = materialize(rows.selectExpr(*layout.columns))
+    rows = rows.selectExpr(*layout.columns)
     low, high, waiting = rows.agg(F.min(key[0]), F.max(key[0]), F.count("*")).first()
     while waiting:
         stored = database.read(
