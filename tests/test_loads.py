@@ -86,7 +86,8 @@ def test_at_order_grain_a_stored_order_blocks_all_its_lines(warehouse, masters,
 
 def test_a_replay_recovers_a_sale_once(warehouse, masters, lines, newer_products):
     StarLoader(warehouse, masters).load(lines)
-    loader = StarLoader(warehouse, masters._replace(products=newer_products))
+    stored_lookup = merge_products(warehouse, newer_products)
+    loader = StarLoader(warehouse, masters._replace(products=stored_lookup))
     assert [row[1:] for row in rows_of(replay_rejects(loader))] == [(6, 99, "recovered", 7)]
     assert rows_of(replay_rejects(loader)) == []
     assert fact_totals(warehouse) == (11, Decimal("347.75"))
@@ -102,6 +103,21 @@ def test_merging_an_export_again_changes_no_value(warehouse, masters, newer_prod
     assert [row[:-1] for row in first] == [row[:-1] for row in second]
 
 
+def test_merging_a_dimension_again_inserts_nothing(spark, odd_data, tmp_path):
+    first, second = (
+        sorted_rows(loads.dim_store_merge(spark, odd_data, str(tmp_path))) for _ in range(2)
+    )
+    assert any(inserted for *_, inserted in first)
+    assert second == [(*member, False) for *member, _ in first]
+
+
+def test_a_loaded_table_refuses_to_adopt_another(spark, odd_data, warehouse):
+    star = Dataset(spark, odd_data).star()
+    warehouse[DIM_STORE].append(star[DIM_STORE], "load")
+    with pytest.raises(ValueError, match="already loaded"):
+        warehouse.adopt(star)
+
+
 def test_a_reset_catalog_starts_empty_and_deletes_no_data(spark, odd_data, tmp_path):
     loads.warehouse_create(spark, odd_data, "shop", str(tmp_path))
     written = list(Path(tmp_path).rglob("*.parquet"))

@@ -168,6 +168,14 @@ def test_a_stream_static_join_needs_no_broadcast(spark, odd_data, folder, nothin
     assert_same_rows(written, run_sql(odd_data, streams_sql.ENRICHED_FEED_PUBLISH))
 
 
+@pytest.mark.parametrize("job", [streams.star_load_stream, streams.stream_load_reconciliation])
+def test_a_job_that_is_run_again_in_its_location_writes_nothing(spark, odd_data, tmp_path, job):
+    first = job(spark, odd_data, str(tmp_path)).toArrow()
+    files = set(tmp_path.rglob("*.parquet"))
+    assert_same_rows(job(spark, odd_data, str(tmp_path)).toArrow(), first)
+    assert set(tmp_path.rglob("*.parquet")) == files
+
+
 def test_freshness_accounts_for_every_line(spark, odd_data):
     log = streams.stream_load_freshness(spark, odd_data, batches=2).toArrow().to_pylist()
     first, second = log

@@ -106,8 +106,8 @@ def master_data_gaps(lines: DataFrame, masters: Masters) -> DataFrame:
             F.expr("max(received_at) AS last_received"),
         )
         # Spark may move an anti join below the count, where a busy id is still many rows.
-        unknown = traffic.join(master, key, "left").where("master_rows IS NULL")
-        return unknown.selectExpr(
+        joined = traffic.join(master.selectExpr(key, "true AS known"), key, "left")
+        return joined.where("known IS NULL").selectExpr(
             f"'{key}' AS column_name", f"{key} AS missing_id", *traffic.columns[1:]
         )
 

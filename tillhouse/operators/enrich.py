@@ -16,6 +16,7 @@ from tillhouse.operators import cleanse
 from tillhouse.operators.joins import lookup, near
 from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.sizing import is_small
+from tillhouse.schemas import CUSTOMER_FIELDS, PRODUCT_FIELDS
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
@@ -68,8 +69,9 @@ def needed_rows(master: DataFrame, lines: DataFrame, key: str) -> DataFrame:
 
 def enrich_products(lines: DataFrame, products: DataFrame, strategy: str = "auto") -> DataFrame:
     """Add name, price, supplier, store and ``product_known`` to typed lines."""
-    joined = lookup(lines, products, "product_id", strategy=strategy)
-    return joined.selectExpr("* EXCEPT (master_rows)", "master_rows IS NOT NULL AS product_known")
+    known = products.selectExpr(*PRODUCT_FIELDS, "true AS matched")
+    joined = lookup(lines, known, "product_id", strategy=strategy)
+    return joined.selectExpr("* EXCEPT (matched)", "matched IS NOT NULL AS product_known")
 
 
 def enrich_customers(
@@ -79,8 +81,9 @@ def enrich_customers(
     traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Add name, gender and ``customer_known`` to typed lines; unknown customers stay."""
-    joined = lookup(lines, customers, "customer_id", strategy=strategy, traffic=traffic)
-    return joined.selectExpr("* EXCEPT (master_rows)", "master_rows IS NOT NULL AS customer_known")
+    known = customers.selectExpr(*CUSTOMER_FIELDS, "true AS matched")
+    joined = lookup(lines, known, "customer_id", strategy=strategy, traffic=traffic)
+    return joined.selectExpr("* EXCEPT (matched)", "matched IS NOT NULL AS customer_known")
 
 
 def validate(lines: DataFrame, products: DataFrame, strategy: str = "auto") -> DataFrame:

@@ -147,8 +147,8 @@ def product_master_upsert(spark: SparkSession, path: str, location: str | None =
 
 def _merged(data: Dataset, layout: Layout, members: DataFrame, location: str | None) -> DataFrame:
     """A copy of an exported dimension with the absent members added, and marked ``inserted``."""
-    table, label = Warehouse(data.spark, location)[layout], new_label("merge")
-    table.append(data.read(layout), ADOPTED)
+    warehouse = Warehouse(data.spark, location).adopt(data.star(), [layout])
+    table, label = warehouse[layout], new_label("merge")
     append_absent(table, members, label)
     stored = table.read(before=label).selectExpr("*", "false AS inserted")
     return stored.union(table.written_by(label).selectExpr("*", "true"))

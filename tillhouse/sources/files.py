@@ -64,6 +64,10 @@ class Location:
     def set_modified_millis(self, millis: int) -> None:
         self.file_system.setTimes(self.hadoop_path, millis, -1)
 
+    def rename(self, target: Location) -> None:
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"could not rename {self} to {target}")
+
     def make_folder(self) -> Location:
         self.file_system.mkdirs(self.hadoop_path)
         return self

@@ -86,7 +86,10 @@ def keep_current(
     folder: Location,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Feed boards from a stream of raw lines; they share the ledger and progress in ``folder``."""
+    """Feed boards from a stream of raw lines.
+
+    They share the ledger and the progress in ``folder``, so a restart must name the same boards.
+    """
     products = materialize(products)
     ledger = StoredTable(folder, LEDGER)
 

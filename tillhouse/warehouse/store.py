@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,13 @@ class Warehouse:
         parts = {layout: self[layout].parts() for layout in (FACT_SALES, *DIMENSIONS)}
         return Star(lambda layout: self[layout].read_parts(parts[layout]))
 
-    def adopt(self, star: Star) -> Warehouse:
-        """Copy an existing star in, every row as it is. Repeating this copies nothing twice."""
+    def adopt(self, star: Star, tables: Sequence[Layout] = STAR_TABLES) -> Warehouse:
+        """Start from a copy of a star, every row as it is. Repeating this copies nothing twice."""
+        for layout in tables:
+            if any(part.label != ADOPTED for part in self[layout].history()[:1]):
+                raise ValueError(f"{self[layout].location} was already loaded from elsewhere")
         commits = side_by_side(
-            self.spark, lambda layout: self[layout].stage(star[layout], ADOPTED), STAR_TABLES
+            self.spark, lambda layout: self[layout].stage(star[layout], ADOPTED), tables
         )
         for commit in commits:
             commit()
