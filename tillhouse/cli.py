@@ -51,8 +51,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     folders = (args.products, args.customers, args.transactions)
     refresh = partial(refresh_store_quarterly_sales, warehouse) if args.quarterly_summary else None
+    versions = {layout: warehouse[layout].version() for layout in (*STAR_TABLES, REJECTS)}
     load_csv_files(warehouse, *folders, args.interval, args.max_files, refresh).awaitTermination()
-    warehouse.inventory().show()
+    for layout, version in versions.items():
+        print(f"{layout.name}: {warehouse[layout].added_after(version).count()} rows added")
+
+
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
+    _existing_warehouse(spark, args.warehouse).inventory().show()
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     replay = command("replay", _replay, "retry quarantined lines against newer masters", *masters)
     replay.add_argument("--reasons", nargs="+", default=["unknown_product"])
 
+    command("inventory", _inventory, "count the rows and keys of every table", "warehouse")
     command("compact", _compact, "merge small files and list the folders now unused", "warehouse")
 
     suite = command("reports", _reports, "publish the ten standard reports", "warehouse", "output")

@@ -45,15 +45,23 @@ def check_primary_keys(star: Star, names: Mapping[Layout, str] | None = None) ->
 
 def check_foreign_keys(star: Star) -> DataFrame:
     """Each id that facts name and its dimension lacks, with the rows and revenue it affects."""
-
-    def orphans(dimension: Layout) -> DataFrame:
-        (key,) = dimension.key
-        named = sales_by(star, [key]).where(f"{key} IS NOT NULL")
-        return named.join(star[dimension], key, "left_anti").selectExpr(
-            f"'{key}' AS column_name", f"{key} AS missing_id", "fact_rows", "revenue"
-        )
-
-    return reduce(DataFrame.union, map(orphans, DIMENSIONS))
+    keys = {dimension: dimension.key[0] for dimension in DIMENSIONS}
+    # One scan sums the facts under each of their five ids.
+    ids = ", ".join(f"'{key}', {key}" for key in keys.values())
+    named = (
+        star.sales.selectExpr(f"stack({len(keys)}, {ids}) AS (column_name, id)", "total_sale")
+        .where("id IS NOT NULL")
+        .groupBy("column_name", "id")
+        .agg(F.expr("count(*) AS fact_rows"), F.expr("sum(total_sale) AS revenue"))
+    )
+    members = (
+        star[dimension].selectExpr(f"'{key}' AS column_name", f"{key} AS id", "true AS known")
+        for dimension, key in keys.items()
+    )
+    checked = named.join(reduce(DataFrame.union, members), ["column_name", "id"], "left")
+    return checked.where("known IS NULL").selectExpr(
+        "column_name", "id AS missing_id", "fact_rows", "revenue"
+    )
 
 
 def check_orders(star: Star) -> DataFrame:
