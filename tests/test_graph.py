@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from tests.comparison import run_sql
 from tests.tables import frame, rows_of, sorted_rows
@@ -10,7 +11,9 @@ from tillhouse.operators import graph
 from tillhouse.plans import products, products_sql
 
 
-def test_components_join_up_across_tasks_and_passes(spark):
+@pytest.mark.parametrize("edges_at_once", [20, 1000])
+def test_components_join_up_across_tasks_and_passes(spark, monkeypatch, edges_at_once):
+    monkeypatch.setattr(graph, "EDGES_AT_ONCE", edges_at_once)
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "150")
     chain, star, extremes = range(100, 500), range(1000, 1200), [-(2**63), 2**63 - 1]

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import MAX_SALTS, lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, share_package
 
+# The most edges that a task holds and contracts at a time.
+EDGES_AT_ONCE = 1_000_000
 # A hub's links are spread over tasks in slots of about this many.
 LINKS_PER_SLOT = 20_000
 _STEPS_PER_CHECK = 6
@@ -22,25 +24,37 @@ _EXPECTED_MIXING = 0.7
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add each ``node``'s ``component``, named by its lowest node, and the ``component_size``.
+    """Add each ``node``'s ``component``, named by its lowest node, and the ``component_size``."""
+    led = with_leaders(nodes, edges)
+    components = led.groupBy("leader").agg(
+        F.expr("min(node) AS component"), F.expr("count(*) AS component_size")
+    )
+    return lookup(led, components, "leader", "inner", spread_by=["node"]).drop("leader")
+
 
-    ``edges`` has the columns ``a`` and ``b``. The graph is contracted until no edge is left: every
-    node merges into whichever of itself and its neighbours hashes lowest. With a fresh hash in
-    each pass a constant share of the nodes goes, so even one long chain takes logarithmically many
-    passes (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+def with_leaders(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add to each ``node`` a ``leader``: one node that stands for its whole component.
+
+    ``edges`` has the columns ``a`` and ``b``. The graph is contracted until the rest of it fits a
+    task: every node merges into whichever of itself and its neighbours hashes lowest. With a fresh
+    hash in each pass a constant share of the nodes goes, so even one long chain takes
+    logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020).
     """
     merges = [nodes.withColumn("leader", F.col("node"))]
     for seed in itertools.count():
         edges = materialize(_contract_within_tasks(edges, seed))
-        if edges.isEmpty():
+        if edges.count() <= EDGES_AT_ONCE:
             break
         near = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
         leaders = materialize(
             near.groupBy("node").agg(F.expr(f"min_by(other, xxhash64(other, {seed})) AS leader"))
         )
         merges.append(leaders)
-        from_leader = lookup(edges, leaders.toDF("a", "leader_a"), "a")
-        between_leaders = lookup(from_leader, leaders.toDF("b", "leader_b"), "b", traffic=edges)
+        from_leader = lookup(edges, leaders.toDF("a", "leader_a"), "a", spread_by=["b"])
+        between_leaders = lookup(
+            from_leader, leaders.toDF("b", "leader_b"), "b", traffic=edges, spread_by=["a"]
+        )
         edges = (
             between_leaders.where("leader_a <> leader_b")
             .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
@@ -48,40 +62,55 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
 
     # Going backwards, each pass's leaders learn their final leader from the pass after it.
-    led = merges.pop()
+    led = materialize(_contract_within_tasks(edges.coalesce(1), seed).toDF("node", "leader"))
     while merges:
         final = led.selectExpr("node AS leader", "leader AS final_leader")
-        followed = lookup(merges.pop(), final, "leader")
+        followed = lookup(merges.pop(), final, "leader", spread_by=["node"])
         led = materialize(
             followed.selectExpr(
                 "* EXCEPT (leader, final_leader)", "coalesce(final_leader, leader) AS leader"
             )
         )
-    components = led.groupBy("leader").agg(
-        F.expr("min(node) AS component"), F.expr("count(*) AS component_size")
-    )
-    return lookup(led, components, "leader", "inner").drop("leader")
+    return led
 
 
-def _contract_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
-    """Like a combiner: turn each Arrow batch of edges into stars that connect the same nodes."""
+def unite(centre: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Union-find on arrays: each node's lowest connected node, once these edges are added.
 
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b, hash_a, hash_b = (column.to_numpy() for column in batch.columns)
-            ids, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
-            by_hash = np.argsort(np.r_[hash_a, hash_b][seen_at])
-            ids, ends = ids[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
-            centre = np.arange(len(ids))
-            while (centre[ends[0]] != centre[ends[1]]).any():
-                np.minimum.at(centre, centre[ends].max(axis=0), centre[ends].min(axis=0))
-                while (centre != centre[centre]).any():
-                    centre = centre[centre]
-            outer = ids != ids[centre]
-            yield pa.record_batch({"a": ids[outer], "b": ids[centre][outer]})
+    Nodes are numbered from 0, ``centre`` is the answer so far, and ``ends`` has two rows.
+    """
+    while (ends := centre[ends[:, centre[ends[0]] != centre[ends[1]]]]).size:
+        np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
+        while (centre != centre[centre]).any():
+            centre = centre[centre]
+    return centre
 
+
+def _contract_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
+    """Like a combiner: turn each bounded share of the edges into stars over the same nodes."""
+    at_once = EDGES_AT_ONCE
+
+    def to_stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        ids, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+        by_hash = np.argsort(np.r_[hash_a, hash_b][seen_at])
+        ids, ends = ids[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+        centres = ids[unite(np.arange(len(ids)), ends)]
+        return pa.record_batch({"a": ids[ids != centres], "b": centres[ids != centres]})
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= at_once:
+                yield to_stars(held)
+                held = []
+        if held:
+            yield to_stars(held)
+
+    share_package(edges.sparkSession)
     hashed = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS ha", f"xxhash64(b, {seed}) AS hb")
-    return hashed.mapInArrow(to_stars, "a bigint, b bigint")
+    return hashed.mapInArrow(contract, "a bigint, b bigint")
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:

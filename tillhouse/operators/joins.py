@@ -33,13 +33,15 @@ def lookup(
     how: str = "left",
     strategy: str = "auto",
     traffic: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, as a left, inner, semi or anti join.
 
     With strategy ``auto`` a table that `is_small` is broadcast. Any other, and any table under
     strategy ``merge``, takes a sort-merge join that spills to disk, with the busiest keys salted
     over many tasks. Keys are counted on ``traffic`` if it is given, which saves computing costly
-    ``rows`` twice. A stream can't be counted, so its skew is left to adaptive execution.
+    ``rows`` twice. The columns ``spread_by`` also part the rows of a key that share a partition.
+    A stream can't be counted, so its skew is left to adaptive execution.
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown join strategy {strategy!r}; choose from {STRATEGIES}")
@@ -50,10 +52,11 @@ def lookup(
         return rows.join(table.hint("merge"), key, how)
 
     busy = F.broadcast(_busy_keys(rows if traffic is None else traffic, key))
-    # Rows without a key match nothing and may go anywhere. The salt is the number of the input
-    # partition: it parts even identical rows, and a retried task draws the same one.
+    # Rows without a key match nothing and may go anywhere. The salt builds on the number of the
+    # input partition: it parts even identical rows, and a retried task draws the same one.
     keyless = " OR ".join(f"{column} IS NULL" for column in key)
-    salt = f"spark_partition_id() % IF({keyless}, {MAX_SALTS}, coalesce(salts, 1))"
+    own = f"bigint(hash({', '.join(spread_by)}))" if spread_by else "0"
+    salt = f"int(pmod(spark_partition_id() + {own}, IF({keyless}, {MAX_SALTS}, nvl(salts, 1))))"
     every_salt = "explode(sequence(0, coalesce(salts, 1) - 1))"
     salted = rows.join(busy, key, "left").withColumn("salt", F.expr(salt)).drop("salts")
     copies = table.join(busy, key, "left").withColumn("salt", F.expr(every_salt)).drop("salts")

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,17 @@ def is_single_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this package, wherever they were started.
+
+    A cluster gets it the usual way: installed, or through ``--py-files``.
+    """
+    package, context = Path(__file__).resolve().parents[1], spark.sparkContext
+    if is_single_process(spark) and package.is_dir():
+        if package.name not in (Path(shared).name for shared in context.listFiles):
+            context.addFile(str(package), recursive=True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
