@@ -122,7 +122,7 @@ class Ngrams:
                 probability = np.minimum((log_bloom.count_at(levels) + 1) / mass, 1)
             else:
                 # No n-gram is more frequent than its parts, which undoes most false positives.
-                context_levels = np.roll(lower, 1)
+                context_levels = np.roll(lower, 1) * inside
                 levels = np.minimum(levels, np.minimum(lower, context_levels))
                 context = log_bloom.count_at(context_levels)
                 surplus = log_bloom.count_at(levels) - context * probability
