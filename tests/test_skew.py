@@ -10,6 +10,7 @@ import pytest
 from tests.tables import frame, rows_of, sorted_rows
 from tillhouse.operators import joins, sizing
 from tillhouse.operators.ranking import running_sums
+from tillhouse.plans import reports
 from tillhouse.sources.scratch import materialize
 
 
@@ -45,6 +46,31 @@ def test_only_a_table_of_known_small_size_is_broadcast(spark):
     assert not sizing.is_small(stored.where("id = 1"))
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    names = materialize(session.range(2_000).selectExpr("id", "repeat('name', 5000) AS name"))
+    assert sizing.source_bytes(names) < sizing.broadcast_limit(session)
+    assert sizing.is_small(names.select("id")) and not sizing.is_small(names)
+    assert not sizing.is_small(names.selectExpr("struct(array(name)) AS nested"))
+    joins.lookup(session.range(5), names, "id").explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
+def test_a_lookup_spreads_a_hot_key_that_sits_in_one_partition(cluster, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    rows = cluster.range(10_000, numPartitions=1).selectExpr("id", "7L AS k")
+    joined = joins.lookup(rows, materialize(cluster.range(9).toDF("k")), "k", spread_by=["id"])
+    tasks = rows_of(joined.selectExpr("spark_partition_id()"))
+    assert len(tasks) == 10_000 and max(map(tasks.count, set(tasks))) < 2_500
+
+
+def test_every_fact_scan_of_a_slice_carries_its_dates(cluster, test_data, capsys):
+    reports.sales_slice_dice(cluster, str(test_data / "sf0.001")).explain("formatted")
+    scans = [step for step in capsys.readouterr().out.split("\n\n") if "dw_sales.parquet" in step]
+    assert len(scans) > 1 and all("In(date_id, [2024" in scan for scan in scans)
+
+
 @pytest.mark.parametrize(
     ("most_ids", "most_ranges", "rows"), [(6, 1, 6), (3, 1, 942), (3, 2, 46), (3, 3, 8)]
 )

@@ -85,8 +85,6 @@ def _join_dimension(
     facts: DataFrame, star: Star, dimension: Layout, how: str, equals: dict[str, object]
 ) -> DataFrame:
     members, key = _members(star, dimension, equals), list(dimension.key)
-    if dimension is DIM_DATE and not equals.keys().isdisjoint(ATTRIBUTES[DIM_DATE]):
-        facts = _on_dates(facts, members)
     if dimension is DIM_DATE and "sale_year" in facts.columns:
         # Joining on the partition column too lets a condition on dates skip whole years of files.
         members = members.withColumn("sale_year", F.expr(calendar.SALE_YEAR))
@@ -94,12 +92,17 @@ def _join_dimension(
     return lookup(facts, members, key, how, traffic=star.sales)
 
 
-def _on_dates(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """Push a short list of date ids into the fact scan, which skips row groups without them."""
-    listed = dates.select("date_id").take(MAX_PUSHED_DATES + 1)
-    if not 0 < len(listed) <= MAX_PUSHED_DATES:
-        return facts
-    return facts.where(f"date_id IN ({', '.join(f'{row.date_id}L' for row in listed)})")
+def _on_dates(star: Star, equals: dict[str, object]) -> Star:
+    """Push a short list of date ids into every fact scan, which skips row groups without them."""
+    if equals.keys().isdisjoint(ATTRIBUTES[DIM_DATE]):
+        return star
+    dates = _members(star, DIM_DATE, equals).select("date_id")
+    listed = dates.take(MAX_PUSHED_DATES + 1)
+    if 0 < len(listed) <= MAX_PUSHED_DATES:
+        wanted = F.expr(f"date_id IN ({', '.join(f'{row.date_id}L' for row in listed)})")
+    else:
+        wanted = F.col("date_id").between(*dates.selectExpr("min(date_id)", "max(date_id)").first())
+    return star.with_table(FACT_SALES, star.sales.where(wanted))
 
 
 def _dimensions_of(names: Collection[str], known: Collection[str] = ()) -> list[Layout]:
@@ -128,6 +131,7 @@ def dated_sales(star: Star) -> DataFrame:
 
 def slice_sales(star: Star, **equals: object) -> DataFrame:
     """The facts whose dimension attributes have the given value, or one of a list of values."""
+    star = _on_dates(star, equals)
     facts = star.sales
     for dimension in _dimensions_of(equals):
         facts = _join_dimension(facts, star, dimension, "left_semi", equals)
@@ -146,6 +150,7 @@ def sales_by(
     named = _dimensions_of(by, known=FACT_SALES.columns) + _dimensions_of(equals)
     needed = [dimension for dimension in ATTRIBUTES if dimension in (*named, *require)]
     large = [dimension for dimension in needed if not is_small(star[dimension])]
+    star = _on_dates(star, equals)
     facts = star.sales
     for dimension in needed:
         if dimension not in large:

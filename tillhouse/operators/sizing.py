@@ -5,10 +5,17 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 # By default, Spark gives no task less of a file than this.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
+# The threshold is meant for compressed files. In memory, a table may take so many times as much.
+MAX_EXPANSION = 10
+_FIXED_BYTES = "8L"
+_REMEMBERED_TABLES = 1_000
+_measured: dict[tuple, int] = {}
+
 
 def source_bytes(table: DataFrame) -> int:
     """The size of all that a table is computed from; a source of unknown size counts as vast.
@@ -28,8 +35,36 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the table's sources fit the session's broadcast threshold."""
-    return source_bytes(table) <= broadcast_limit(table.sparkSession)
+    """Whether the table's sources fit the broadcast threshold, and its values don't far exceed it.
+
+    Files can hold texts and lists at any rate of compression, so these are measured as they are
+    read, once for each table.
+    """
+    limit, stored = broadcast_limit(table.sparkSession), source_bytes(table)
+    if stored > limit:
+        return False
+    sizes = [_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema]
+    if not stored or set(sizes) <= {_FIXED_BYTES}:
+        return True
+    identity = (table.sparkSession.sparkContext.startTime, table.semanticHash(), stored)
+    if (decoded := _measured.get(identity)) is None:
+        if len(_measured) >= _REMEMBERED_TABLES:
+            _measured.clear()
+        total = table.coalesce(1).selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)")
+        decoded = _measured[identity] = total.first()[0]
+    return decoded <= MAX_EXPANSION * limit
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    """An SQL expression for the memory that a value takes."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"({_FIXED_BYTES} + coalesce(octet_length({value}), 0))"
+    if isinstance(kind, ArrayType):
+        item = _value_bytes("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 0L, (bytes, item) -> bytes + {item}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(_value_bytes(f"{value}.`{part.name}`", part.dataType) for part in kind)
+    return _FIXED_BYTES
 
 
 def over_all_cores(table: DataFrame, *key: str) -> DataFrame:
