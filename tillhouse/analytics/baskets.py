@@ -17,7 +17,6 @@ from tillhouse.operators import graph
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.olap import revenue_sum
 from tillhouse.operators.pairs import Baskets, basket_pairs, both_directions
-from tillhouse.operators.ranking import top_k
 from tillhouse.schemas import AMOUNT
 from tillhouse.sources.scratch import materialize
 
@@ -85,24 +84,9 @@ def bundle_rules(baskets: Baskets, min_baskets: int = 3) -> DataFrame:
 def bundle_partners(baskets: Baskets, products: DataFrame, k: int = 3) -> DataFrame:
     """Each product's ``k`` most frequent partners, ties by id, with the price of the two.
 
-    Only ``products`` take part. The widest basket isn't paired up: ties go by id, so a partner met
-    there alone can only rank if it has one of that basket's lowest ids.
+    Only ``products`` take part.
     """
-    baskets = baskets.holding(products)
-    widest = baskets.widest_ids(1)
-    candidates = both_directions(baskets.met_outside(widest))
-    if widest:
-        members = baskets.members_of(widest)
-        lowest_ids = top_k(members, ["product_id"], k + 1).agg(F.collect_list("product_id"))
-        met_there = members.withColumn("lowest_ids", lowest_ids.scalar()).selectExpr(
-            "product_id", "explode(lowest_ids) AS partner_id", "1 AS pair_baskets"
-        )
-        candidates = (
-            candidates.union(met_there.where("product_id <> partner_id"))
-            .groupBy("product_id", "partner_id")
-            .agg(F.max("pair_baskets").alias("pair_baskets"))
-        )
-    best = materialize(top_k(candidates, ["-pair_baskets", "partner_id"], k, per=["product_id"]))
+    best = materialize(baskets.holding(products.select("product_id")).best_partners(k))
     partners = products.selectExpr(
         "product_id AS partner_id", "product_name AS partner_name", "product_price AS partner_price"
     )
