@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import rows_of, sorted_rows
+from tests.tables import frame, rows_of, sorted_rows
 from tillhouse.analytics import customer_models, forecast, recommendations, sketches
 from tillhouse.operators.star import Star
 from tillhouse.plans import estimates
@@ -199,3 +199,16 @@ def test_recommendations_are_the_best_of_all_products(spark, odd_data):
     assert everything == sorted(everything, key=lambda row: (row[0], -row[3], row[2]))
     unbought = [(c, p) for c, has in owned.iterrows() for p in has.index[~has]]
     assert sorted((row[0], row[2]) for row in everything) == unbought
+
+
+def test_recommendations_follow_the_peers_of_each_customer(spark, odd_data):
+    star = Dataset(spark, odd_data).star()
+    day = star[DIM_DATE].where("cal_year < 2024").first().date_id
+    # Customers 1 and 2 favour product 10; customers 3 to 5 favour product 20.
+    bought = {1: [10, 10, 10, 11], 2: [10], 3: [20, 20, 20, 21], 4: [20, 20, 20, 21], 5: [20]}
+    rows = [(customer, product, day) for customer, own in bought.items() for product in own]
+    sales = frame(spark, rows, customer_id="bigint", product_id="bigint", date_id="bigint")
+    shop = star.with_table(FACT_SALES, sales)
+    best = sorted_rows(recommendations.customer_recommendations(shop, k=1, prior_peers=1))
+    assert best[1] == (2, 1, 11, pytest.approx((1 + 1 / 5) / 3))
+    assert best[4] == (5, 1, 21, pytest.approx((2 + 2 / 5) / 4))

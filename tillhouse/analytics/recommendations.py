@@ -1,9 +1,10 @@
-"""Products that each customer hasn't bought yet, ranked by what they have bought.
+"""Products that each customer hasn't bought yet, ranked by what their peers have bought.
 
-A product's score for a customer is the share of all customers who bought it, plus the confidence
-of every basket rule that leads to it from one of the customer's own products. Rules are sparse,
-so the exact best products are among those that a rule reaches and the most popular ones that the
-customer lacks. Customers are never crossed with the catalogue.
+A customer's *signature* is the product that they buy most in excess of what its share of all sales
+would explain, and their peers are the customers with the same signature. A product's score is the
+share of the peers who bought it, drawn towards its share of all customers where peers are few. So
+every customer has a personal score for every product, and nothing is cut off. The exact best ones
+are among those that a peer bought and the most popular ones, so the work is linear in the purchases.
 """
 
 from __future__ import annotations
@@ -11,71 +12,88 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import bundle_rules
 from tillhouse.analytics.customers import purchases
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.pairs import Baskets
 from tillhouse.operators.ranking import running_sums, top_k
 from tillhouse.operators.star import Star
-from tillhouse.session import together
 from tillhouse.sources.scratch import materialize
 
-# Weaker rules say more about chance than about taste.
-MIN_RULE_BASKETS = 3
-MIN_CONFIDENCE = 0.02
+# All customers together weigh as much as so many peers.
+PRIOR_PEERS = 20
 
 _PLACES_PER_BLOCK = 10_000
 
 
-def customer_recommendations(star: Star, before_year: int = 2024, k: int = 10) -> DataFrame:
+def customer_recommendations(
+    star: Star, before_year: int = 2024, k: int = 10, prior_peers: float = PRIOR_PEERS
+) -> DataFrame:
     """Each customer's ``k`` best-scored new products, learnt from purchases before a year."""
+    if prior_peers <= 0:
+        raise ValueError("prior_peers must be positive")
     training = purchases(star).where(f"year(full_date) < {before_year:d}")
-    bought = materialize(training.select("customer_id", "product_id").distinct())
-    shoppers = bought.groupBy("customer_id").agg(F.expr("count(*) AS products"))
-    chart, rules = together(
-        bought.sparkSession, lambda: _chart(bought, shoppers.count()), lambda: _rules(training)
-    )
+    purchase = ["customer_id", "product_id"]
+    bought = materialize(training.groupBy(purchase).agg(F.expr("count(*) AS lines")))
+    chart = _chart(bought)
+    shoppers = _shoppers(bought, chart)
+    peer_charts = _peer_charts(bought, shoppers, chart, k, prior_peers)
 
-    by_rule = lookup(bought, rules, "product_id", "inner").selectExpr(
-        "customer_id", "partner_id AS product_id", "pull", "false AS owned"
-    )
-    by_popularity = _most_popular(shoppers, chart, k).selectExpr("*", "NULL", "false")
-    candidates = (
-        by_rule.union(by_popularity)
-        .union(bought.selectExpr("*", "NULL", "true"))
-        .groupBy("customer_id", "product_id")
-        .agg(F.expr("coalesce(double(sum(pull)), 0) AS pull"), F.expr("bool_or(owned) AS owned"))
-        .where("NOT owned")
-    )
-    scored = lookup(candidates, chart, "product_id", "inner").withColumn(
-        "score", F.expr("popularity + pull")
-    )
-    best = top_k(scored, ["-score", "product_id"], k, per=["customer_id"])
+    places = _top_places(shoppers, "customer_id", k)
+    offers = lookup(places, peer_charts, ["signature", "place"], "inner", spread_by=["customer_id"])
+    new = offers.join(bought, purchase, "left_anti")
+    best = top_k(new, ["place"], k, per=["customer_id"])
     return best.select("customer_id", "rank", "product_id", "score")
 
 
-def _chart(bought: DataFrame, customers: int) -> DataFrame:
-    """Each product's ``popularity`` and its ``place`` by that."""
-    buyers = bought.groupBy("product_id").agg(F.expr("count(*) AS buyers"))
-    placed = running_sums(buyers, ["-buyers", "product_id"], {"place": "1"})
-    popularity = f"buyers / {customers} AS popularity"
-    return materialize(placed.selectExpr("product_id", "place", popularity))
+def _chart(bought: DataFrame) -> DataFrame:
+    """Each product's ``buyers``, its ``place`` by these, and its ``line_share`` of all sales."""
+    totals = bought.groupBy("product_id").agg(
+        F.expr("count(*) AS buyers"), F.expr("sum(lines) AS lines")
+    )
+    placed = running_sums(totals, ["-buyers", "product_id"], {"place": "1", "sold": "lines"})
+    share = "lines / sold_total AS line_share"
+    return materialize(placed.selectExpr("product_id", "buyers", "place", share))
+
+
+def _shoppers(bought: DataFrame, chart: DataFrame) -> DataFrame:
+    """Each customer's number of ``products`` and their ``signature``; ties go to the lower id."""
+    totals = bought.groupBy("customer_id").agg(F.expr("sum(lines) AS all_lines"))
+    own = lookup(bought, totals, "customer_id", "inner", spread_by=["product_id"])
+    compared = lookup(own, chart, "product_id", "inner", traffic=bought, spread_by=["customer_id"])
+    shortfall = "struct(all_lines * line_share - lines, product_id)"
+    return materialize(
+        compared.groupBy("customer_id").agg(
+            F.expr("count(*) AS products"), F.expr(f"min({shortfall}).product_id AS signature")
+        )
+    )
 
 
-def _rules(training: DataFrame) -> DataFrame:
-    """How strongly each product pulls its partners along."""
-    rules = bundle_rules(Baskets.of(training), MIN_RULE_BASKETS)
-    # Decimal sums don't depend on their order, so equal scores come out exactly equal.
-    pulls = rules.selectExpr("product_id", "partner_id", "CAST(confidence AS decimal(8,7)) AS pull")
-    return materialize(pulls.where(f"pull >= {MIN_CONFIDENCE}"))
+def _peer_charts(
+    bought: DataFrame, shoppers: DataFrame, chart: DataFrame, k: int, prior_peers: float
+) -> DataFrame:
+    """For each signature, the ``score`` and ``place`` of all products that a peer may be offered."""
+    groups = shoppers.groupBy("signature").agg(
+        F.expr("count(*) AS peers"), F.expr("max(products) AS products")
+    )
+    popular = lookup(_top_places(groups, "signature", k), chart, "place", "inner")
+    by_peers = lookup(bought, shoppers, "customer_id", "inner", spread_by=["product_id"])
+    votes = by_peers.selectExpr("signature", "product_id", "1 AS vote").union(
+        popular.selectExpr("signature", "product_id", "0")
+    )
+    votes = materialize(votes.groupBy("signature", "product_id").agg(F.expr("sum(vote) AS votes")))
+    known = lookup(votes, chart.drop("place"), "product_id", "inner", spread_by=["signature"])
+    known = lookup(known, groups, "signature", "inner", traffic=votes, spread_by=["product_id"])
+    prior = prior_peers * F.col("buyers") / shoppers.count()
+    score = ((F.col("votes") + prior) / (F.col("peers") + prior_peers)).alias("score")
+    scored = known.select("signature", "product_id", score)
+    placed = running_sums(scored, ["-score", "product_id"], {"place": "1"}, per=["signature"])
+    return materialize(placed.drop("place_total"))
 
 
-def _most_popular(shoppers: DataFrame, chart: DataFrame, k: int) -> DataFrame:
-    """For each customer, so much of the chart's top that it holds ``k`` products new to them."""
+def _top_places(owners: DataFrame, key: str, k: int) -> DataFrame:
+    """For each owner of so many ``products``, enough places of a chart to hold ``k`` others."""
     reach = f"products + {k:d}"
-    blocks = shoppers.selectExpr(
+    blocks = owners.selectExpr(
         "*", f"explode(sequence(1L, {reach}, {_PLACES_PER_BLOCK})) AS block_start"
-    ).repartition("customer_id", "block_start")
+    ).repartition(key, "block_start")
     block_end = f"least(block_start + {_PLACES_PER_BLOCK} - 1, {reach})"
-    places = blocks.selectExpr("*", f"explode(sequence(block_start, {block_end})) AS place")
-    return lookup(places, chart, "place", "inner").select("customer_id", "product_id")
+    return blocks.selectExpr("*", f"explode(sequence(block_start, {block_end})) AS place")
