@@ -6,19 +6,24 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import small_shop
 from tests.tables import rows_of, sorted_rows
 from tillhouse.operators import cleanse, enrich
+from tillhouse.operators.keys import insert_if_absent
 from tillhouse.operators.star import star_of
-from tillhouse.plans import loads
+from tillhouse.plans import loads, reports
 from tillhouse.schemas import DIM_PRODUCT, DIM_STORE, FACT_SALES, REJECTS, STAR_TABLES
-from tillhouse.sources import csv_files, jdbc
+from tillhouse.sources import csv_files, jdbc, table
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.load import load_csv_files
 from tillhouse.warehouse import catalog
+from tillhouse.warehouse.compaction import compact
 from tillhouse.warehouse.load import ORDER_GRAIN, StarLoader, validated_once
 from tillhouse.warehouse.masters import merge_products
+from tillhouse.warehouse.publish import retired_folders
 from tillhouse.warehouse.replay import replay_rejects
 from tillhouse.warehouse.store import Warehouse
 
@@ -118,14 +123,89 @@ def test_a_loaded_table_refuses_to_adopt_another(spark, odd_data, warehouse):
         warehouse.adopt(star)
 
 
-def test_a_reset_catalog_starts_empty_and_deletes_no_data(spark, odd_data, tmp_path):
-    loads.warehouse_create(spark, odd_data, "shop", str(tmp_path))
-    written = list(Path(tmp_path).rglob("*.parquet"))
+def test_a_reset_catalog_starts_empty_and_deletes_no_data(spark, odd_data, tmp_path, folder):
+    location = str(tmp_path / "shop")
+    loads.warehouse_create(spark, odd_data, "shop", location)
+    written = [file.relative_to(location) for file in Path(location).rglob("*.parquet")]
     with pytest.raises(Exception, match="already exists"):
-        catalog.create_warehouse(spark, "shop", str(tmp_path))
-    catalog.create_warehouse(spark, "shop", str(tmp_path), reset=True)
+        catalog.create_warehouse(spark, "shop", location)
+    catalog.create_warehouse(spark, "shop", location, reset=True)
     assert all(spark.table(f"shop.{layout.name}").isEmpty() for layout in STAR_TABLES)
-    assert written and all(file.exists() for file in written)
+    (retired,) = retired_folders(folder)
+    assert written and all(Path(retired, file).exists() for file in written)
+
+
+def test_a_created_warehouse_takes_loads_and_its_views_follow_them(spark, masters, lines, tmp_path):
+    location = str(tmp_path / "live shop")
+    warehouse = catalog.create_warehouse(spark, "live", location)
+    reports.store_quarterly_sales(spark, location, view="live_quarters")
+
+    def totals() -> set:
+        views = ("live.store_quarterly_sales", "live_quarters")
+        sums = [f"SELECT sum(total_quarterly_sales) FROM {view}" for view in views]
+        sums.append("SELECT sum(total_sale) FROM live.fact_sales")
+        return {total for (total,) in rows_of(spark.sql(" UNION ALL ".join(sums)))}
+
+    assert totals() == {None}
+    loader = StarLoader(Warehouse(spark, location), masters)
+    loader.load(lines.where("order_id = '1'"))
+    assert totals() == {Decimal("40.50")}
+    loader.load(lines)
+    compact(warehouse[FACT_SALES])
+    warehouse[FACT_SALES].stage(warehouse[FACT_SALES].read(), "unfinished")
+    assert totals() == {Decimal("340.75")}
+    assert reports.top_products(spark, location, year=2017).count() == 5
+
+
+def test_a_batch_opens_as_many_files_against_a_history_ten_times_as_long(
+    spark, masters, lines, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(table, "FEW_FOLDERS", 0)
+    block, opened = 2**table.ID_BLOCK_BITS, []
+    sale = star_of(enrich.accepted_lines(validated_once(lines, masters.products)), masters).sales
+    sale = materialize(sale.where("transaction_id = 3"))
+
+    def noting(new, existing, key):
+        if key == FACT_SALES.key:
+            opened.append(len(existing.inputFiles()))
+        return insert_if_absent(new, existing, key)
+
+    monkeypatch.setattr("tillhouse.warehouse.load.insert_if_absent", noting)
+    for blocks in (4, 40):
+        warehouse = Warehouse(spark, str(tmp_path / str(blocks)))
+        ids = F.explode(F.lit([n * block for n in range(blocks)]).cast("array<bigint>"))
+        warehouse[FACT_SALES].append(sale.withColumn("transaction_id", ids), "history")
+        late_and_new = F.explode(F.lit([str(block), str(blocks * block - 1)]))
+        batch = lines.where("order_id = '3'").withColumn("order_id", late_and_new)
+        StarLoader(warehouse, masters).load(batch)
+        assert fact_totals(warehouse)[0] == blocks + 1
+    assert opened == [2, 2]
+
+
+@pytest.mark.parametrize("job", [reports.sales_flat_export, reports.report_suite_publish])
+def test_a_rerun_leaves_no_row_of_the_first_run(spark, warehouse, masters, lines, tmp_path, job):
+    loader, output = StarLoader(warehouse, masters), tmp_path / "output"
+    for some in (lines.where("order_id = '1'"), lines):
+        loader.load(some)
+        job(spark, str(warehouse.location), str(output))
+    is_flat = job is reports.sales_flat_export
+    name, amount = ("flat_sales", "total_sale") if is_flat else ("half_year_sales", "total_revenue")
+    assert spark.read.parquet(str(output / name)).agg(F.sum(amount)).first()[0] == Decimal("340.75")
+
+
+def test_a_stream_loads_a_database_and_a_replayed_batch_inserts_nothing(spark, warehouse, files):
+    with jdbc.embedded_database(spark, connections=2) as database:
+        summaries = []
+        for _ in range(2):
+            load_csv_files(warehouse, **files, database=database).awaitTermination()
+            summaries.append(sorted_rows(jdbc.summarize(spark, database)))
+            # As if the stream had died after loading its batch and before noting that.
+            for note in Path(warehouse.progress_folder("csv"), "commits").glob("*0*"):
+                note.unlink()
+        assert summaries[0] == summaries[1]
+        assert ("fact_sales", 10, 1, 12, Decimal("340.75")) in summaries[0]
+        assert ("North", 1, 101.5) in rows_of(reports.store_quarterly_sales(spark, database.url))
+    assert warehouse[REJECTS].read().count() == 5
 
 
 def test_a_database_keeps_odd_names_unchanged(spark, odd_data):

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from urllib.parse import urlparse
 
 import pytest
@@ -12,7 +14,7 @@ from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import StoredTable
 from tillhouse.streaming.totals import RunningTotals
 from tillhouse.warehouse import compaction
-from tillhouse.warehouse.publish import current_edition, publish
+from tillhouse.warehouse.publish import publish, retired_folders
 
 IDS = Layout("ids", {"id": "bigint"}, key=("id",))
 
@@ -70,6 +72,38 @@ def test_a_second_writer_is_noticed(spark, table):
     assert ids(table.read()) == [0, 2]
 
 
+def test_of_racing_commits_one_wins_and_the_table_stays_readable(spark, folder):
+    commits = [StoredTable(folder, IDS).stage(numbers(spark, n, n + 1), f"w{n}") for n in range(4)]
+    start = Barrier(len(commits))
+
+    def race(commit) -> None:
+        start.wait()
+        commit()
+
+    with ThreadPoolExecutor(len(commits)) as pool:
+        outcomes = [pool.submit(race, commit) for commit in commits]
+    winners = [n for n, outcome in enumerate(outcomes) if not outcome.exception()]
+    table = StoredTable(folder, IDS)
+    assert len(winners) == 1 and ids(table.read()) == winners
+    assert len(table.unused_folders()) == 3
+
+
+def test_a_write_under_way_is_not_listed_as_unused(spark, table):
+    table.append(numbers(spark, 0, 1), "a")
+    table.stage(numbers(spark, 1, 2), "b")
+    assert table.unused_folders() == []
+
+
+def test_a_replayed_batch_reads_no_unused_folder(spark, table, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_PARTS", 1)
+    for label in "abb":
+        compaction.merge_small_parts(table, label)
+        table.append(numbers(spark, ord(label), ord(label) + 1), label)
+    assert table.unused_folders() == []
+    compaction.merge_small_parts(table, "c")
+    assert len(table.parts()) == 1 and compaction.unsettled_parts(table) == []
+
+
 def test_compaction_keeps_rows_and_running_readers(spark, table):
     for label in "abc":
         table.append(spark.range(4, numPartitions=2), label)
@@ -121,10 +155,19 @@ def test_running_totals_drop_cancelled_keys_and_survive_folding(spark, folder, m
     assert len(totals.table.parts()) == 1
 
 
-def test_a_new_edition_replaces_the_old(spark, folder):
+def test_a_new_edition_replaces_the_old_for_any_parquet_reader(spark, folder):
     publish(numbers(spark, 0, 3), folder, "report")
     assert ids(publish(numbers(spark, 7, 8), folder, "report")) == [7]
-    assert ids(spark.read.parquet(current_edition(folder, "report"))) == [7]
+    assert ids(spark.read.parquet(str(folder / "report"))) == [7]
+    assert ids(spark.read.parquet(str(folder), recursiveFileLookup=True)) == [7]
+    assert ids(spark.read.parquet(*retired_folders(folder))) == [0, 1, 2]
+
+
+def test_publishing_leaves_a_foreign_folder_alone(spark, folder):
+    numbers(spark, 0, 1).write.parquet(str(folder / "report"))
+    with pytest.raises(FileExistsError):
+        publish(numbers(spark, 7, 8), folder, "report")
+    assert ids(spark.read.parquet(str(folder / "report"))) == [0]
 
 
 def test_a_scratch_scope_removes_only_its_own_tables(spark):

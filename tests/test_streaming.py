@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -11,22 +12,26 @@ from pyspark.errors import StreamingQueryException
 
 from tests import small_shop
 from tests.comparison import assert_same_rows, run_sql
-from tests.tables import sorted_rows, write_table
-from tillhouse.plans import streams, streams_sql
+from tests.tables import frame, sorted_rows, write_table
+from tillhouse.plans import loads_sql, streams, streams_sql
 from tillhouse.schemas import (
     CUSTOMER_MASTER,
     FACT_SALES,
     PRODUCT_MASTER,
     REJECTS,
+    STAR_TABLES,
     TRANSACTION_FEED,
 )
+from tillhouse.session import side_by_side
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.files import Location
 from tillhouse.sources.landing import Landing
 from tillhouse.streaming import boards, feeds
-from tillhouse.streaming.load import load_csv_files
+from tillhouse.streaming.load import load_csv_files, stream_load
 from tillhouse.streaming.runner import for_each_batch
 from tillhouse.streaming.summary import STORE_QUARTERS, refresh_store_quarterly_sales
 from tillhouse.warehouse import compaction
+from tillhouse.warehouse.load import StarLoader
 from tillhouse.warehouse.store import Warehouse
 
 BOARDS = {
@@ -122,6 +127,63 @@ def test_a_replayed_feed_comes_in_arrival_order(spark, odd_data, folder):
     assert sum(batches, []) == sorted_rows(data.feed().select("arrival_no"))
 
 
+def test_a_replay_refuses_a_file_system_that_cannot_order_batches(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(Location, "modified_millis", lambda _: 0)
+    streams.replayed_feed(Dataset(spark, odd_data), batches=1)
+    with pytest.raises(OSError, match="file times"):
+        streams.replayed_feed(Dataset(spark, odd_data), batches=2)
+
+
+def test_the_size_of_a_batch_never_decides_which_line_came_first(spark, tmp_path):
+    files = small_shop.write(tmp_path)
+    later = {"2": "50,1/7/2017 9:05,3,1,1\n", "10": "50,1/7/2017 9:05,3,50,2\n3,1/1/2020 0:0,1,9,3\n"}
+    for name, lines in later.items():
+        file = Path(files["transactions"], f"{name}.csv")
+        file.write_text(f"header\n{lines}")
+        os.utime(file, (0, file.stat().st_mtime - 60 * int(name)))
+
+    def tables(max_files: int | None) -> list:
+        warehouse = Warehouse(spark, str(tmp_path / f"at most {max_files}"))
+        load_csv_files(warehouse, **files, max_files=max_files).awaitTermination()
+        assert len(warehouse[FACT_SALES].history()) == {None: 1, 1: 3, 2: 2}[max_files]
+        return [sorted_rows(warehouse[layout].read()) for layout in (*STAR_TABLES, REJECTS)]
+
+    at_once, *in_steps = side_by_side(spark, tables, [None, 1, 2])
+    assert in_steps == [at_once] * 2
+    assert sum(fact[8] for fact in at_once[-2]) == 340.75 + 5.25
+
+
+def test_a_load_that_crashes_between_members_and_facts_resumes(spark, odd_data, monkeypatch):
+    data, warehouse = Dataset(spark, odd_data), Warehouse(spark)
+    landing, loader = streams.replayed_feed(data, batches=2), StarLoader(warehouse, data.masters())
+
+    def crash_in_the_second_batch(star, label):
+        StarLoader.write_members(loader, star, label)
+        if warehouse[FACT_SALES].history():
+            raise OSError("the power failed")
+
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="power"):
+        broken.setattr(loader, "write_members", crash_in_the_second_batch)
+        stream_load(landing.stream(), loader).awaitTermination()
+    stream_load(landing.stream(), loader).awaitTermination()
+    facts = warehouse.star().sales.select(FACT_SALES.columns)
+    assert_same_rows(facts.toArrow(), run_sql(odd_data, loads_sql.STAR_LOAD_BATCH))
+    assert {len(warehouse[layout].history()) for layout in (*STAR_TABLES, REJECTS)} == {2}
+
+
+def test_visits_are_rebuilt_from_a_stretch_of_time(spark, folder, nothing_is_small, capsys):
+    board = boards.CustomerVisits(folder)
+    others = ("order_ts", "order_id", "store_id", "sale")
+    nulls = (f"CAST(NULL AS {boards.LEDGER.types[name]}) AS {name}" for name in others)
+    history = spark.range(0, 400_000, 100).selectExpr("id AS slot", "7L AS customer_id", *nulls)
+    board.timeline.append(history, "history")
+    found = board.sales_at(frame(spark, [(7, 300), (8, 400)], customer_id="bigint", slot="bigint"))
+    assert [row[:2] for row in sorted_rows(found)] == [(300, 7)]
+    assert sum("visit_timeline" in file for file in found.inputFiles()) == 1
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(slot,300)" in capsys.readouterr().out
+
+
 def test_a_running_load_takes_new_files_with_the_masters_it_started_with(spark, tmp_path):
     files = small_shop.write(tmp_path)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
@@ -139,6 +201,8 @@ def test_a_running_load_takes_new_files_with_the_masters_it_started_with(spark,
         query.stop()
 
     compaction.compact(warehouse[FACT_SALES])
+    for unused in warehouse[FACT_SALES].unused_folders():
+        shutil.rmtree(unused)
     for _ in range(2):
         refresh_store_quarterly_sales(warehouse)
     north = warehouse[STORE_QUARTERS].read().where("store_name = 'North'")
@@ -146,7 +210,7 @@ def test_a_running_load_takes_new_files_with_the_masters_it_started_with(spark,
     assert sorted_rows(warehouse[REJECTS].read())[-1][1] == "21"
 
 
-@pytest.mark.parametrize("file_format", ["json", "csv"])
+@pytest.mark.parametrize("file_format", ["json", "csv", "console"])
 def test_a_feed_publishes_each_line_once_across_a_restart(spark, odd_data, folder, file_format):
     data = Dataset(spark, odd_data)
     stream = streams.replayed_feed(data, batches=2).stream()

@@ -8,23 +8,24 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans import customers, estimates, inputs, loads, products, reports, streams
-from tillhouse.schemas import FACT_SALES, REJECTS, STAR_TABLES
+from tillhouse.schemas import REJECTS, STAR_TABLES
 from tillhouse.session import build_session
-from tillhouse.sources import csv_files
+from tillhouse.sources import csv_files, jdbc
 from tillhouse.sources.files import Location
 from tillhouse.streaming import feeds
 from tillhouse.streaming.load import load_csv_files
 from tillhouse.streaming.summary import refresh_store_quarterly_sales
 from tillhouse.warehouse.catalog import register_views
-from tillhouse.warehouse.compaction import compact
+from tillhouse.warehouse.compaction import compact, unsettled_parts
 from tillhouse.warehouse.load import StarLoader
-from tillhouse.warehouse.publish import current_edition
+from tillhouse.warehouse.publish import retired_folders
 from tillhouse.warehouse.replay import replay_rejects
-from tillhouse.warehouse.store import Warehouse, open_star
+from tillhouse.warehouse.store import Warehouse, existing_warehouse, open_star
 
 JOB_MODULES = (inputs, loads, streams, reports, products, customers, estimates)
 
@@ -41,24 +42,29 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _existing_warehouse(spark: SparkSession, path: str) -> Warehouse:
-    warehouse = Warehouse(spark, path)
-    warehouse[FACT_SALES].location.require("fact table")
-    return warehouse
-
-
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     folders = (args.products, args.customers, args.transactions)
     refresh = partial(refresh_store_quarterly_sales, warehouse) if args.quarterly_summary else None
-    versions = {layout: warehouse[layout].version() for layout in (*STAR_TABLES, REJECTS)}
-    load_csv_files(warehouse, *folders, args.interval, args.max_files, refresh).awaitTermination()
-    for layout, version in versions.items():
-        print(f"{layout.name}: {warehouse[layout].added_after(version).count()} rows added")
+    login = json.loads(Path(args.login).read_text()) if args.login else {}
+    database = jdbc.Database(args.database, login, args.connections) if args.database else None
+
+    def row_counts() -> dict[str, int]:
+        star = jdbc.read_star(spark, database) if database else warehouse.star()
+        counts = {layout.name: star[layout].count() for layout in STAR_TABLES}
+        return counts | {REJECTS.name: warehouse[REJECTS].read().count()}
+
+    if database:
+        jdbc.create_tables(spark, database)
+    before = row_counts()
+    query = load_csv_files(warehouse, *folders, args.interval, args.max_files, refresh, database)
+    query.awaitTermination()
+    for name, rows in row_counts().items():
+        print(f"{name}: {rows - before[name]} rows added")
 
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
-    _existing_warehouse(spark, args.warehouse).inventory().show()
+    existing_warehouse(spark, args.warehouse).inventory().show()
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,23 +78,28 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = _existing_warehouse(spark, args.warehouse)
+    warehouse = existing_warehouse(spark, args.warehouse)
     loader = StarLoader(warehouse, csv_files.read_masters(spark, args.products, args.customers))
     replay_rejects(loader, args.reasons).groupBy("outcome").count().show()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = _existing_warehouse(spark, args.warehouse)
+    warehouse = existing_warehouse(spark, args.warehouse)
     for layout in (*STAR_TABLES, REJECTS):
-        compact(warehouse[layout])
+        compact(warehouse[layout], None if args.all else unsettled_parts(warehouse[layout]))
         for folder in warehouse[layout].unused_folders():
             print(folder)
 
 
+def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in retired_folders(Location(spark, args.folder)):
+        print(folder)
+
+
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     years = (args.top_products_year, args.growth_year)
     for row in reports.report_suite_publish(spark, args.warehouse, args.output, *years).collect():
-        folder = current_edition(Location(spark, args.output), row.report)
+        folder = Location(spark, args.output) / row.report
         print(row.report, row.row_count, row.control_total, folder, sep="\t")
 
 
@@ -132,7 +143,11 @@ def _parser() -> argparse.ArgumentParser:
 
     files = ("products", "customers", "transactions")
     load = command("load", _load, "load CSV files into a warehouse", *files, "warehouse")
-    load.add_argument("--quarterly-summary", action="store_true", help="refresh it every batch")
+    target = load.add_mutually_exclusive_group()
+    target.add_argument("--quarterly-summary", action="store_true", help="refresh it every batch")
+    target.add_argument("--database", metavar="URL", help="load the star at this JDBC address")
+    load.add_argument("--login", metavar="FILE", help="JSON with the database's JDBC properties")
+    load.add_argument("--connections", type=int, default=jdbc.CONNECTIONS)
     publish = command("publish", _publish, "turn CSV files into an enriched feed", *files, "output")
     publish.add_argument("--format", default="parquet", help="also json, csv, orc or console")
     publish.add_argument("--lenient", action="store_true", help="keep every well-formed line")
@@ -145,7 +160,9 @@ def _parser() -> argparse.ArgumentParser:
     replay.add_argument("--reasons", nargs="+", default=["unknown_product"])
 
     command("inventory", _inventory, "count the rows and keys of every table", "warehouse")
-    command("compact", _compact, "merge small files and list the folders now unused", "warehouse")
+    merge = command("compact", _compact, "merge small files and list unused folders", "warehouse")
+    merge.add_argument("--all", action="store_true", help="rewrite the settled history too")
+    command("retired", _retired, "list the output that reruns and resets have replaced", "folder")
 
     suite = command("reports", _reports, "publish the ten standard reports", "warehouse", "output")
     suite.add_argument("--top-products-year", type=int, default=2024)

@@ -42,10 +42,9 @@ from tillhouse.warehouse.store import ADOPTED, Warehouse, open_star
 def warehouse_create(
     spark: SparkSession, path: str, database: str = "tillhouse_star", location: str | None = None
 ) -> DataFrame:
-    """Create the star as a catalog database, dropping any earlier one, fill it and describe it."""
-    home = folder_or_scratch(spark, location, "catalog")
-    catalog.create_warehouse(spark, database, str(home), reset=True)
-    catalog.fill_warehouse(open_star(spark, path), database)
+    """Create a warehouse and its database in place of any earlier one, fill it and describe it."""
+    star, home = open_star(spark, path), folder_or_scratch(spark, location, "warehouse")
+    catalog.create_warehouse(spark, database, str(home), reset=True).adopt(star)
     return materialize(catalog.describe_columns(catalog.catalog_star(spark, database)))
 
 
@@ -94,18 +93,20 @@ def star_load_database(
     url: str | None = None,
     properties: Mapping[str, str] | None = None,
     loads: int = 2,
+    connections: int = jdbc.CONNECTIONS,
 ) -> DataFrame:
     """Load the feed into a database with enforced keys, and summarise what it then holds.
 
-    The feed is loaded ``loads`` times, which shows that a repeat inserts nothing. Without a
-    ``url`` the database is an in-process one, which only a local session can use.
+    The feed is loaded ``loads`` times, which shows that a repeat inserts nothing, by as many tasks
+    as there are ``connections``. Without a ``url`` the database is an in-process one, which only a
+    local session can use.
     """
     data = Dataset(spark, path)
     masters = data.masters().snapshot()
     accepted = enrich.accepted_lines(validated_once(data.feed(), masters.products))
     rows = star.star_of(accepted, masters).snapshot()
-    given = nullcontext(jdbc.Database(url, properties or {})) if url else None
-    with given or jdbc.embedded_database(spark) as database:
+    given = nullcontext(jdbc.Database(url, properties or {}, connections)) if url else None
+    with given or jdbc.embedded_database(spark, connections) as database:
         for _ in range(loads):
             jdbc.write_star_jdbc(rows, database)
         return materialize(jdbc.summarize(spark, database))

@@ -1,4 +1,4 @@
-"""Reports on the star at ``path``, which is a warehouse or a data folder with an exported star."""
+"""Reports on the star at ``path``: a warehouse, a JDBC address or a data folder with an export."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import cubes, reports, trends
 from tillhouse.operators import olap
 from tillhouse.sources.scratch import folder_or_scratch
+from tillhouse.warehouse.catalog import define_quarterly_view
 from tillhouse.warehouse.publish import publish, publish_reports
-from tillhouse.warehouse.store import open_star
+from tillhouse.warehouse.store import Warehouse, is_warehouse, open_star
 
 
 def top_products(spark: SparkSession, path: str, year: int = 2024, limit: int = 5) -> DataFrame:
@@ -82,8 +83,14 @@ def daily_sales_spikes(spark: SparkSession, path: str, factor: float = 2) -> Dat
 def store_quarterly_sales(
     spark: SparkSession, path: str, view: str = "store_quarterly_sales"
 ) -> DataFrame:
-    """Define revenue by store and quarter as a view that SQL can name, and read it."""
-    reports.store_quarterly_sales(open_star(spark, path)).createOrReplaceTempView(view)
+    """Define revenue by store and quarter as a view that SQL can name, and read it.
+
+    Over a warehouse, the view also shows every later load.
+    """
+    if is_warehouse(spark, path):
+        define_quarterly_view(Warehouse(spark, path), view)
+    else:
+        reports.store_quarterly_sales(open_star(spark, path)).createOrReplaceTempView(view)
     return spark.table(view)
 
 

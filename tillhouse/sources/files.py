@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -20,6 +23,14 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.qualified().rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        return Location(self.spark, self.qualified().rpartition("/")[0])
+
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
@@ -72,6 +83,29 @@ class Location:
         self.file_system.mkdirs(self.hadoop_path)
         return self
 
-    def make_marker(self) -> None:
-        """Create an empty file here; fails if one exists."""
-        self.file_system.create(self.hadoop_path, False).close()
+    def read_text(self) -> str:
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def create_once(self, text: str) -> None:
+        """Make this file appear with all its text, or raise ``FileExistsError``.
+
+        Of several callers only one succeeds, on local disks and wherever a rename is atomic.
+        """
+        draft = self.parent / f"_{uuid.uuid4().hex}"
+        if self.file_system.getScheme() == "file":
+            # A local rename would replace the file; a link doesn't.
+            source, target = (place.hadoop_path.toUri().getPath() for place in (draft, self))
+            os.makedirs(os.path.dirname(source), exist_ok=True)
+            with open(source, "x", encoding="utf-8") as file:
+                file.write(text)
+            try:
+                os.link(source, target)
+            finally:
+                os.unlink(source)
+            return
+        with closing(self.file_system.create(draft.hadoop_path, False)) as stream:
+            stream.write(text.encode())
+        if not self.file_system.rename(draft.hadoop_path, self.hadoop_path):
+            self.file_system.delete(draft.hadoop_path, False)
+            raise FileExistsError(self.path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
@@ -16,6 +16,9 @@ from tillhouse.schemas import DIMENSIONS, FACT_SALES, REVENUE, STAR_TABLES, Layo
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import is_single_process
 
+# How many tasks read or write a table at once, unless the caller knows what the database can take.
+CONNECTIONS = 4
+
 # Each product's type for Unicode text of any length; CLOB is the standard one.
 _TEXT_TYPES = {
     "mariadb": "LONGTEXT CHARACTER SET utf8mb4",
@@ -31,7 +34,7 @@ class Database:
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 4
+    connections: int = CONNECTIONS
 
     def connect(self, spark: SparkSession):
         """A connection for statements that Spark's reader and writer can't send."""
@@ -46,9 +49,14 @@ class Database:
         reader = spark.read.format("jdbc").options(url=self.url, dbtable=table, fetchsize=10_000)
         return reader.options(**self.properties).options(**options).load()
 
+    def read_ranges(self, spark: SparkSession, layout: Layout, low: int, high: int) -> DataFrame:
+        """A whole table, with the ids from ``low`` to ``high`` shared among the connections."""
+        ranges = {"partitionColumn": layout.key[0], "lowerBound": low, "upperBound": high}
+        return self.read(spark, layout.name, numPartitions=self.connections, **ranges)
+
 
 @contextmanager
-def embedded_database(spark: SparkSession) -> Iterator[Database]:
+def embedded_database(spark: SparkSession, connections: int = CONNECTIONS) -> Iterator[Database]:
     """A new in-memory Derby database for trial loads, dropped on leaving. It needs no server."""
     if not is_single_process(spark):
         raise RuntimeError("executors can't reach an in-process database; pass a JDBC address")
@@ -60,7 +68,7 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     with Database(f"{url};create=true").connect(spark):
         pass
     try:
-        yield Database(url)
+        yield Database(url, connections=connections)
     finally:
         try:
             Database(f"{url};drop=true").connect(spark)
@@ -101,33 +109,43 @@ def create_tables(spark: SparkSession, database: Database) -> None:
                     statement.executeUpdate(table_definition(layout, database.url))
 
 
-def write_star_jdbc(star: Star, database: Database) -> None:
+def write_star_jdbc(
+    star: Star, database: Database, fact_key: Sequence[str] = FACT_SALES.key
+) -> None:
     """Insert the rows whose keys the database lacks: all dimensions first, then the fact."""
     spark = star.sales.sparkSession
     create_tables(spark, database)
-    side_by_side(spark, lambda layout: _insert_absent(star[layout], layout, database), DIMENSIONS)
-    _insert_absent(star.sales, FACT_SALES, database)
+    side_by_side(
+        spark, lambda layout: _insert_absent(star[layout], layout, layout.key, database), DIMENSIONS
+    )
+    _insert_absent(star.sales, FACT_SALES, fact_key, database)
+
 
+def read_star(spark: SparkSession, database: Database) -> Star:
+    """The database's star, for reports. Each table is read in ranges of its id, side by side."""
 
-def _insert_absent(rows: DataFrame, layout: Layout, database: Database) -> None:
+    def read(layout: Layout) -> DataFrame:
+        id_column = layout.key[0]
+        ends = f"(SELECT MIN({id_column}) AS low, MAX({id_column}) AS high FROM {layout.name}) ids"
+        low, high = database.read(spark, ends).first()
+        rows = database.read_ranges(spark, layout, low or 0, high or 0)
+        return rows.select(*(F.col(name).cast(kind) for name, kind in layout.types.items()))
+
+    return Star(read)
+
+
+def _insert_absent(rows: DataFrame, layout: Layout, key: Sequence[str], database: Database) -> None:
     """Insert absent rows, one database transaction per task.
 
     A task that is lost just after its commit collides with its own rows when Spark retries it. So
     after a failure the rows are compared with the database again, and the error is raised unless
     the failed attempt got some of them stored.
     """
-    spark, key = rows.sparkSession, list(layout.key)
+    spark, key = rows.sparkSession, list(key)
     rows = rows.selectExpr(*layout.columns)
     low, high, waiting = rows.agg(F.min(key[0]), F.max(key[0]), F.count("*")).first()
     while waiting:
-        stored = database.read(
-            spark,
-            layout.name,
-            partitionColumn=key[0],
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=database.connections,
-        )
+        stored = database.read_ranges(spark, layout, low, high)
         stored_keys = stored.select(*key).where(F.col(key[0]).between(low, high))
         absent = rows.join(stored_keys, key, "left_anti")
         in_key_order = absent.repartition(database.connections, *key).sortWithinPartitions(*key)

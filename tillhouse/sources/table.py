@@ -1,8 +1,9 @@
 """Tables of files whose writes appear whole or not at all, and at most once.
 
-Spark writes each change into a new folder, a *part*. The part counts once a marker of the same
-name exists in ``_commits``, so an interrupted write is never read. Nothing is overwritten or
-deleted: a rewrite names the parts it stands in for, and running readers keep their files.
+Spark writes each change into a new folder, a *part*. The part counts once a numbered marker in
+``_commits`` names it, so an interrupted write is never read, and of two writers that want the same
+number one fails. Nothing is overwritten or deleted: a rewrite names the parts it stands in for, and
+running readers keep their files.
 """
 
 from __future__ import annotations
@@ -18,9 +19,20 @@ from pyspark.sql import DataFrame
 from tillhouse.schemas import Layout
 from tillhouse.sources.files import Location
 
-# Markers are filed in folders of this many, so a long-running stream lists only the latest one.
+# Markers are filed in folders of this many, and each repeats the names before it in its folder. So
+# a reader opens one marker per folder, and a long-running stream looks only into the latest.
 MARKERS_PER_PAGE = 500
 
+# A history that batches search by id is partitioned into blocks of 2 ** ID_BLOCK_BITS neighbouring
+# ids. Block numbers wrap around, which bounds the folders even if ids are scattered.
+ID_BLOCK = "id_block"
+ID_BLOCK_BITS = 24
+ID_BLOCKS = 4_096
+# Up to so many folders, opening all is cheaper than finding out which ones a batch needs.
+FEW_FOLDERS = 32
+
+_SCHEMA_FOLDER = "part=schema"
+
 # What CSV needs in order to return text as it was written.
 _CSV_OPTIONS = {
     "header": True,
@@ -39,6 +51,11 @@ def new_label(purpose: str) -> str:
     return f"{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def by_id_block(id_column: str, bits: int = ID_BLOCK_BITS) -> dict[str, str]:
+    """The leading partition column of a table that offers `StoredTable.read_near`."""
+    return {ID_BLOCK: f"int(pmod(shiftright({id_column}, {bits}), {ID_BLOCKS}))"}
+
+
 class Part(NamedTuple):
     """One committed write. It stands in for the earlier parts numbered ``first`` and up."""
 
@@ -77,21 +94,23 @@ class StoredTable:
         self.partitions = dict(partitions or {})
         self.file_format = file_format
         self._options = _CSV_OPTIONS if file_format == "csv" else {}
-        self._on_full_pages: list[Part] = []
+        self._history: list[Part] = []
+        self._blocks: dict[Part, list[str]] = {}
 
     def _marker_page(self, number: int) -> Location:
         return self.location / "_commits" / str(number // MARKERS_PER_PAGE)
 
     def history(self) -> list[Part]:
         """Every committed part, oldest first."""
-        known = self._on_full_pages
-        while True:
-            page = [Part.named(name) for name in self._marker_page(len(known)).names()]
-            if any(part.number != number for number, part in enumerate(page, len(known))):
-                raise RuntimeError(f"{self.location} has a missing or a doubled commit marker")
-            if len(page) < MARKERS_PER_PAGE:
-                return known + page
-            known = self._on_full_pages = known + page
+        known = self._history
+        while ((page := self._marker_page(len(known))) / str(len(known))).exists():
+            latest = max(int(name) for name in page.names() if name.isdigit())
+            listed = list(map(Part.named, (page / str(latest)).read_text().split()))
+            known = self._history = known[: listed[0].number] + listed
+        return known
+
+    def has_written(self, label: str) -> bool:
+        return any(part.label == label for part in self.history())
 
     def parts(self, before: str | None = None) -> list[Part]:
         """The parts that make up the table now, or just before the write labelled ``before``."""
@@ -111,6 +130,17 @@ class StoredTable:
         """The table's rows. Later writes don't change the returned DataFrame."""
         return self.read_parts(self.parts(before))
 
+    def read_near(self, batch: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows in the id blocks of ``batch``; the files of other blocks aren't even listed."""
+        parts = self.parts(before)
+        self._blocks = {part: self._blocks.get(part) or self.folder(part).names() for part in parts}
+        folders = [(part, name) for part in parts for name in self._blocks[part] if "=" in name]
+        if len(folders) > FEW_FOLDERS:
+            blocks = batch.selectExpr(self.partitions[ID_BLOCK]).distinct().collect()
+            wanted = {f"{ID_BLOCK}={block}" for (block,) in blocks}
+            folders = [(part, name) for part, name in folders if name in wanted]
+        return self._read_folders([self.folder(part) / name for part, name in folders])
+
     def written_by(self, label: str) -> DataFrame:
         """The rows of the write with this label."""
         return self.read_parts([part for part in self.history() if part.label == label])
@@ -119,18 +149,50 @@ class StoredTable:
         """The rows appended since the part with this number; rewrites of them don't count again."""
         return self.read_parts([p for p in self.history() if number < p.number == p.first])
 
+    def was_rewritten_after(self, number: int) -> bool:
+        """Whether `added_after` would read folders that a rewrite has made unused."""
+        return any(part.first < part.number > number + 1 for part in self.parts())
+
     def version(self) -> int:
         """The number of the latest part, or -1 for a table that was never written."""
         return max((part.number for part in self.history()), default=-1)
 
     def read_parts(self, parts: list[Part]) -> DataFrame:
+        return self._read_folders([self.folder(part) for part in parts])
+
+    def _read_folders(self, folders: list[Location]) -> DataFrame:
         stored = Layout(self.layout.name, self.layout.types | dict.fromkeys(self.partitions, "int"))
-        if not parts:
+        if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in stored.types.items())
-            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+            return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0").drop(ID_BLOCK)
         reader = self.spark.read.schema(stored.ddl).option("basePath", str(self.location))
-        folders = [str(self.folder(part)) for part in parts]
-        return reader.load(folders, self.file_format, **self._options).drop("part")
+        rows = reader.load(list(map(str, folders)), self.file_format, **self._options)
+        return rows.drop("part", ID_BLOCK)
+
+    def declare(self) -> None:
+        """Store the declared columns as a file without rows, so that SQL can read an empty table."""
+        folder = self.location / "/".join([_SCHEMA_FOLDER, *(f"{n}=0" for n in self.partitions)])
+        self._marker_page(0).make_folder()
+        if not any(name.startswith("part-") for name in folder.names()):
+            empty = self.read_parts([]).select(self.layout.columns)
+            empty.write.save(str(folder), self.file_format, "append")
+
+    def live_sql(self) -> str:
+        """A query of a declared table that follows the markers anew whenever it is run."""
+        path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location.qualified()).replace("`", "``")
+        return f"""
+            WITH committed AS (
+                SELECT DISTINCT value AS name, split_part(value, '.', 1) AS number,
+                    split_part(value, '.', 2) AS first
+                FROM text.`{path}/_commits/*`),
+            followed AS (
+                SELECT *, min(first) OVER (ORDER BY number DESC
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS replaced_from
+                FROM committed)
+            SELECT {", ".join(self.layout.columns)} FROM {self.file_format}.`{path}`
+            WHERE array_contains(
+                (SELECT collect_list(name) FROM followed WHERE (number >= replaced_from) IS NOT true),
+                part)"""
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label was committed already."""
@@ -141,6 +203,9 @@ class StoredTable:
         history = self.history()
         if any(part.label == label for part in history):
             return lambda: None
+        if self.partitions:
+            # Else every task would write a file into every partition.
+            rows = self.with_partitions(rows).hint("rebalance", *self.partitions)
         return partial(self._commit, self._write(rows, label, history, replaced=[]), history)
 
     def replace(
@@ -165,6 +230,14 @@ class StoredTable:
             check(self.read_parts([part]))
         self._commit(part, history)
 
+    def with_partitions(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of these rows, followed by its partition columns."""
+        partitions = (
+            name if name in rows.columns else f"{expression} AS {name}"
+            for name, expression in self.partitions.items()
+        )
+        return rows.selectExpr(*self.layout.columns, *partitions)
+
     def _write(
         self, rows: DataFrame, label: str, history: list[Part], replaced: list[Part]
     ) -> Part:
@@ -172,11 +245,7 @@ class StoredTable:
             raise ValueError(f"a label holds only letters, digits, '_' and '-': {label!r}")
         number = history[-1].number + 1 if history else 0
         part = Part(number, replaced[0].first if replaced else number, label, uuid.uuid4().hex[:8])
-        partitions = (
-            name if name in rows.columns else f"{expression} AS {name}"
-            for name, expression in self.partitions.items()
-        )
-        rows = rows.selectExpr(*self.layout.columns, *partitions)
+        rows = self.with_partitions(rows)
         if self.layout.key:
             rows = rows.sortWithinPartitions(*self.partitions, *self.layout.key)
         rows.write.options(**self._options).save(
@@ -185,12 +254,18 @@ class StoredTable:
         return part
 
     def _commit(self, part: Part, history: list[Part]) -> None:
-        if self.history() != history:
-            raise RuntimeError(f"another writer changed {self.location}")
-        (self._marker_page(part.number) / part.name).make_marker()
+        on_page = [*history[part.number - part.number % MARKERS_PER_PAGE :], part]
+        marker = self._marker_page(part.number) / str(part.number)
+        try:
+            marker.create_once("\n".join(listed.name for listed in on_page))
+        except FileExistsError:
+            raise RuntimeError(f"another writer changed {self.location}") from None
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced parts and unfinished writes, for a retention job to clear."""
-        used = {str(self.folder(part)) for part in self.parts()}
-        names = (name for name in self.location.names() if name.startswith("part="))
-        return [path for name in names if (path := str(self.location / name)) not in used]
+        """Folders of replaced parts and of writes that lost their turn, for a retention job."""
+        parts = self.parts()
+        names = (name for name in self.location.names() if re.match(r"part=\d", name))
+        found = (Part.named(name.removeprefix("part=")) for name in names)
+        # A write that wants the next number may still be under way.
+        past = (part for part in found if parts and part.number <= parts[-1].number)
+        return [str(self.folder(part)) for part in past if part not in parts]

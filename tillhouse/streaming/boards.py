@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions import calendar, money
-from tillhouse.operators import enrich
+from tillhouse.operators import cleanse, enrich
 from tillhouse.operators.joins import lookup, near
+from tillhouse.operators.keys import insert_if_absent
 from tillhouse.operators.pairs import basket_pairs
 from tillhouse.operators.ranking import top_k
 from tillhouse.operators.visits import customer_visits, time_slot
@@ -25,11 +26,10 @@ from tillhouse.schemas import AMOUNT, REVENUE, Layout
 from tillhouse.session import side_by_side
 from tillhouse.sources.files import Location
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import StoredTable
+from tillhouse.sources.table import StoredTable, by_id_block
 from tillhouse.streaming.runner import for_each_batch
 from tillhouse.streaming.totals import RevisableRows, RunningTotals
 from tillhouse.warehouse.compaction import merge_small_parts
-from tillhouse.warehouse.load import append_absent
 
 LEDGER = Layout(
     "ledger",
@@ -48,7 +48,7 @@ LEDGER = Layout(
 
 
 class Batch(NamedTuple):
-    """What a board is told about one batch."""
+    """What a board is told about one batch. The earlier sales include all of the batch's orders."""
 
     label: str
     validated: DataFrame
@@ -91,15 +91,16 @@ def keep_current(
     They share the ledger and the progress in ``folder``, so a restart must name the same boards.
     """
     products = materialize(products)
-    ledger = StoredTable(folder, LEDGER)
+    ledger = StoredTable(folder, LEDGER, by_id_block("order_id"))
 
     def handle(lines: DataFrame, label: str) -> None:
-        merge_small_parts(ledger)
+        merge_small_parts(ledger, label)
         named = enrich.needed_rows(products, lines, "product_id")
         validated = enrich.validate(lines, named)
         sales = enrich.first_arrivals(enrich.accepted_lines(validated), *LEDGER.attributes)
-        append_absent(ledger, sales, label)
-        batch = Batch(label, validated, ledger.written_by(label), ledger.read(before=label), named)
+        earlier = ledger.read_near(cleanse.cast_types(lines), before=label)
+        ledger.append(insert_if_absent(sales, earlier, LEDGER.key), label)
+        batch = Batch(label, validated, ledger.written_by(label), earlier, named)
         side_by_side(folder.spark, lambda board: board.update(batch), boards)
 
     return for_each_batch(stream, handle, str(folder / "_progress"), interval)
@@ -255,32 +256,45 @@ class CustomerVisits(Board):
     """Each customer's shopping visits.
 
     A new sale can only extend or join the visits that reach into a time slot next to its own. Those
-    alone are rebuilt, however long the customer's history is.
+    alone are rebuilt, however long the customer's history is. Their sales come from a timeline that
+    is partitioned and sorted by slot, so only the stretches of time concerned are read.
     """
 
+    # A block of the timeline covers about half a year.
+    _BLOCK_BITS = 13
+
     def __init__(self, folder: Location):
         times = dict.fromkeys(("visit_start", "visit_end"), "timestamp_ntz")
         counts = dict.fromkeys(("sale_count", "order_count", "store_count"), "bigint")
         visit = {"customer_id": "bigint"} | times | counts | {"revenue": REVENUE}
         self.visits = RevisableRows(folder, "customer_visits", visit)
+        needed = ("customer_id", "order_ts", "order_id", "store_id", "sale")
+        sale = {"slot": "bigint"} | {name: LEDGER.types[name] for name in needed}
+        layout = Layout("visit_timeline", sale, key=("slot", "customer_id"))
+        self.timeline = StoredTable(folder, layout, by_id_block("slot", self._BLOCK_BITS))
 
     def update(self, batch: Batch) -> None:
         place = ["customer_id", "slot"]
-        slot = time_slot("order_ts")
+        new = batch.new_sales.withColumn("slot", time_slot("order_ts"))
+        new = new.select(self.timeline.layout.columns)
         spanned = F.explode(F.sequence(time_slot("visit_start"), time_slot("visit_end")))
-        beside = F.explode(F.sequence(slot - 1, slot + 1))
-        reached = batch.new_sales.select("customer_id", beside.alias("slot")).distinct()
+        reached = new.selectExpr("customer_id", "explode(sequence(slot - 1, slot + 1)) AS slot")
 
         def within_reach(visits: DataFrame) -> DataFrame:
-            slots = near(visits, batch.new_sales, "customer_id").withColumn("slot", spanned)
-            return slots.join(reached, place, "left_semi")
+            slots = near(visits, new, "customer_id").withColumn("slot", spanned)
+            return slots.join(reached.distinct(), place, "left_semi")
 
+        merge_small_parts(self.timeline, batch.label)
+        self.timeline.append(new, batch.label)
         outdated = materialize(self.visits.read(only=within_reach))
-        their_slots = outdated.select("customer_id", spanned.alias("slot"))
-        earlier = near(batch.earlier_sales, outdated, "customer_id").withColumn("slot", slot)
-        their_sales = earlier.join(their_slots, place, "left_semi").drop("slot")
-        rebuilt = customer_visits(materialize(batch.new_sales.unionByName(their_sales)))
-        self.visits.revise(outdated, rebuilt, batch.label)
+        earlier = self.sales_at(outdated.select("customer_id", spanned.alias("slot")), batch.label)
+        self.visits.revise(outdated, customer_visits(materialize(new.union(earlier))), batch.label)
+
+    def sales_at(self, places: DataFrame, before: str | None = None) -> DataFrame:
+        """The stored sales of these pairs of ``customer_id`` and ``slot``."""
+        in_time = near(self.timeline.read_near(places, before), places, "slot")
+        found = near(in_time, places, "customer_id").join(places, places.columns, "left_semi")
+        return found.select(self.timeline.layout.columns)
 
     def read(self) -> DataFrame:
         return self.visits.read()

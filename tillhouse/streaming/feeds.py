@@ -11,6 +11,7 @@ from tillhouse.schemas import Layout
 from tillhouse.sources.files import Location
 from tillhouse.sources.table import StoredTable
 from tillhouse.streaming.runner import for_each_batch
+from tillhouse.warehouse.compaction import merge_small_parts
 
 
 def stream_enrich(lines: DataFrame, masters: Masters, lenient: bool = False) -> DataFrame:
@@ -27,7 +28,8 @@ class PublishedFeed:
     """A stream's enriched lines, appended to the stored table ``folder/lines``, each line once.
 
     The masters are read once, at the start. They are joined batch by batch, so that large ones are
-    scanned and not shuffled. The format ``console`` only shows the top of each batch.
+    scanned and not shuffled. The format ``console`` stores every line as Parquet, and also prints
+    a preview of each batch.
     """
 
     def __init__(
@@ -43,17 +45,21 @@ class PublishedFeed:
         self.progress = str(folder / "_progress")
         self.lenient = lenient
         layout = Layout("lines", dict(stream_enrich(stream, self.masters, lenient).dtypes))
-        self.table = StoredTable(folder, layout, file_format=file_format)
+        self.preview = file_format == "console"
+        stored_as = "parquet" if self.preview else file_format
+        self.table = StoredTable(folder, layout, file_format=stored_as)
 
     def publish(self, interval: str | None = None) -> StreamingQuery:
         return for_each_batch(self.stream, self._publish_batch, self.progress, interval)
 
     def _publish_batch(self, lines: DataFrame, label: str) -> None:
+        merge_small_parts(self.table, label)
         enriched = stream_enrich(lines, self.masters.needed_for(lines), self.lenient)
-        if self.table.file_format == "console":
-            enriched.show()
-        else:
-            self.table.append(enriched, label)
+        self.table.append(enriched, label)
+        if self.preview:
+            written = self.table.written_by(label)
+            print(f"Preview of {written.count()} lines published in {self.table.location}:")
+            written.show(truncate=False)
 
     def read(self) -> DataFrame:
         """What has been published so far."""

@@ -47,22 +47,23 @@ def watched_load(
         started = time.time()
         load_batch(loader, lines.drop("landed"), label)
         committed = time.time()
-        line_count, last_arrival_no, mean_landed, first_landed = lines.selectExpr(
-            "count(*)", "max(arrival_no)", "avg(landed)", "min(landed)"
+        line_count, first_arrival_no, last_arrival_no, mean_landed, first_landed = lines.selectExpr(
+            "count(*)", "min(arrival_no)", "max(arrival_no)", "avg(landed)", "min(landed)"
         ).first()
         if not line_count:
             return
+        in_batch = F.col("arrival_no").between(first_arrival_no, last_arrival_no)
         measured = {
             "last_arrival_no": last_arrival_no,
             "line_count": line_count,
-            "rejected_lines": loader.warehouse[REJECTS].written_by(label).count(),
+            "rejected_lines": loader.warehouse[REJECTS].read_near(lines).where(in_batch).count(),
             "load_seconds": committed - started,
             "lines_per_second": line_count / (committed - started),
             "mean_delay_seconds": committed - mean_landed,
             "max_delay_seconds": committed - first_landed,
         }
         figures = {key: F.lit(value).cast(FRESHNESS.types[key]) for key, value in measured.items()}
-        merge_small_parts(log)
+        merge_small_parts(log, label)
         log.append(_backlog(landing, last_arrival_no).withColumns(figures), label)
 
     landed = "unix_millis(_metadata.file_modification_time) / 1000 AS landed"

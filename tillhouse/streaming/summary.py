@@ -26,7 +26,7 @@ def refresh_store_quarterly_sales(warehouse: Warehouse) -> None:
 
     Totals are kept by store id and date id, and meet the dimensions anew each time. So a late
     order corrects its own quarter, and an old fact starts to count when its missing store or date
-    arrives.
+    arrives. If a compaction has mixed uncounted facts with counted ones, all are counted afresh.
     """
     fact, days = warehouse[FACT_SALES], RunningTotals(warehouse.location, STORE_DAYS)
     counted = [
@@ -35,8 +35,11 @@ def refresh_store_quarterly_sales(warehouse: Warehouse) -> None:
         if part.label.startswith(_COUNTED_UP_TO)
     ]
     label = f"{_COUNTED_UP_TO}{fact.version()}"
-    added = fact.added_after(counted[-1]) if counted else fact.read()
-    days.add(added.selectExpr(*STORE_DAYS.key, "1 AS fact_rows", "total_sale AS revenue"), label)
+    measures = (*STORE_DAYS.key, "1 AS fact_rows", "total_sale AS revenue")
+    if counted and not fact.was_rewritten_after(counted[-1]):
+        days.add(fact.added_after(counted[-1]).selectExpr(*measures), label)
+    else:
+        days.restart(fact.read().selectExpr(*measures), label)
 
     quarters = warehouse[DIM_DATE].read().selectExpr("date_id", "cal_quarter AS quarter")
     placed = days.read().join(warehouse[DIM_STORE].read(), "store_id").join(quarters, "date_id")

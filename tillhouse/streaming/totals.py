@@ -32,6 +32,10 @@ class RunningTotals:
             self.table.replace(self._summed(self.table.read_parts(parts)), new_label("fold"), parts)
         self.table.append(self._summed(changes), label)
 
+    def restart(self, rows: DataFrame, label: str) -> None:
+        """Let the sums of these rows take the place of all totals, once per label."""
+        self.table.replace(self._summed(rows), label)
+
     def read(self, only: Restriction | None = None) -> DataFrame:
         """The totals; ``only`` picks the keys that are wanted before anything is added up."""
         subtotals = self.table.read()

@@ -1,4 +1,8 @@
-"""The star in Spark's catalog, for people who query it in SQL."""
+"""The star in Spark's catalog, for people who query it in SQL.
+
+The catalog names a warehouse's tables through views that follow its commit markers. They show every
+finished load, whichever process made it, and never an unfinished one.
+"""
 
 from __future__ import annotations
 
@@ -8,35 +12,46 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.reports import store_quarterly_sales
-from tillhouse.functions.calendar import SALE_YEAR
 from tillhouse.operators.star import Star
-from tillhouse.schemas import DIMENSIONS, FACT_SALES, STAR_TABLES, Layout
+from tillhouse.schemas import DIM_DATE, DIM_STORE, FACT_SALES, REVENUE, STAR_TABLES, Layout
 from tillhouse.session import side_by_side
 from tillhouse.sources.files import Location
-from tillhouse.sources.table import new_label
+from tillhouse.warehouse.publish import claim, retire
+from tillhouse.warehouse.store import Warehouse
 
 
 def create_warehouse(
     spark: SparkSession, database: str, location: str, reset: bool = False
-) -> None:
-    """Create the database with six empty tables; ``reset`` first drops one of the same name.
+) -> Warehouse:
+    """Create a warehouse with six empty tables in ``location``, and a database that names them.
 
-    The tables are external and lie in a new folder below ``location``. So they start empty
-    whatever was stored there before, and a later reset deletes none of their files.
+    The database also gets the view ``store_quarterly_sales``. ``reset`` first drops a database of
+    that name and `retire`s a warehouse that was created there; it deletes no data.
     """
     if not re.fullmatch(r"[A-Za-z_]\w*", database, re.ASCII):
         raise ValueError(f"not a plain database name: {database!r}")
-    home = Location(spark, location) / new_label(database)
+    home = Location(spark, location)
     if reset:
-        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    spark.sql(f"CREATE DATABASE {database} LOCATION {_literal(home / 'managed')}")
-    for layout in STAR_TABLES:
-        partitioning = "PARTITIONED BY (sale_year int)" if layout is FACT_SALES else ""
-        folder = (home / layout.name).make_folder()
-        spark.sql(
-            f"CREATE TABLE {database}.{layout.name} ({layout.ddl}) "
-            f"USING parquet {partitioning} LOCATION {_literal(folder)}"
-        )
+        retire(home)
+        _drop_database(spark, database)
+    claim(home)
+    spark.sql(f"CREATE DATABASE {database} LOCATION {_literal(home / '_database')}")
+    warehouse = Warehouse(spark, location)
+
+    def create(layout: Layout) -> None:
+        warehouse[layout].declare()
+        spark.sql(f"CREATE VIEW {database}.{layout.name} AS {warehouse[layout].live_sql()}")
+
+    side_by_side(spark, create, STAR_TABLES)
+    define_quarterly_view(warehouse, f"{database}.store_quarterly_sales")
+    return warehouse
+
+
+def _drop_database(spark: SparkSession, database: str) -> None:
+    """Drop the warehouse's views; a database that also holds other tables refuses to go."""
+    for name in ("store_quarterly_sales", *(layout.name for layout in STAR_TABLES)):
+        spark.sql(f"DROP VIEW IF EXISTS {database}.{name}")
+    spark.sql(f"DROP DATABASE IF EXISTS {database}")
 
 
 def _literal(location: Location) -> str:
@@ -44,19 +59,23 @@ def _literal(location: Location) -> str:
     return f"'{escaped}'"
 
 
-def fill_warehouse(star: Star, database: str) -> None:
-    """Append every row of a star, unchanged: the dimensions first, then the fact."""
-
-    def fill(layout: Layout, *partition: str) -> None:
-        rows = star[layout].selectExpr(*layout.columns, *partition)
-        rows.write.insertInto(f"{database}.{layout.name}")
-
-    side_by_side(star.sales.sparkSession, fill, DIMENSIONS)
-    fill(FACT_SALES, SALE_YEAR)
+def define_quarterly_view(warehouse: Warehouse, name: str) -> None:
+    """Revenue by store and quarter as a live view; one named with its database lasts."""
+    tables = [warehouse[layout] for layout in (FACT_SALES, DIM_STORE, DIM_DATE)]
+    side_by_side(warehouse.spark, lambda table: table.declare(), tables)
+    facts, stores, dates = (table.live_sql() for table in tables)
+    warehouse.spark.sql(
+        f"""CREATE OR REPLACE {"VIEW" if "." in name else "TEMPORARY VIEW"} {name} AS
+            SELECT store_name, cal_quarter AS quarter,
+                CAST(sum(revenue) AS {REVENUE}) AS total_quarterly_sales
+            FROM (SELECT store_id, date_id, sum(total_sale) AS revenue FROM ({facts}) GROUP BY ALL)
+            JOIN ({stores}) USING (store_id) JOIN ({dates}) USING (date_id)
+            GROUP BY ALL ORDER BY store_name, quarter"""
+    )
 
 
 def register_views(star: Star) -> None:
-    """Let this session's SQL name the six tables and ``store_quarterly_sales``, without a copy."""
+    """Let this session's SQL name one state of the six tables and ``store_quarterly_sales``."""
     for layout in STAR_TABLES:
         star[layout].createOrReplaceTempView(layout.name)
     store_quarterly_sales(star).createOrReplaceTempView("store_quarterly_sales")

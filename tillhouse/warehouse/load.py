@@ -18,6 +18,7 @@ from tillhouse.operators.keys import insert_if_absent
 from tillhouse.operators.star import Star, star_of
 from tillhouse.schemas import DIMENSIONS, FACT_SALES, REJECTS, TRANSACTION_FIELDS
 from tillhouse.session import side_by_side, together
+from tillhouse.sources.jdbc import Database, write_star_jdbc
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Commit, StoredTable, new_label
 from tillhouse.warehouse.store import Warehouse
@@ -49,23 +50,31 @@ def quarantine(warehouse: Warehouse, rejected: DataFrame, label: str) -> None:
     table, line = warehouse[REJECTS], F.struct(*TRANSACTION_FIELDS)
     new = insert_if_absent(
         rejected.withColumn("line", line),
-        table.read().withColumn("line", line),
+        table.read_near(rejected).withColumn("line", line),
         ["arrival_no", "line"],
     )
     table.append(new, label)
 
 
 class StarLoader:
-    """Loads batches of raw lines into a warehouse, against one snapshot of the masters."""
+    """Loads batches of raw lines into a warehouse, against one snapshot of the masters.
+
+    With a ``database``, the star's six tables lie there, and the warehouse keeps the quarantine.
+    """
 
     def __init__(
-        self, warehouse: Warehouse, masters: Masters, fact_key: Sequence[str] = LINE_GRAIN
+        self,
+        warehouse: Warehouse,
+        masters: Masters,
+        fact_key: Sequence[str] = LINE_GRAIN,
+        database: Database | None = None,
     ):
         if tuple(fact_key) not in (LINE_GRAIN, ORDER_GRAIN):
             raise ValueError(f"the fact key must be {LINE_GRAIN} or {ORDER_GRAIN}")
         self.warehouse = warehouse
         self.masters = masters.snapshot()
         self.fact_key = tuple(fact_key)
+        self.database = database
 
     def load(self, lines: DataFrame, label: str | None = None) -> str:
         """Validate raw lines, quarantine the bad ones, and insert absent members and facts.
@@ -92,6 +101,9 @@ class StarLoader:
 
         The facts' files are prepared meanwhile, and are committed only after all members are.
         """
+        if self.database:
+            write_star_jdbc(star.snapshot(), self.database, self.fact_key)
+            return
         commit_facts, _ = together(
             self.warehouse.spark,
             lambda: self._stage_facts(star.sales, label),
@@ -108,4 +120,4 @@ class StarLoader:
 
     def _stage_facts(self, facts: DataFrame, label: str) -> Commit:
         table = self.warehouse[FACT_SALES]
-        return table.stage(insert_if_absent(facts, table.read(), self.fact_key), label)
+        return table.stage(insert_if_absent(facts, table.read_near(facts), self.fact_key), label)

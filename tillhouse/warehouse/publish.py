@@ -8,29 +8,51 @@ from pyspark.sql import DataFrame
 
 from tillhouse.analytics import reports
 from tillhouse.operators.star import Star
-from tillhouse.schemas import DIM_CUSTOMER, REVENUE, STAR_TABLES, Layout
+from tillhouse.schemas import DIM_CUSTOMER, REVENUE, STAR_TABLES
 from tillhouse.session import side_by_side
 from tillhouse.sources.files import Location
-from tillhouse.sources.table import StoredTable, new_label
+from tillhouse.sources.table import new_label
+
+# Marks a folder as one that this library made, and may therefore move aside.
+_OWN_MARK = "_tillhouse"
+_RETIRED = "_retired"
 
 
 def publish(rows: DataFrame, folder: Location, name: str) -> DataFrame:
-    """Write rows as the new edition of ``folder/name`` and return them as written.
+    """Write rows as the plain Parquet folder ``folder/name`` and return them as written.
 
-    Readers see the earlier edition until the new one is complete, and then only the new one.
+    The new edition is complete before it takes the place of the earlier one, which is `retire`d.
     """
-    table = StoredTable(folder, Layout(name, dict(rows.dtypes)))
-    table.replace(rows, new_label("edition"))
-    return table.read()
-
-
-def current_edition(folder: Location, name: str) -> str:
-    """The plain Parquet folder that holds what was last published under this name."""
-    table = StoredTable(folder, Layout(name, {}))
-    parts = table.parts()
-    if not parts:
-        raise FileNotFoundError(f"nothing is published at {table.location}")
-    return str(table.folder(parts[-1]))
+    draft, edition = folder / new_label("_draft"), folder / name
+    rows.write.parquet(str(draft))
+    (draft / _OWN_MARK).create_once("")
+    retire(edition)
+    draft.rename(edition)
+    return folder.spark.read.schema(rows.schema).parquet(str(edition))
+
+
+def claim(folder: Location) -> None:
+    """Take a new or empty folder for output that a later run may replace."""
+    if folder.names():
+        raise FileExistsError(f"{folder} already exists")
+    (folder / _OWN_MARK).create_once("")
+
+
+def retire(output: Location) -> None:
+    """Keep earlier output in ``_retired`` beside it, where no Parquet reader looks.
+
+    A folder with anything else in it is refused.
+    """
+    if not (names := output.names()):
+        return
+    if _OWN_MARK not in names:
+        raise FileExistsError(f"{output} already exists and is no earlier output")
+    output.rename((output.parent / _RETIRED).make_folder() / new_label(output.name))
+
+
+def retired_folders(folder: Location) -> list[str]:
+    """The replaced output below this folder, for a retention job to clear."""
+    return [str(folder / _RETIRED / name) for name in (folder / _RETIRED).names()]
 
 
 def publish_reports(

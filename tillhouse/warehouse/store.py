@@ -11,12 +11,15 @@ from tillhouse.functions.calendar import SALE_YEAR
 from tillhouse.operators.star import Star
 from tillhouse.schemas import DIMENSIONS, FACT_SALES, REJECTS, REVENUE, STAR_TABLES, Layout
 from tillhouse.session import side_by_side
+from tillhouse.sources import jdbc
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.scratch import folder_or_scratch
-from tillhouse.sources.table import StoredTable
+from tillhouse.sources.table import StoredTable, by_id_block
 
 # The label of rows that were taken over from an earlier warehouse.
 ADOPTED = "adopted"
+# Rejects are few, and lines from files are numbered with wide gaps, so their blocks are wider.
+_ARRIVAL_BITS = 40
 
 
 class Warehouse:
@@ -25,8 +28,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.location = folder_or_scratch(spark, path, "warehouse")
-        fact = StoredTable(self.location, FACT_SALES, {"sale_year": SALE_YEAR})
-        self._tables = {FACT_SALES: fact}
+        fact_partitions = by_id_block("transaction_id") | {"sale_year": SALE_YEAR}
+        self._tables = {
+            FACT_SALES: StoredTable(self.location, FACT_SALES, fact_partitions),
+            REJECTS: StoredTable(self.location, REJECTS, by_id_block("arrival_no", _ARRIVAL_BITS)),
+        }
 
     def __getitem__(self, layout: Layout) -> StoredTable:
         return self._tables.setdefault(layout, StoredTable(self.location, layout))
@@ -72,11 +78,21 @@ class Warehouse:
         return reduce(DataFrame.union, map(counted, (*STAR_TABLES, REJECTS)))
 
 
+def existing_warehouse(spark: SparkSession, path: str) -> Warehouse:
+    warehouse = Warehouse(spark, path)
+    warehouse[FACT_SALES].location.require("fact table")
+    return warehouse
+
+
+def is_warehouse(spark: SparkSession, path: str) -> bool:
+    return not path.startswith("jdbc:") and Warehouse(spark, path)[FACT_SALES].location.exists()
+
+
 def open_star(spark: SparkSession, path: str) -> Star:
-    """The star at ``path``, which is a data folder with an exported star or a warehouse."""
+    """The star at ``path``: a data folder with an exported star, a warehouse or a JDBC address."""
+    if path.startswith("jdbc:"):
+        return jdbc.read_star(spark, jdbc.Database(path))
     dataset = Dataset(spark, path)
     if dataset.location(FACT_SALES).exists():
         return dataset.star()
-    warehouse = Warehouse(spark, path)
-    warehouse[FACT_SALES].location.require("fact table")
-    return warehouse.star()
+    return existing_warehouse(spark, path).star()
