@@ -24,6 +24,7 @@ from tillhouse.llm.kernels import bounds_of, per_row, to_bytes, to_struct, whole
 from tillhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 500
 SAMPLE_PER_LANGUAGE = 1_000
 CENTROIDS_PER_LANGUAGE = 4
 # A text is rejected below this share of the cosine that is usual for a text of its length.
@@ -58,9 +59,13 @@ def fit(
 ) -> LanguageModel:
     """Learn from at most ``sample_per_language`` whole texts of each value of ``lang``.
 
-    Rows without an id, a language or a letter teach nothing.
+    Rows without an id, a language or a letter teach nothing. More than `MAX_LANGUAGES` values are
+    an error, which bounds the size of the sample and of the model.
     """
-    sample = sample_texts(docs, docs.selectExpr("doc_id", "lang AS label"), sample_per_language)
+    labels = docs.selectExpr("doc_id", "string(lang) AS label")
+    if labels.selectExpr("count(DISTINCT label)").first()[0] > MAX_LANGUAGES:
+        raise ValueError(f"the column lang has more than {MAX_LANGUAGES} different values")
+    sample = sample_texts(docs, labels, sample_per_language)
     vector = per_row(
         _count_ngrams, "letters bigint, features array<int>, counts array<float>", whole_text()
     )
