@@ -136,7 +136,7 @@ def test_a_replay_refuses_a_file_system_that_cannot_order_batches(spark, odd_dat
 
 def test_the_size_of_a_batch_never_decides_which_line_came_first(spark, tmp_path):
     files = small_shop.write(tmp_path)
-    later = {"2": "50,1/7/2017 9:05,3,1,1\n", "10": "50,1/7/2017 9:05,3,50,2\n3,1/1/2020 0:0,1,9,3\n"}
+    later = {"2": "50,1/7/2017 9:05,3,1,1", "10": "50,1/7/2017 9:05,3,50,2\n3,1/1/2020 0:0,1,9,3"}
     for name, lines in later.items():
         file = Path(files["transactions"], f"{name}.csv")
         file.write_text(f"header\n{lines}")

@@ -4,7 +4,7 @@ A customer's *signature* is the product that they buy most in excess of what its
 would explain, and their peers are the customers with the same signature. A product's score is the
 share of the peers who bought it, drawn towards its share of all customers where peers are few. So
 every customer has a personal score for every product, and nothing is cut off. The exact best ones
-are among those that a peer bought and the most popular ones, so the work is linear in the purchases.
+are among those that a peer bought and the most popular, so the work is linear in the purchases.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def _shoppers(bought: DataFrame, chart: DataFrame) -> DataFrame:
 def _peer_charts(
     bought: DataFrame, shoppers: DataFrame, chart: DataFrame, k: int, prior_peers: float
 ) -> DataFrame:
-    """For each signature, the ``score`` and ``place`` of all products that a peer may be offered."""
+    """For each signature, the ``score`` and ``place`` of every product that may be offered."""
     groups = shoppers.groupBy("signature").agg(
         F.expr("count(*) AS peers"), F.expr("max(products) AS products")
     )

@@ -42,12 +42,16 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _database(args: argparse.Namespace) -> jdbc.Database | None:
+    login = json.loads(Path(args.login).read_text()) if args.login else {}
+    return jdbc.Database(args.database, login, args.connections) if args.database else None
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     folders = (args.products, args.customers, args.transactions)
     refresh = partial(refresh_store_quarterly_sales, warehouse) if args.quarterly_summary else None
-    login = json.loads(Path(args.login).read_text()) if args.login else {}
-    database = jdbc.Database(args.database, login, args.connections) if args.database else None
+    database = _database(args)
 
     def row_counts() -> dict[str, int]:
         star = jdbc.read_star(spark, database) if database else warehouse.star()
@@ -78,8 +82,10 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = existing_warehouse(spark, args.warehouse)
-    loader = StarLoader(warehouse, csv_files.read_masters(spark, args.products, args.customers))
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse[REJECTS].location.require("quarantine")
+    masters = csv_files.read_masters(spark, args.products, args.customers)
+    loader = StarLoader(warehouse, masters, database=_database(args))
     replay_rejects(loader, args.reasons).groupBy("outcome").count().show()
 
 
@@ -145,9 +151,6 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load CSV files into a warehouse", *files, "warehouse")
     target = load.add_mutually_exclusive_group()
     target.add_argument("--quarterly-summary", action="store_true", help="refresh it every batch")
-    target.add_argument("--database", metavar="URL", help="load the star at this JDBC address")
-    load.add_argument("--login", metavar="FILE", help="JSON with the database's JDBC properties")
-    load.add_argument("--connections", type=int, default=jdbc.CONNECTIONS)
     publish = command("publish", _publish, "turn CSV files into an enriched feed", *files, "output")
     publish.add_argument("--format", default="parquet", help="also json, csv, orc or console")
     publish.add_argument("--lenient", action="store_true", help="keep every well-formed line")
@@ -158,6 +161,10 @@ def _parser() -> argparse.ArgumentParser:
     masters = ("warehouse", "products", "customers")
     replay = command("replay", _replay, "retry quarantined lines against newer masters", *masters)
     replay.add_argument("--reasons", nargs="+", default=["unknown_product"])
+    for options, choice in ((load, target), (replay, replay)):
+        choice.add_argument("--database", metavar="URL", help="the JDBC address of the star")
+        options.add_argument("--login", metavar="FILE", help="JSON with its JDBC properties")
+        options.add_argument("--connections", type=int, default=jdbc.CONNECTIONS)
 
     command("inventory", _inventory, "count the rows and keys of every table", "warehouse")
     merge = command("compact", _compact, "merge small files and list unused folders", "warehouse")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import MAX_SALTS, lookup
 from tillhouse.sources.scratch import materialize, share_package
 
-# The most edges that a task holds and contracts at a time.
+# The most edges that a task holds at a time.
 EDGES_AT_ONCE = 1_000_000
 # A hub's links are spread over tasks in slots of about this many.
 LINKS_PER_SLOT = 20_000

@@ -170,7 +170,7 @@ class StoredTable:
         return rows.drop("part", ID_BLOCK)
 
     def declare(self) -> None:
-        """Store the declared columns as a file without rows, so that SQL can read an empty table."""
+        """Store the columns as a file without rows, so that SQL can read even an empty table."""
         folder = self.location / "/".join([_SCHEMA_FOLDER, *(f"{n}=0" for n in self.partitions)])
         self._marker_page(0).make_folder()
         if not any(name.startswith("part-") for name in folder.names()):
@@ -188,11 +188,10 @@ class StoredTable:
             followed AS (
                 SELECT *, min(first) OVER (ORDER BY number DESC
                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS replaced_from
-                FROM committed)
+                FROM committed),
+            current AS (SELECT name FROM followed WHERE (number >= replaced_from) IS NOT true)
             SELECT {", ".join(self.layout.columns)} FROM {self.file_format}.`{path}`
-            WHERE array_contains(
-                (SELECT collect_list(name) FROM followed WHERE (number >= replaced_from) IS NOT true),
-                part)"""
+            WHERE array_contains((SELECT collect_list(name) FROM current), part)"""
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless a write with this label was committed already."""

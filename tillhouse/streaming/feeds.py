@@ -11,7 +11,6 @@ from tillhouse.schemas import Layout
 from tillhouse.sources.files import Location
 from tillhouse.sources.table import StoredTable
 from tillhouse.streaming.runner import for_each_batch
-from tillhouse.warehouse.compaction import merge_small_parts
 
 
 def stream_enrich(lines: DataFrame, masters: Masters, lenient: bool = False) -> DataFrame:
@@ -29,7 +28,8 @@ class PublishedFeed:
 
     The masters are read once, at the start. They are joined batch by batch, so that large ones are
     scanned and not shuffled. The format ``console`` stores every line as Parquet, and also prints
-    a preview of each batch.
+    a preview of each batch. Parts are never merged, since whoever follows the folder would then get
+    their lines a second time.
     """
 
     def __init__(
@@ -53,7 +53,6 @@ class PublishedFeed:
         return for_each_batch(self.stream, self._publish_batch, self.progress, interval)
 
     def _publish_batch(self, lines: DataFrame, label: str) -> None:
-        merge_small_parts(self.table, label)
         enriched = stream_enrich(lines, self.masters.needed_for(lines), self.lenient)
         self.table.append(enriched, label)
         if self.preview:

@@ -18,7 +18,7 @@ from tillhouse.operators.keys import insert_if_absent
 from tillhouse.operators.star import Star, star_of
 from tillhouse.schemas import DIMENSIONS, FACT_SALES, REJECTS, TRANSACTION_FIELDS
 from tillhouse.session import side_by_side, together
-from tillhouse.sources.jdbc import Database, write_star_jdbc
+from tillhouse.sources.jdbc import Database, read_star, write_star_jdbc
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.table import Commit, StoredTable, new_label
 from tillhouse.warehouse.store import Warehouse
@@ -87,6 +87,11 @@ class StarLoader:
             self.load_validated(validated_once(lines, masters.products), masters, label)
         return label
 
+    def star(self) -> Star:
+        """The star that this loader writes to."""
+        spark = self.warehouse.spark
+        return read_star(spark, self.database) if self.database else self.warehouse.star()
+
     def load_validated(self, validated: DataFrame, masters: Masters, label: str) -> None:
         """The writes of a load, for lines that were validated against these masters."""
         star = star_of(enrich.accepted_lines(validated), masters, self.fact_key)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import enrich
 from tillhouse.operators.keys import first_per_key, insert_if_absent
 from tillhouse.operators.star import star_of
-from tillhouse.schemas import FACT_SALES, REJECTS
+from tillhouse.schemas import REJECTS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import new_label
 from tillhouse.warehouse.load import StarLoader
@@ -33,11 +33,11 @@ def replay_rejects(loader: StarLoader, reasons: Sequence[str] = ("unknown_produc
     retried = materialize(
         enrich.validate(held.where(retry).drop("reject_reason"), loader.masters.products)
     )
-    stored_facts = loader.warehouse[FACT_SALES].read()
+    outcomes = materialize(_outcomes(retried, loader.star().sales, loader.fact_key))
     recovered = star_of(enrich.accepted_lines(retried), loader.masters, loader.fact_key)
     loader.write_star(recovered, label)
     quarantine.replace(held.where(~retry).union(enrich.rejected_lines(retried)), label, parts)
-    return _outcomes(retried, stored_facts, loader.fact_key)
+    return outcomes
 
 
 def _outcomes(retried: DataFrame, stored_facts: DataFrame, fact_key: Sequence[str]) -> DataFrame:
