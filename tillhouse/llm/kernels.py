@@ -15,6 +15,7 @@ from tillhouse.sources.scratch import share_package
 
 # A kernel sees about so many bytes or list items at a time, or else one row that is larger.
 SLICE_SIZE = 2 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -34,7 +35,7 @@ def per_row(kernel: Callable[..., pa.Array], result_type: str, *columns: Column
         parts = (kernel(*(array[span] for array in arrays)) for span in spans(arrays[0]))
         return pa.concat_arrays(parts)
 
-    share_package(SparkSession.active())
+    _prepare(SparkSession.active())
     # Marked so that Spark doesn't run the kernel a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(*columns)
 
@@ -57,10 +58,17 @@ def per_slice(
             for span in spans(batch[0]):
                 yield kernel(*batch[span].columns)
 
-    share_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(apply, result_schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send workers a few slices at a time instead of 64 MB."""
+    share_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_SIZE)
+
+
 def spans(values: pa.Array) -> list[slice]:
     """Consecutive ranges of texts or lists, each of about `SLICE_SIZE`."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length

@@ -106,7 +106,9 @@ def _group(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
         raise ValueError("a shingle needs a word, and the radius must be from 0 to 63 bits")
     node = fingerprint(whole_text(), shingle_words).alias("node")
     prints = materialize(docs.select("doc_id", row_hash().alias("row_hash"), node))
-    return with_leaders(prints, links(materialize(prints.select("node").distinct()), radius))
+    # Stored, the links don't share a stage with their contraction, which takes a worker of its own.
+    edges = materialize(links(materialize(prints.select("node").distinct()), radius))
+    return with_leaders(prints, edges)
 
 
 def bucket_masks(count: int, radius: int) -> list[int]:
