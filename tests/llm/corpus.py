@@ -18,14 +18,14 @@ SYLLABLES = {
 
 # Every table also gets these columns, whose names the operators use for their own ends.
 CLASHING = """block count digest group_size holder ids key label leader length may_match node offset
-    path_no predicted rank rejected result row row_hash row_no salt salts Score shared size word
+    folder predicted rank rejected result row row_hash row_no salt salts Score shared size word
     with.dot""".split()
 
 
 def prose(seed: object, words: int = 120, language: str = "aa") -> str:
     chance = random.Random(f"{seed} {language}")
-    made = ("".join(chance.choices(SYLLABLES[language], k=chance.randint(1, 3))) for _ in range(words))
-    return "".join(word + chance.choice([" "] * 8 + [", ", ".\n"]) for word in made)
+    made = (chance.choices(SYLLABLES[language], k=chance.randint(1, 3)) for _ in range(words))
+    return "".join("".join(word) + chance.choice([" "] * 8 + [", ", ".\n"]) for word in made)
 
 
 LONG = prose("long", 40_000)
@@ -37,8 +37,8 @@ AWKWARD = [
     (3, " \t\r\n\x0b\x0c "),
     (4, "One"),
     (5, "ONE"),
-    (6, "Écho  ÉCHO x 　 y\x1cz İ 中文 🙂 é \x00"),
-    (7, "écho  écho x 　 y\x1cz İ 中文 🙂 é \x00"),
+    (6, "Écho  ÉCHO\u00a0x \u3000 y\x1cz İ 中文 🙂 e\u0301 \x00"),
+    (7, "écho  écho\u00a0x \u3000 y\x1cz İ 中文 🙂 e\u0301 \x00"),
     (8, "it's  <|endoftext|>  they'll ''s 1234 !?  \n\n x  "),
     (9, prose(9)),
     (9, prose(9)),

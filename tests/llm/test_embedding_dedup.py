@@ -68,7 +68,7 @@ def test_unusable_vectors_link_with_nothing_and_repeats_with_each_other(spark):
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2, start=20)]
     alone += [(40, [1, 0, 0], None), (41, [1, 0, 0], None), (42, [1, 0, 0], 2), (43, [1, 0], 1)]
     alone += [(44, [-1, 0, 0], 1), (45, [1, 0, 0.3], 1)]
-    chain = [(5, [1, 0, 0], 1), (5, [1, 0, 0], 1), (None, [1e30, 1.5e29, 0], 1), (3, [1, 0.3, 0], 1)]
+    chain = [(5, [1, 0, 0], 1)] * 2 + [(None, [1e30, 1.5e29, 0], 1), (3, [1, 0.3, 0], 1)]
     longer = [(7, [1, 0, 0, 5], 1), (8, [1, 0, 0, 5.1], 1)]
     found = embedding_dedup.find_near_copies(embeddings(spark, alone + chain + longer))
     assert sorted_rows(found.drop("recall")) == in_order(

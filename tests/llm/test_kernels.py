@@ -31,7 +31,8 @@ def test_broken_bytes_reach_a_kernel_as_replacement_characters(spark):
 
 
 def test_a_sample_is_bounded_per_label_and_holds_each_text_once(spark):
-    rows = [(n, f"text {n}", "many") for n in range(50)] + [(n, "copy", "few") for n in range(50, 60)]
+    rows = [(n, f"text {n}", "many") for n in range(50)]
+    rows += [(n, "copy", "few") for n in range(50, 60)]
     rows += [(70, f"one id {n}", "shared") for n in range(20)]
     docs = documents(spark, rows)
     sample = sample_texts(docs, docs.selectExpr("doc_id", "lang AS label"), per_label=5)

@@ -38,7 +38,7 @@ TREE = [
     ("repo/b.py", None, "MIT", INHERITED, "repo/LICENSE"),
     ("/repo//x/./y/z/c.md", "", "MIT", INHERITED, "repo/LICENSE"),
     ("repo/x/license.py", "I lost my driving licence in Boston.", "MIT", INHERITED, "repo/LICENSE"),
-    ("repo/long.txt", f"{LONG}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", OWN, "repo/long.txt"),
+    ("repo/book", f"{LONG}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", OWN, "repo/book"),
     ("repo/lib/COPYING", GPL_NOTICE, "GPL-3.0", OWN, "repo/lib/COPYING"),
     ("repo/lib/LICENSE-MIT", "MIT License", "MIT", OWN, "repo/lib/LICENSE-MIT"),
     ("repo/lib/deep/d.c", prose(1), "GPL-3.0", INHERITED, "repo/lib/COPYING"),

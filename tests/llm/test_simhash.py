@@ -82,7 +82,7 @@ def test_links_connect_what_all_pairs_do_even_in_split_shards(
 
 def test_the_job_gives_each_row_its_fingerprint_and_component(spark, grouped, tmp_path):
     documents(spark, AWKWARD + EDITED).write.parquet(str(tmp_path / "documents.parquet"))
-    assert any(len({plain.fingerprint(text) for _, text in group}) > 1 for *_, group in grouped[-30:])
+    assert len({tuple(group) for *_, group in grouped}) < len({bits for _, bits, _ in grouped})
     assert sorted_rows(jobs.simhash_components(spark, str(tmp_path))) == in_order(
         (row[0], f"{bits:016x}", min((n for n, _ in group if n is not None), default=None))
         for row, bits, group in grouped

@@ -20,8 +20,8 @@ from tillhouse.llm import bpe, jobs, kernels, token_counts, tokenizer
 from tillhouse.llm.jobs import BYTE_TOKENIZER, PACKING_TOKENIZER
 from tillhouse.llm.tokenizer import Encoder, SharedTokenizer
 
-TRICKY = [" ", "  ", "\n", "\t", " ", " ", "　", "\x85", "'", "'s", "'ll", ".", ",", "!"]
-TRICKY += ["a", "The", "1", "é", "é", "Σ", "中", "🙂", "<|endoftext|>", "<|", "ing", "s"]
+TRICKY = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "'", "'s", "'ll", ".", ","]
+TRICKY += ["!", "a", "The", "1", "é", "e\u0301", "Σ", "中", "🙂", "<|endoftext|>", "<|", "ing", "s"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=2), max_size=90).map("".join))
 
 
@@ -66,7 +66,8 @@ def test_the_memory_for_words_is_bounded(monkeypatch):
     monkeypatch.setattr(tokenizer, "REMEMBERED_WORDS", 20)
     encoder, text = Encoder(plain.library_tokenizer(BYTE_TOKENIZER)), prose(2)
     for _ in range(2):
-        assert encoder.encode(pa.array([text]))[0].as_py() == plain.library_ids(BYTE_TOKENIZER, text)
+        (ids,) = encoder.encode(pa.array([text])).to_pylist()
+        assert ids == plain.library_ids(BYTE_TOKENIZER, text)
         assert len(encoder._remembered) == 20
 
 
@@ -92,10 +93,11 @@ def test_shared_chunks_are_encoded_once_and_then_reused(spark, byte_tokenizer, m
     encode = encoder.encode
     monkeypatch.setattr(encoder, "encode", lambda new: asked.append(new.nbytes) or encode(new))
     expected = [plain.library_ids(BYTE_TOKENIZER, text) for text in texts]
-    assert bpe.encode_from_chunks(encoder, pa.array(texts), dict(encoded), 64).to_pylist() == expected
-    assert sum(asked) < sum(map(len, texts)) / 2
-    colliding = {chunk_hash: [1, 2, 3] for chunk_hash, _ in encoded}
-    assert bpe.encode_from_chunks(encoder, pa.array(texts), colliding, 64).to_pylist() == expected
+    known, column = dict(encoded), pa.array(texts)
+    assert bpe.encode_from_chunks(encoder, column, known, 64).to_pylist() == expected
+    assert sum(asked) < column.nbytes / 2
+    colliding = dict.fromkeys(known, [1, 2, 3])
+    assert bpe.encode_from_chunks(encoder, column, colliding, 64).to_pylist() == expected
 
 
 def test_awkward_documents_are_encoded_exactly_and_decode_to_themselves(spark, byte_tokenizer):

@@ -31,6 +31,8 @@ CELL_SIZE = 64
 # A cell's residents and visitors are compared in tiles of about so many by so many at most.
 TILE_SIDE = 1_024
 _SAMPLES_PER_CENTRE = 8
+# Sampled vectors within so much of the threshold count as one crowd.
+_CROWD_MARGIN = 0.06
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ def find_near_copies(
     target_recall: float = TARGET_RECALL,
     sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
-    """For each row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the measured ``recall``.
+    """For each row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and `Search.recall`.
 
     Rows link if their ``label`` is equal and the cosine of their ``embedding`` is at least
     ``threshold``. A component is named by its smallest id, and that row is kept. The index is
@@ -68,7 +70,7 @@ def find_near_copies(
         "label IS NOT NULL AND exists(embedding, x -> x <> 0)"
         " AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
     )
-    digest = F.expr("struct(xxhash64(label, embedding), xxhash64(size(embedding), embedding, label))")
+    digest = F.struct(F.xxhash64("label", "embedding"), F.xxhash64("embedding", "label"))
     rows = embeddings.select("vec_id", "label", "embedding", F.when(is_usable, digest).alias("key"))
     usable = rows.where("key IS NOT NULL")
     vectors = usable.groupBy("key", "label", "embedding").agg(F.expr("count(*) AS copies"))
@@ -136,7 +138,7 @@ def _thin_out(points: np.ndarray, threshold: float) -> np.ndarray:
     """Drop points close to an earlier one; centres spent on a dense group would only split it."""
     is_first = []
     for start in range(0, len(points), 256):
-        close = points[start : start + 256] @ points[: start + 256].T >= 2 * threshold**2 - 1
+        close = points[start : start + 256] @ points[: start + 256].T >= threshold - _CROWD_MARGIN
         is_first.append(~np.tril(close, start - 1).any(axis=1))
     return points[np.concatenate(is_first)]
 

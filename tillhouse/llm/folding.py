@@ -49,7 +49,7 @@ class _Skeletons(dict):
             folded = ""
         elif char.isalnum() or category == "Mc":
             # Since 1 and | may stand for either, l and i become one letter.
-            folded = _LATIN.get(char, char).casefold().replace("l", "i").replace("̇", "")
+            folded = _LATIN.get(char, char).casefold().replace("l", "i").replace("\u0307", "")
         else:
             folded = " "
         self[point] = folded

@@ -98,12 +98,12 @@ def identify(
     scores 0 and is rejected. A model that learned nothing says ``und`` and rejects no other text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    verdict = per_row(
+    finding = per_row(
         lambda texts: _classify(texts, shared.value, min_closeness),
         "lang_pred string, score double, rejected boolean",
         whole_text(),
     )
-    return with_fields(docs, verdict)
+    return with_fields(docs, finding)
 
 
 def drop_rejected(
@@ -181,14 +181,15 @@ def _cluster(language: pa.Table, idf: np.ndarray, k: int) -> pa.Table:
 
 
 def _classify(texts: pa.Array, model: LanguageModel, min_closeness: float) -> pa.StructArray:
-    verdicts = []
+    findings = []
     for letters, features, counts in _ngrams(texts):
         if not letters or not model.languages:
-            verdicts.append((UNDETERMINED, 0.0, not letters))
+            findings.append((UNDETERMINED, 0.0, not letters))
             continue
         cosines = _unit_weights(features, counts, model.idf) @ model.centroids.take(features, 0)
         nearest = cosines.argmax()
-        cosine, usual = float(cosines[nearest]), (1 + model.spreads[nearest] / letters) ** -0.5
-        verdicts.append((model.languages[nearest], min(cosine, 1.0), cosine < min_closeness * usual))
-    language, score, rejected = map(pa.array, zip(*verdicts))
+        cosine = min(float(cosines[nearest]), 1.0)
+        usual = (1 + model.spreads[nearest] / letters) ** -0.5
+        findings.append((model.languages[nearest], cosine, cosine < min_closeness * usual))
+    language, score, rejected = map(pa.array, zip(*findings))
     return to_struct(lang_pred=language, score=score, rejected=rejected)

@@ -46,10 +46,10 @@ def scan_licenses(
 ) -> DataFrame:
     """For each row: ``doc_id``, ``path``, ``license``, its ``cosine``, ``origin`` and ``found_in``.
 
-    ``files`` has ``doc_id``, a ``path`` with slashes and ``text``; ``templates`` pairs licences with
-    their wordings. The origin is ``own`` or ``inherited``, and ``found_in`` is the path of the file
-    with the evidence. All four are null for a file without a licence. A file with a null or empty
-    text can only inherit, and one with a null path neither inherits nor hands down.
+    ``files`` has ``doc_id``, a ``path`` with slashes and ``text``; ``templates`` pairs licences
+    with their wordings. The origin is ``own`` or ``inherited``, and ``found_in`` is the path of the
+    file with the evidence. All four are null for a file without a licence. A file with a null or
+    empty text has no notice, and one with a null path neither inherits nor hands down.
 
     The whole text is searched: every paragraph and sentence with a legal cue is a possible header,
     and a licence file is also compared whole. The best cosine wins, then the first licence and

@@ -175,7 +175,8 @@ def _score_by_blocks(docs: DataFrame, model: NgramModel, scores: Callable) -> Da
     def ask(rows: pa.Table) -> pa.Table:
         keys = np.unique(Ngrams(rows["text"].combine_chunks(), order).all_keys())
         shards, bounds = _by_shard(keys, shard_count)
-        keys, block = from_bytes(keys, bounds, pa.binary()), pa.repeat(rows["block"][0], len(shards))
+        keys = from_bytes(keys, bounds, pa.binary())
+        block = pa.repeat(rows["block"][0], len(shards))
         return pa.table({"shard": shards, "block": block, "keys": keys})
 
     def conclude(rows: pa.Table, answers: pa.Table) -> pa.Table:

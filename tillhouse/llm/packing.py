@@ -178,8 +178,8 @@ def _rank_within_lengths(pieces: DataFrame, histogram: Mapping[int, int]) -> Dat
         "row", "length", "pmod(xxhash64(row.doc_id, row.piece), width) AS group_no"
     )
     group = ["length", "group_no"]
-    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("group_no"))
-    earlier = grouped.groupBy(*group).count().select(*group, (so_far - F.col("count")).alias("base"))
+    base = "sum(count) OVER (PARTITION BY length ORDER BY group_no) - count AS base"
+    earlier = grouped.groupBy(*group).count().selectExpr(*group, base)
     place = F.row_number().over(Window.partitionBy(*group).orderBy("row.doc_id", "row.piece"))
     numbered = grouped.withColumn("place", place).join(earlier.hint("merge"), group)
     return numbered.selectExpr("row", "length", "base + place - 1 AS rank")

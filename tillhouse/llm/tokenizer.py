@@ -1,4 +1,4 @@
-"""A tokenizer file on the executors, encoding each distinct word once instead of each occurrence."""
+"""A tokenizer file on the executors, encoding distinct words instead of all their occurrences."""
 
 from __future__ import annotations
 

@@ -66,7 +66,8 @@ class Lexicon:
         """The highest weight that counts at each place of folded words with blanks around them."""
         if not len(self._automaton):
             return {}
-        found = [(end + 1 - size, end, weight) for end, (size, weight) in self._automaton.iter(line)]
+        matches = self._automaton.iter(line)
+        found = [(end + 1 - size, end, weight) for end, (size, weight) in matches]
         hits, excused_until = {}, -1
         for start, end, weight in sorted(found, key=lambda match: (match[0], -match[1])):
             if weight is None:
@@ -180,7 +181,7 @@ def _word_contexts(texts: pa.Array, labels: pa.Array) -> pa.RecordBatch:
 
 
 def _hit_contexts(texts: pa.Array, labels: pa.Array, lexicon: Lexicon) -> pa.RecordBatch:
-    """Each word that the lexicon hits, alone and with either neighbour, with a hash of all three."""
+    """Each word that the lexicon hits, alone and with each neighbour, and a hash of all three."""
     phrases, contexts, rows = [], [], []
     for row, words in enumerate(map(folded_words, texts.to_pylist())):
         starts = np.cumsum([0, *(len(word) + 1 for word in words)])
