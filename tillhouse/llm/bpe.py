@@ -33,12 +33,16 @@ _ROLLING_BASE = 0x01000193
 
 
 def encode(
-    docs: DataFrame, tokenizer: SharedTokenizer, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    tokenizer: SharedTokenizer,
+    chunk_bytes: int = CHUNK_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Add each document's ``ids``, exactly as the tokenizer encodes its whole text.
 
     A null or empty text has no ids. Chunks are ``chunk_bytes`` long on average. Documents that
-    share none are encoded where they lie, without a shuffle.
+    share none are encoded where they lie, without a shuffle. ``round_trip`` also adds the ids as
+    ``decoded`` text, which saves `decode` a second Python worker for every task.
     """
     _require_byte_level(tokenizer)
     rows = docs.select(F.struct("*").alias("row"), kernels.row_hash().alias("holder"))
@@ -50,13 +54,16 @@ def encode(
     sharing = sifted.where("may_match").join(parcels.hint("merge"), "holder", "left")
     supplied = sharing.unionByName(sifted.where("NOT may_match"), allowMissingColumns=True)
 
-    def kernel(texts: pa.Array, shared: pa.ListArray) -> pa.ListArray:
-        hashes, ids = shared.flatten().flatten()
-        known = dict(zip(hashes.to_numpy().tolist(), ids.to_numpy(zero_copy_only=False)))
-        return encode_from_chunks(tokenizer.encoder, texts, known, chunk_bytes)
+    def kernel(texts: pa.Array, shared: pa.ListArray) -> pa.StructArray:
+        hashes, lists = shared.flatten().flatten()
+        known = dict(zip(hashes.to_numpy().tolist(), lists.to_numpy(zero_copy_only=False)))
+        ids = encode_from_chunks(tokenizer.encoder, texts, known, chunk_bytes)
+        decoded = {"decoded": _decode(tokenizer.encoder, ids)} if round_trip else {}
+        return kernels.to_struct(ids=ids, **decoded)
 
-    ids = kernels.per_row(kernel, "array<int>", kernels.whole_text("row.text"), "shared")
-    return supplied.select(F.col("row").withField("ids", ids).alias("row")).select("row.*")
+    result_type = "ids array<int>" + (", decoded string" if round_trip else "")
+    result = kernels.per_row(kernel, result_type, kernels.whole_text("row.text"), "shared")
+    return kernels.unpack(supplied.select("row", result.alias("result")))
 
 
 def decode(ids: Column, tokenizer: SharedTokenizer) -> Column:
@@ -66,12 +73,12 @@ def decode(ids: Column, tokenizer: SharedTokenizer) -> Column:
     replacement characters.
     """
     _require_byte_level(tokenizer)
+    return kernels.per_row(lambda lists: _decode(tokenizer.encoder, lists), "string", ids)
 
-    def kernel(lists: pa.ListArray) -> pa.Array:
-        spelled = _spell(tokenizer.encoder, lists).to_numpy(zero_copy_only=False)
-        return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
-    return kernels.per_row(kernel, "string", ids)
+def _decode(encoder: Encoder, lists: pa.ListArray) -> pa.StringArray:
+    spelled = _spell(encoder, lists).to_numpy(zero_copy_only=False)
+    return pa.array([text.decode(errors="replace") for text in spelled], pa.string())
 
 
 def _require_byte_level(tokenizer: SharedTokenizer) -> None:

@@ -90,12 +90,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
     tokenizer = SharedTokenizer(spark, BYTE_TOKENIZER, tokenizers)
-    encoded = bpe.encode(_documents(spark, folder).select("doc_id", "text"), tokenizer)
-    return encoded.select(
+    docs = _documents(spark, folder).select("doc_id", "text")
+    return bpe.encode(docs, tokenizer, round_trip=True).select(
         "doc_id",
         F.expr("bigint(size(ids)) AS n_tokens"),
         F.expr("sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"),
+        F.expr("sha2(decoded, 256) AS decoded_sha256"),
     )
 
 

@@ -42,10 +42,14 @@ def per_row(kernel: Callable[..., pa.Array], result_type: str, *columns: Column
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
-    paired = rows.select(F.struct("*").alias("row"), result.alias("result"))
-    added = {name.lower() for name in paired.schema["result"].dataType.names}
-    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
-    return paired.select(*kept, "result.*")
+    return unpack(rows.select(F.struct("*").alias("row"), result.alias("result")))
+
+
+def unpack(paired: DataFrame) -> DataFrame:
+    """The fields of the structs ``row`` and ``result``; of equal names, the result's stays."""
+    own, added = (paired.schema[name].dataType.names for name in ("row", "result"))
+    kept = [name for name in own if name.lower() not in map(str.lower, added)]
+    return paired.select(*(F.col("row")[name].alias(name) for name in kept), "result.*")
 
 
 def per_slice(
