@@ -48,8 +48,13 @@ class Masters(NamedTuple):
         return cls(cleanse.clean_products(products), cleanse.clean_customers(customers))
 
     def snapshot(self) -> Masters:
-        """Read both masters once, now, so that every later step sees the same rows."""
-        return Masters(*side_by_side(self.products.sparkSession, materialize, self))
+        """Read and measure both masters once, now, so that every later step sees the same rows."""
+
+        def stored(master: DataFrame) -> DataFrame:
+            is_small(master := materialize(master))
+            return master
+
+        return _Snapshot(*side_by_side(self.products.sparkSession, stored, self))
 
     def needed_for(self, lines: DataFrame) -> Masters:
         """Both masters' `needed_rows`."""
@@ -59,6 +64,16 @@ class Masters(NamedTuple):
         )
 
 
+class _Snapshot(Masters):
+    """Masters that are stored already."""
+
+    def snapshot(self) -> Masters:
+        return self
+
+    def _replace(self, **changed: DataFrame) -> Masters:
+        return Masters(*self)._replace(**changed)
+
+
 def needed_rows(master: DataFrame, lines: DataFrame, key: str) -> DataFrame:
     """Cut a large master down to what a batch of raw lines names.
 

@@ -29,7 +29,7 @@ def first_per_key(
 def insert_if_absent(new: DataFrame, existing: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``new`` to insert: those whose key, led by an integer id, isn't stored yet."""
     stored_keys = existing.selectExpr(*key)
-    if not is_small(existing):
+    if not is_small(stored_keys):
         new = materialize(new)
         stored_keys = near(stored_keys, new, key[0])
     return new.join(stored_keys, list(key), "left_anti")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -13,7 +14,8 @@ _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 # The threshold is meant for compressed files. In memory, a table may take so many times as much.
 MAX_EXPANSION = 10
 _FIXED_BYTES = "8L"
-_REMEMBERED_TABLES = 1_000
+_ANY_SIZE = (StringType, BinaryType, ArrayType, StructType)
+_REMEMBERED_SOURCES = 1_000
 _measured: dict[tuple, int] = {}
 
 
@@ -23,8 +25,13 @@ def source_bytes(table: DataFrame) -> int:
     For files this is their listed length and no estimate, so it bounds stored tables and whatever
     filters or groups them.
     """
-    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return sum(_sources(table).values())
+
+
+def _sources(table: DataFrame) -> dict[JavaObject, int]:
+    leaves = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    return {source: int(str(source.stats().sizeInBytes())) for source in sources}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -35,24 +42,31 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the table's sources fit the broadcast threshold, and its values don't far exceed it.
+    """Whether the table's sources fit the broadcast threshold, and don't far exceed it in memory.
 
-    Files can hold texts and lists at any rate of compression, so these are measured as they are
-    read, once for each table.
+    Files can hold texts and lists at any rate of compression, so for a table with such columns the
+    sources are also measured as they are read, each of them once.
     """
-    limit, stored = broadcast_limit(table.sparkSession), source_bytes(table)
-    if stored > limit:
+    spark, sources = table.sparkSession, _sources(table)
+    limit = broadcast_limit(spark)
+    if sum(sources.values()) > limit:
         return False
-    sizes = [_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema]
-    if not stored or set(sizes) <= {_FIXED_BYTES}:
+    if not any(isinstance(field.dataType, _ANY_SIZE) for field in table.schema):
         return True
-    identity = (table.sparkSession.sparkContext.startTime, table.semanticHash(), stored)
+    decoded = sum(_decoded_bytes(spark, source, size) for source, size in sources.items() if size)
+    return decoded <= MAX_EXPANSION * limit
+
+
+def _decoded_bytes(spark: SparkSession, source: JavaObject, stored_bytes: int) -> int:
+    identity = (source.semanticHash(), stored_bytes)
     if (decoded := _measured.get(identity)) is None:
-        if len(_measured) >= _REMEMBERED_TABLES:
+        if len(_measured) >= _REMEMBERED_SOURCES:
             _measured.clear()
-        total = table.coalesce(1).selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)")
-        decoded = _measured[identity] = total.first()[0]
-    return decoded <= MAX_EXPANSION * limit
+        of_rows = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset").ofRows
+        rows = DataFrame(of_rows(spark._jsparkSession, source), spark)
+        total = f"coalesce(sum({_value_bytes('struct(*)', rows.schema)}), 0)"
+        decoded = _measured[identity] = rows.coalesce(1).selectExpr(total).first()[0]
+    return decoded
 
 
 def _value_bytes(value: str, kind: DataType) -> str:

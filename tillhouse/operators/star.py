@@ -47,7 +47,7 @@ class Star:
     def snapshot(self) -> Star:
         """Compute all six tables once, now, for a star that will be read several times."""
         spark = self.sales.sparkSession
-        tables = side_by_side(spark, lambda layout: materialize(self[layout]), STAR_TABLES)
+        tables = side_by_side(spark, materialize, (self[layout] for layout in STAR_TABLES))
         return Star(dict(zip(STAR_TABLES, tables)).__getitem__)
 
     @property
@@ -123,11 +123,18 @@ def star_of(
     accepted: DataFrame, masters: Masters, fact_key: Sequence[str] = FACT_SALES.key
 ) -> Star:
     """The star that these accepted lines make on their own."""
+
+    @cache
+    def first_lines() -> DataFrame:
+        """One scan finds each product's earliest line, which decides three dimensions."""
+        lines = accepted.select("product_id", "store_id", "supplier_id", "arrival_no")
+        return materialize(first_per_key(lines, ["product_id"], "arrival_no"))
+
     builders = {
         DIM_CUSTOMER: lambda: dim_customer(accepted, masters.customers),
-        DIM_PRODUCT: lambda: dim_product(accepted, masters.products),
-        DIM_STORE: lambda: dim_store(accepted, masters.products),
-        DIM_SUPPLIER: lambda: dim_supplier(accepted, masters.products),
+        DIM_PRODUCT: lambda: dim_product(first_lines(), masters.products),
+        DIM_STORE: lambda: dim_store(first_lines(), masters.products),
+        DIM_SUPPLIER: lambda: dim_supplier(first_lines(), masters.products),
         DIM_DATE: lambda: dim_date(accepted),
         FACT_SALES: lambda: fact_sales(accepted, fact_key),
     }

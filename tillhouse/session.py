@@ -13,12 +13,23 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # A batch runs more generated classes than Spark keeps by default, and every stream would get a
+    # class loader of its own. Either would have the same code compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Both only feed diagnostics, at a cost for every expression and every adaptive step.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session for the jobs of this package. Results depend on none of its settings."""
-    builder = SparkSession.builder.appName("tillhouse").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tillhouse").config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -119,8 +119,8 @@ class StarLoader:
     def write_members(self, star: Star, label: str) -> None:
         side_by_side(
             self.warehouse.spark,
-            lambda layout: append_absent(self.warehouse[layout], star[layout], label),
-            DIMENSIONS,
+            lambda target: append_absent(*target, label),
+            ((self.warehouse[layout], star[layout]) for layout in DIMENSIONS),
         )
 
     def _stage_facts(self, facts: DataFrame, label: str) -> Commit:
