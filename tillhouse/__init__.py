@@ -1,3 +1,3 @@
 """Tillhouse: a near-real-time retail warehouse on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -107,6 +107,8 @@ class StoredTable:
             latest = max(int(name) for name in page.names() if name.isdigit())
             listed = list(map(Part.named, (page / str(latest)).read_text().split()))
             known = self._history = known[: listed[0].number] + listed
+        if not known and any(name.count(".") == 3 for name in page.names()):
+            raise RuntimeError(f"{self.location} has the markers of version 0.1; load it anew")
         return known
 
     def has_written(self, label: str) -> bool:
