@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import cached_property, lru_cache
 from itertools import batched, islice
 from pathlib import Path
@@ -18,7 +19,8 @@ from tillhouse.llm.kernels import from_bytes, to_bytes, to_lists
 # A worker remembers the ids of so many words, of up to so many characters.
 REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED = 40
-_WORDS_PER_CALL = 256
+# Small calls are quicker than large ones, whose encodings all have to be held at once.
+_WORDS_PER_CALL = 16
 
 # Tokenizers that treat the words of this text differently on their own are given whole texts.
 _TRIAL_TEXT = "It's 12345,6 o'clock!\n\nÉtés,  (x):\n\t{a.b}; 中文 。\r\n Σο. 1 2 a? b;\nc: d, e. "
@@ -94,7 +96,7 @@ class Encoder:
         encoded = list(map(known.get, words))
         for new in batched([n for n, ids in enumerate(encoded) if ids is None], _WORDS_PER_CALL):
             for n, ids in zip(new, self._library_ids([words[n] for n in new])):
-                encoded[n] = np.array(ids, np.int32).tobytes()
+                encoded[n] = array("i", ids).tobytes()
                 if len(words[n]) <= _LONGEST_REMEMBERED:
                     known[words[n]] = encoded[n]
         # Frequent words are met early, so the newest are the ones to forget.
