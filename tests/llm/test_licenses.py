@@ -9,6 +9,7 @@ import pyarrow as pa
 from tests.llm.corpus import LONG, in_order, prose, table
 from tests.tables import rows_of, sorted_rows
 from tillhouse.llm import licenses
+from tillhouse.llm.__main__ import main
 from tillhouse.llm.license_templates import RESERVED, TEMPLATES
 from tillhouse.llm.licenses import UNRECOGNISED, scan_licenses
 
@@ -85,3 +86,10 @@ def test_the_cosine_is_that_of_tf_idf_vectors_and_the_root_hands_down(spark):
 
 def test_no_files_have_no_licences(spark):
     assert rows_of(scan_licenses(files(spark, []))) == []
+
+
+def test_the_command_line_scans_a_table_of_files(spark, tmp_path):
+    files(spark, [(1, "COPYING", GPL_NOTICE)]).write.parquet(str(tmp_path / "files.parquet"))
+    main(["file_licenses", str(tmp_path), str(tmp_path / "scanned")])
+    scanned = spark.read.parquet(str(tmp_path / "scanned"))
+    assert rows_of(scanned) == [(1, "COPYING", "GPL-3.0", 1, OWN, "COPYING")]

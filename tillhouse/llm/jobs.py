@@ -1,9 +1,10 @@
 """The corpus operators as jobs over a data folder, with their production parameters.
 
-The folder holds the Parquet tables ``documents`` (doc_id, text, lang), ``labels`` (doc_id, toxic)
-and ``embeddings`` (vec_id, embedding, label). Jobs that learn hold out a fixed fold of the
-documents and mark it, so that their accuracy can be read from their result. Token ids and texts are
-reported as digests, by which two runs can be compared.
+The folder holds those of these Parquet tables that a job reads: ``documents`` (doc_id, text, lang),
+``labels`` (doc_id, toxic), ``embeddings`` (vec_id, embedding, label) and ``files`` (doc_id, path,
+text). Jobs that learn hold out a fixed fold of the documents and mark it, so that their accuracy
+can be read from their result. Token ids and texts are reported as digests, by which two runs can be
+compared.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from tillhouse.llm import (
     embedding_dedup,
     exact_dedup,
     language_id,
+    licenses,
     ngram_model,
     packing,
     simhash,
@@ -99,6 +101,11 @@ def bpe_digests(spark: SparkSession, folder: str, tokenizers: str | None = None)
     )
 
 
+def file_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's own licence, or that of the nearest folder above it."""
+    return licenses.scan_licenses(read_table(spark, folder, "files"))
+
+
 def tokens_by_context_limit(
     spark: SparkSession, folder: str, tokenizers: str | None = None
 ) -> DataFrame:
