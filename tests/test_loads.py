@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import small_shop
 from tests.tables import rows_of, sorted_rows
-from tillhouse.operators import cleanse, enrich
+from tillhouse.operators import cleanse, enrich, sizing
 from tillhouse.operators.keys import insert_if_absent
 from tillhouse.operators.star import star_of
 from tillhouse.plans import loads, reports
@@ -67,6 +67,17 @@ def test_a_second_load_writes_no_row(warehouse, masters, lines):
     assert all(warehouse[layout].written_by(again).isEmpty() for layout in (*STAR_TABLES, REJECTS))
 
 
+def test_the_steps_that_only_large_loads_take_change_no_row(
+    spark, warehouse, masters, lines, files, monkeypatch
+):
+    StarLoader(warehouse, masters).load(lines)
+    monkeypatch.setattr(sizing, "_SLIGHT_BYTES", 0)
+    large = Warehouse(spark)
+    load_csv_files(large, **files).awaitTermination()
+    for layout in STAR_TABLES:
+        assert sorted_rows(large[layout].read()) == sorted_rows(warehouse[layout].read())
+
+
 def test_no_fact_is_stored_while_a_dimension_fails(warehouse, masters, lines, monkeypatch):
     def refuse(*_):
         raise OSError("the store table is unreachable")

@@ -22,6 +22,7 @@ from tillhouse.schemas import (
     REVENUE,
     Layout,
 )
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
 MAX_PUSHED_DATES = 2_000
@@ -105,6 +106,13 @@ def _on_dates(star: Star, equals: dict[str, object]) -> Star:
     return star.with_table(FACT_SALES, star.sales.where(wanted))
 
 
+def _large_dimensions(star: Star, dimensions: Sequence[Layout]) -> list[Layout]:
+    """Measure the dimensions side by side; later joins find their sizes known."""
+    tables = (star[dimension] for dimension in dimensions)
+    small = side_by_side(star.sales.sparkSession, is_small, tables)
+    return [dimension for dimension, fits in zip(dimensions, small) if not fits]
+
+
 def _dimensions_of(names: Collection[str], known: Collection[str] = ()) -> list[Layout]:
     """The dimensions that own these attributes; any other name must be ``known``."""
     unknown = set(names).difference(known, *ATTRIBUTES.values())
@@ -117,6 +125,7 @@ def star_join(
     star: Star, dimensions: Sequence[Layout] = DIMENSIONS, optional: Collection[Layout] = ()
 ) -> DataFrame:
     """Facts with the attributes of ``dimensions``; all but the ``optional`` must have a member."""
+    _large_dimensions(star, dimensions)
     facts = star.sales
     for dimension in dimensions:
         how = "left" if dimension in optional else "inner"
@@ -149,7 +158,7 @@ def sales_by(
     """
     named = _dimensions_of(by, known=FACT_SALES.columns) + _dimensions_of(equals)
     needed = [dimension for dimension in ATTRIBUTES if dimension in (*named, *require)]
-    large = [dimension for dimension in needed if not is_small(star[dimension])]
+    large = _large_dimensions(star, needed)
     star = _on_dates(star, equals)
     facts = star.sales
     for dimension in needed:

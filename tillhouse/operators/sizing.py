@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 # By default, Spark gives no task less of a file than this.
 _MIN_SPLIT_BYTES = 4 * 1024 * 1024
+_SLIGHT_BYTES = 8 * _MIN_SPLIT_BYTES
 
 # The threshold is meant for compressed files. In memory, a table may take so many times as much.
 MAX_EXPANSION = 10
@@ -81,6 +82,11 @@ def _value_bytes(value: str, kind: DataType) -> str:
     return _FIXED_BYTES
 
 
+def is_slight(table: DataFrame) -> bool:
+    """Whether the table has so little behind it that a further step costs more than it can save."""
+    return source_bytes(table) <= _SLIGHT_BYTES
+
+
 def over_all_cores(table: DataFrame, *key: str) -> DataFrame:
     """Shuffle a table that has too few splits for half the cores, before costly work per row."""
     splits = source_bytes(table) / _MIN_SPLIT_BYTES

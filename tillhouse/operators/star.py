@@ -15,6 +15,7 @@ from tillhouse.functions import calendar
 from tillhouse.operators import cleanse
 from tillhouse.operators.enrich import Masters
 from tillhouse.operators.keys import first_per_key
+from tillhouse.operators.sizing import is_slight
 from tillhouse.schemas import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -128,6 +129,8 @@ def star_of(
     def first_lines() -> DataFrame:
         """One scan finds each product's earliest line, which decides three dimensions."""
         lines = accepted.select("product_id", "store_id", "supplier_id", "arrival_no")
+        if is_slight(lines):
+            return lines
         return materialize(first_per_key(lines, ["product_id"], "arrival_no"))
 
     builders = {

@@ -9,6 +9,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Writer options for a folder whose readers have another way to know that it is complete.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Location:
     """A file or folder; ``location / name`` is a child and ``str(location)`` the path."""

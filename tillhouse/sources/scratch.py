@@ -12,7 +12,11 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import UNMARKED, Location
+
+# Tasks move their own files into place, instead of leaving that to one thread at the end. This is
+# safe here: a retried task writes the same name, and a failed write is never read.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
@@ -74,7 +78,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark, scope = rows.sparkSession, _scope.get()
     table = scope / uuid.uuid4().hex if scope else scratch_folder(spark, "step")
-    rows.write.parquet(str(table))
+    rows.write.options(**UNMARKED, **_COMMIT_BY_TASK).parquet(str(table))
     if not scope:
         table.file_system.deleteOnExit(table.hadoop_path)
     return spark.read.schema(rows.schema).parquet(str(table))

@@ -16,8 +16,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.sizing import is_slight
 from tillhouse.schemas import Layout
-from tillhouse.sources.files import Location
+from tillhouse.sources.files import UNMARKED, Location
 
 # Markers are filed in folders of this many, and each repeats the names before it in its folder. So
 # a reader opens one marker per folder, and a long-running stream looks only into the latest.
@@ -204,7 +205,7 @@ class StoredTable:
         history = self.history()
         if any(part.label == label for part in history):
             return lambda: None
-        if self.partitions:
+        if self.partitions and not is_slight(rows):
             # Else every task would write a file into every partition.
             rows = self.with_partitions(rows).hint("rebalance", *self.partitions)
         return partial(self._commit, self._write(rows, label, history, replaced=[]), history)
@@ -249,7 +250,7 @@ class StoredTable:
         rows = self.with_partitions(rows)
         if self.layout.key:
             rows = rows.sortWithinPartitions(*self.partitions, *self.layout.key)
-        rows.write.options(**self._options).save(
+        rows.write.options(**self._options, **UNMARKED).save(
             str(self.folder(part)), self.file_format, partitionBy=list(self.partitions) or None
         )
         return part
