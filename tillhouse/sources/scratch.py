@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
@@ -31,10 +32,10 @@ def share_package(spark: SparkSession) -> None:
 
     A cluster gets it the usual way: installed, or through ``--py-files``.
     """
-    package, context = Path(__file__).resolve().parents[1], spark.sparkContext
-    if is_single_process(spark) and package.is_dir():
-        if package.name not in (Path(shared).name for shared in context.listFiles):
-            context.addFile(str(package), recursive=True)
+    home, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
+    known = list(filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)))
+    if is_single_process(spark) and home not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, home])
 
 
 def _shared_folder(spark: SparkSession) -> str:
