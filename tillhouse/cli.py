@@ -196,7 +196,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.action(build_session(args.master), args)
-    except FileNotFoundError as missing:
-        print(f"tillhouse: {missing}", file=sys.stderr)
+    except (FileNotFoundError, FileExistsError) as obstacle:
+        print(f"tillhouse: {obstacle}", file=sys.stderr)
         return 1
     return 0
