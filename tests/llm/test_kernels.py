@@ -30,10 +30,10 @@ def test_broken_bytes_reach_a_kernel_as_replacement_characters(spark):
     assert rows_of(docs.select(kernels.whole_text())) == [("a�b",)]
 
 
-def test_a_sample_is_bounded_per_label_and_holds_each_text_once(spark):
+def test_a_sample_is_bounded_per_label_and_holds_each_text_and_id_once(spark):
     rows = [(n, f"text {n}", "many") for n in range(50)]
     rows += [(n, "copy", "few") for n in range(50, 60)]
     rows += [(70, f"one id {n}", "shared") for n in range(20)]
     docs = documents(spark, rows)
     sample = sample_texts(docs, docs.selectExpr("doc_id", "lang AS label"), per_label=5)
-    assert sorted_rows(sample.groupBy("label").count()) == [("few", 1), ("many", 5), ("shared", 5)]
+    assert sorted_rows(sample.groupBy("label").count()) == [("few", 1), ("many", 5), ("shared", 1)]

@@ -6,23 +6,26 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.ranking import top_k
-
+# So many times the wanted number of ids are expected to take part in a draw.
+_OVERDRAW = 2
 _LLOYD_STEPS = 12
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
-    """At most ``per_label`` distinct whole texts for each non-null ``label``.
+    """At most ``per_label`` distinct whole texts for each ``label``, each with a random ``lot``.
 
-    ``labels`` has ``doc_id`` and ``label``. Ids are drawn first, by their hash, so only the
-    sample's texts are shuffled. A text counts once however often it was copied.
+    ``labels`` has ``doc_id`` and a ``label`` with few values; nulls are skipped. Ids are drawn
+    first, by their hash, and only the few with a real chance leave their task. An id gives one
+    text, and a text counts once however often it was copied.
     """
-    lots = labels.dropna().selectExpr("doc_id", "label", "xxhash64(doc_id) AS lot")
-    drawn = top_k(lots, ["lot"], per_label, per=["label"]).select("doc_id", "label")
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("label", "text")
-    distinct = texts.dropna().distinct().withColumn("lot", F.xxhash64("text"))
-    # Documents may share an id, so the bound is enforced once more.
-    return top_k(distinct, ["lot"], per_label, per=["label"]).select("label", "text", "rank")
+    lots = labels.dropna().selectExpr("*", "xxhash64(doc_id) / pow(2, 64) + 0.5 AS lot")
+    sized = lots.join(F.broadcast(lots.groupBy("label").count()), "label")
+    likely = sized.where(f"lot * count < {_OVERDRAW * per_label + 50}").groupBy("label")
+    lowest = F.expr(f"slice(sort_array(collect_set(struct(lot, doc_id))), 1, {per_label:d})")
+    drawn = likely.agg(F.explode(lowest["doc_id"]).alias("doc_id"))
+    found = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
+    texts = found.groupBy("label", "doc_id").agg(F.min("text").alias("text"))
+    return texts.select("label", "text").distinct().withColumn("lot", F.xxhash64("text"))
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

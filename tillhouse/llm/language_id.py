@@ -69,7 +69,7 @@ def fit(
     vector = per_row(
         _count_ngrams, "letters bigint, features array<int>, counts array<float>", whole_text()
     )
-    vectors = sample.select("label", "rank", vector.alias("v")).select("label", "rank", "v.*")
+    vectors = sample.select("label", "lot", vector.alias("v")).select("label", "lot", "v.*")
     vectors = materialize(vectors.where("letters > 0"))
 
     holders = np.zeros(2**_FEATURE_BITS)
@@ -155,7 +155,7 @@ def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) ->
 
 
 def _cluster(language: pa.Table, idf: np.ndarray, k: int) -> pa.Table:
-    language = language.sort_by("rank")
+    language = language.sort_by("lot")
     used = np.unique(pc.list_flatten(language["features"]).to_numpy())
     points = np.zeros((len(language), len(used)), np.float32)
     sparse = zip(language["features"].to_numpy(), language["counts"].to_numpy())

@@ -109,7 +109,7 @@ def learn_lexicon(
     """
     labels = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
     sample = sample_texts(docs, labels, sample_per_label)
-    sample = materialize(sample.select(whole_text().alias("text"), "label").repartition("text"))
+    sample = materialize(sample.select(whole_text().alias("text"), "label"))
 
     words = _count_contexts(per_slice(sample, _word_contexts, _CONTEXTS))
     words = materialize(words.where(f"length(term) <= {_LONGEST_TERM}"))
