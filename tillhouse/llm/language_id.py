@@ -36,6 +36,8 @@ _FEATURE_BITS = 15
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # A cluster of fewer texts than this share of its language holds outliers, and gets no centroid.
 _LEAST_CLUSTER_SHARE = 0.02
+# A rare language gets fewer centroids; one for each text would leave no spread to measure.
+_TEXTS_PER_CENTROID = 8
 
 
 @dataclass(frozen=True)
@@ -162,7 +164,7 @@ def _cluster(language: pa.Table, idf: np.ndarray, k: int) -> pa.Table:
     for point, (features, counts) in zip(points, sparse):
         point[np.searchsorted(used, features)] = _unit_weights(features, counts, idf)
 
-    centres = k_means(points, k)
+    centres = k_means(points, max(1, min(k, len(points) // _TEXTS_PER_CENTROID)))
     centres /= np.linalg.norm(centres, axis=1, keepdims=True)
     sizes = np.bincount((points @ centres.T).argmax(axis=1), minlength=len(centres))
     centres = centres[sizes >= min(_LEAST_CLUSTER_SHARE * len(points), sizes.max())]
