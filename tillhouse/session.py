@@ -19,6 +19,8 @@ _DEFAULTS = {
     # class loader of its own. Either would have the same code compiled again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # On a large heap, every sort, aggregate and broadcast would start by clearing a 64 MB page.
+    "spark.buffer.pageSize": "4m",
     # Both only feed diagnostics, at a cost for every expression and every adaptive step.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

@@ -19,9 +19,13 @@ class Location:
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        # Everything below a location shares its handles, which take several calls into the JVM.
+        self._root = self
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = Location(self.spark, f"{self.path}/{name}")
+        child._root = self._root
+        return child
 
     def __str__(self) -> str:
         return self.path
@@ -38,12 +42,17 @@ class Location:
         return getattr(self.spark._jvm, class_name)
 
     @cached_property
-    def hadoop_path(self):
-        return self._java("org.apache.hadoop.fs.Path")(self.path)
+    def _handles(self) -> tuple:
+        new_path = self._java("org.apache.hadoop.fs.Path")
+        return new_path, new_path(self.path).getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @cached_property
+    def hadoop_path(self):
+        return self._root._handles[0](self.path)
+
+    @property
     def file_system(self):
-        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._root._handles[1]
 
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
