@@ -30,6 +30,7 @@ CONTEXT_WEIGHT = 0.3
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 # A shard is built from the n-grams of at most about so many places in the corpus.
 NGRAMS_PER_SHARD = 2_000_000
+_MAX_BUILD_TASKS = 100_000
 # Without a broadcast, texts ask for their n-grams together in blocks of about so many bytes.
 BLOCK_BYTES = 4 * 1024 * 1024
 
@@ -60,8 +61,10 @@ def fit(docs: DataFrame, order: int = ORDER) -> NgramModel:
         return pa.record_batch({"shard": shards, "keys": keys, "counts": counts})
 
     texts = docs.select(whole_text().alias("text"))
-    partial = kernels.per_slice(texts, count, "shard bigint, keys binary, counts binary")
-    built = partial.groupBy("shard").applyInArrow(_build, "shard bigint, size bigint, words binary")
+    partial = kernels.per_slice(texts, count, "shard int, keys binary, counts binary")
+    # Shards are equally large, so they are dealt out in turn; a hash would pile some up.
+    dealt = partial.repartitionById(min(shard_count, _MAX_BUILD_TASKS), "shard")
+    built = dealt.groupBy("shard").applyInArrow(_build, "shard int, size bigint, words binary")
     return NgramModel(order, vocabulary, materialize(built), shard_count)
 
 
@@ -135,7 +138,7 @@ def _by_shard(keys: np.ndarray, shard_count: int) -> tuple[np.ndarray, np.ndarra
     """The shards that sorted keys fall into, and the bounds of each one's keys."""
     shard = log_bloom.scale(keys, shard_count)
     bounds = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
-    return shard[bounds[:-1]], bounds
+    return shard[bounds[:-1]].astype(np.int32), bounds
 
 
 def _numbers(binaries: pa.Array, kind: type) -> np.ndarray:
@@ -185,10 +188,10 @@ def _score_by_blocks(docs: DataFrame, model: NgramModel, scores: Callable) -> Da
         levels = _numbers(answers.sort_by("shard")["levels"].combine_chunks(), np.uint8)
         return rows.append_column("score", scores(texts, lambda k: levels[asked.searchsorted(k)]))
 
-    asks = blocks.applyInArrow(ask, "shard bigint, block bigint, keys binary")
+    asks = blocks.applyInArrow(ask, "shard int, block bigint, keys binary")
     queue = asks.unionByName(model.shards.drop("size"), allowMissingColumns=True)
     queue = queue.repartition("shard").sortWithinPartitions("shard", "block")
-    answers = queue.mapInArrow(_answer, "block bigint, shard bigint, levels binary")
+    answers = queue.mapInArrow(_answer, "block bigint, shard int, levels binary")
     schema = rows.selectExpr("*", "0L AS count", "0D AS score").schema
     scored = blocks.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
     return scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
