@@ -78,6 +78,36 @@ def product_price_history(star: Star) -> DataFrame:
     )
 
 
+def product_sales_trend(star: Star) -> DataFrame:
+    """Each product's least-squares change of quarterly revenue a year, with a constant per season.
+
+    A series runs from the product's first quarter to the last one of all facts, and needs five
+    quarters for a trend. The slope is a weighted sum to which a quarter without facts adds nothing,
+    so gaps are never filled in. That sum is exact: a series that repeats yearly has a trend of 0.
+    """
+    period = F.expr("year(full_date) * 4 + quarter(full_date) AS period")
+    by_quarter = dated_sales(star).groupBy("product_id", period)
+    totals = materialize(by_quarter.agg(revenue_sum("total_sale")))
+    last = totals.agg(F.max("period")).first()[0] or 0
+    first = "min(period) OVER (PARTITION BY product_id)"
+    placed = totals.selectExpr(
+        "*",
+        f"{last} - {first} + 1 AS quarters",
+        # The half years by which the quarter lies after the middle of its season's quarters.
+        f"int((period - {first}) DIV 4 - ({last} - period) DIV 4) AS half_years",
+    )
+    series = placed.groupBy("product_id", "quarters").agg(
+        revenue_sum("revenue"), F.expr("double(sum(revenue * half_years)) / 2 AS covariation")
+    )
+    # Over m successive years, the squared distances from their middle add up to (m^3 - m) / 12.
+    years = (f"((quarters + {season}) DIV 4)" for season in range(4))
+    variation = " + ".join(f"(pow({m}, 3) - {m}) / 12" for m in years)
+    return series.withColumn("yearly_trend", money.ratio("covariation", variation)).selectExpr(
+        *("product_id", "quarters", "revenue", "yearly_trend"),
+        "IF(revenue > 0, yearly_trend * quarters / double(revenue) * 100, NULL) AS trend_percent",
+    )
+
+
 def supplier_identity_groups(raw_products: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Supplier ids that belong together, because chains of shared names connect them.
 

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.analytics import feed, reports
 from tillhouse.operators import enrich, star
@@ -34,20 +34,85 @@ from tillhouse.warehouse.load import (
     validated_once,
 )
 from tillhouse.warehouse.masters import PRODUCT_LOOKUP, merge_products
-from tillhouse.warehouse.publish import publish
+from tillhouse.warehouse.publish import publish, publish_reports
+from tillhouse.warehouse.repair import repair
 from tillhouse.warehouse.replay import replay_rejects
 from tillhouse.warehouse.store import ADOPTED, Warehouse, open_star
 
 
+def _created(spark: SparkSession, database: str, location: str | None) -> Warehouse:
+    home = folder_or_scratch(spark, location, "warehouse")
+    return catalog.create_warehouse(spark, database, str(home), reset=True)
+
+
 def warehouse_create(
     spark: SparkSession, path: str, database: str = "tillhouse_star", location: str | None = None
 ) -> DataFrame:
     """Create a warehouse and its database in place of any earlier one, fill it and describe it."""
-    star, home = open_star(spark, path), folder_or_scratch(spark, location, "warehouse")
-    catalog.create_warehouse(spark, database, str(home), reset=True).adopt(star)
+    stored = open_star(spark, path)
+    _created(spark, database, location).adopt(stored)
     return materialize(catalog.describe_columns(catalog.catalog_star(spark, database)))
 
 
+def warehouse_lifecycle(
+    spark: SparkSession,
+    path: str,
+    database: str = "tillhouse_shop",
+    location: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Create a warehouse from the exported star, load the feed into it and publish its reports.
+
+    The ten standard reports go to ``output``, and the roll-up among them is returned as written.
+    The tables stay open to SQL in ``database``. A rerun replaces both warehouse and reports.
+    """
+    data, folder = Dataset(spark, path), folder_or_scratch(spark, output, "reports")
+    feed = data.feed()
+    masters, warehouse = together(
+        spark,
+        data.masters().snapshot,
+        lambda: _created(spark, database, location).adopt(data.star()),
+    )
+    StarLoader(warehouse, masters).load(feed)
+    publish_reports(warehouse.star(), folder)
+    return spark.read.parquet(str(folder / reports.revenue_rollup.__name__))
+
+
+def warehouse_live_view(
+    spark: SparkSession,
+    path: str,
+    database: str = "tillhouse_live",
+    location: str | None = None,
+    cutover: str = "2025-10-01",
+) -> DataFrame:
+    """What the view ``store_quarterly_sales`` of a new warehouse shows after each of two loads.
+
+    Lines received before the ``cutover`` form load 1. The view is defined once, while the tables
+    are empty, and every session of the catalog can name it in ``database``.
+    """
+    data = Dataset(spark, path)
+    feed, early = data.feed(), F.col("received_at") < F.lit(cutover).cast("timestamp_ntz")
+    masters, warehouse = together(
+        spark, data.masters().snapshot, lambda: _created(spark, database, location)
+    )
+    loader = StarLoader(warehouse, masters)
+
+    def shown_after(load_no: int, lines: DataFrame) -> DataFrame:
+        loader.load(lines)
+        view = spark.table(f"{database}.store_quarterly_sales")
+        return materialize(view.selectExpr(f"{load_no} AS load_no", "*"))
+
+    return shown_after(1, feed.where(early)).union(shown_after(2, feed.where(~early)))
+
+
+def warehouse_repair(spark: SparkSession, path: str, location: str | None = None) -> DataFrame:
+    """Copy a star into a new warehouse whose keys hold, and say what became of each fact.
+
+    Days get one id each. Orphans, conflicts and copies go to the table ``fact_quarantine``.
+    """
+    return repair(open_star(spark, path), Warehouse(spark, location))
+
+
 def _loaded(data: Dataset, location: str | None) -> Warehouse:
     warehouse = Warehouse(data.spark, location)
     StarLoader(warehouse, data.masters()).load(data.feed())
@@ -105,8 +170,7 @@ def star_load_database(
     masters = data.masters().snapshot()
     accepted = enrich.accepted_lines(validated_once(data.feed(), masters.products))
     rows = star.star_of(accepted, masters).snapshot()
-    given = nullcontext(jdbc.Database(url, properties or {}, connections)) if url else None
-    with given or jdbc.embedded_database(spark, connections) as database:
+    with jdbc.open_database(spark, url, properties, connections) as database:
         for _ in range(loads):
             jdbc.write_star_jdbc(rows, database)
         return materialize(jdbc.summarize(spark, database))

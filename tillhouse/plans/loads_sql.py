@@ -117,6 +117,41 @@ FROM accepted"""
 
 DIM_DATE_MERGE = _merged("dw_dates", "date_id", NEW_DATES)
 
+WAREHOUSE_LIFECYCLE = f"""
+SELECT store_name, supplier_name, product_name,
+       bit_count(grouping(store_name, supplier_name, product_name))::INT AS rolled_up,
+       sum(total_sale)::DECIMAL(28,2) AS total_revenue
+FROM (FROM dw_sales UNION ALL FROM ({STAR_LOAD_INCREMENTAL}))
+JOIN ({DIM_STORE_MERGE}) USING (store_id)
+JOIN ({DIM_SUPPLIER_MERGE}) USING (supplier_id)
+JOIN ({DIM_PRODUCT_MERGE}) USING (product_id)
+GROUP BY ROLLUP (store_name, supplier_name, product_name) HAVING count(*) > 0"""
+
+WAREHOUSE_LIVE_VIEW = f"""{FEED},
+lines AS (SELECT *, IF(received_at < TIMESTAMP '2025-10-01', 1, 2) AS loaded_in FROM accepted),
+stores AS (SELECT store_id, first(store_name ORDER BY loaded_in, arrival_no) AS store_name
+           FROM lines GROUP BY 1),
+facts AS (FROM lines QUALIFY row_number() OVER (PARTITION BY order_id, product_id
+                                                ORDER BY loaded_in, arrival_no) = 1)
+SELECT load_no, stores.store_name, quarter(full_date)::INT AS quarter,
+       sum(amount)::DECIMAL(28,2) AS total_quarterly_sales
+FROM facts JOIN stores USING (store_id) JOIN (VALUES (1), (2)) l(load_no) ON loaded_in <= load_no
+GROUP BY 1, 2, 3"""
+
+_IS_ORPHAN = " OR ".join(
+    f"(f.{key} IS NOT NULL AND f.{key} NOT IN (SELECT {key} FROM {export}))"
+    for _, export, key in _DIMENSIONS
+)
+
+WAREHOUSE_REPAIR = f"""
+WITH sound AS (SELECT f.* REPLACE (strftime(full_date, '%Y%m%d')::BIGINT AS date_id)
+               FROM dw_sales f JOIN dw_dates USING (date_id) WHERE NOT ({_IS_ORPHAN}))
+SELECT *, 'orphan' AS outcome FROM dw_sales f WHERE {_IS_ORPHAN}
+UNION ALL
+SELECT *, CASE WHEN count(DISTINCT sound) OVER same > 1 THEN 'conflict'
+               WHEN row_number() OVER same = 1 THEN 'kept' ELSE 'copy' END
+FROM sound WINDOW same AS (PARTITION BY transaction_id, product_id)"""
+
 
 def _broken_keys(export: str, key: str, product: str = "NULL") -> str:
     return f"""

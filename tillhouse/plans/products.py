@@ -21,6 +21,11 @@ def product_price_history(spark: SparkSession, path: str) -> DataFrame:
     return catalogue.product_price_history(open_star(spark, path))
 
 
+def product_sales_trend(spark: SparkSession, path: str) -> DataFrame:
+    """Which products' sales rise or fall over the years, apart from their seasonal pattern."""
+    return catalogue.product_sales_trend(open_star(spark, path))
+
+
 def master_price_drift(spark: SparkSession, path: str) -> DataFrame:
     """Products whose warehouse price differs from the master's, with their sales revalued."""
     data = Dataset(spark, path)

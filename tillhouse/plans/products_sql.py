@@ -24,6 +24,21 @@ SELECT product_id,
        min(full_date) AS first_date, max(full_date) AS last_date, {QUANTITY}, {REVENUE} AS revenue
 FROM runs GROUP BY product_id, price, run"""
 
+PRODUCT_SALES_TREND = f"""
+WITH sold AS (SELECT product_id, year(full_date) * 4 + quarter(full_date) AS period,
+                     sum(total_sale) AS amount
+              FROM {DATED} GROUP BY ALL),
+periods AS (SELECT product_id,
+                   unnest(generate_series(min(period), (SELECT max(period) FROM sold))) AS period
+            FROM sold GROUP BY product_id),
+series AS (SELECT product_id, coalesce(amount, 0) AS total_sale,
+                  (period - avg(period) OVER (PARTITION BY product_id, period % 4)) / 4 AS years
+           FROM periods LEFT JOIN sold USING (product_id, period))
+SELECT product_id, count(*)::INT AS quarters, {REVENUE} AS revenue,
+       IF(quarters >= 5, regr_slope(total_sale, years), NULL) AS yearly_trend,
+       IF(revenue > 0, yearly_trend / avg(total_sale) * 100, NULL) AS trend_percent
+FROM series GROUP BY product_id"""
+
 MASTER_PRICE_DRIFT = f"""
 SELECT product_id, d.product_price AS stored_price, m.product_price AS master_price,
        (master_price - stored_price)::DOUBLE / nullif(stored_price, 0)::DOUBLE * 100

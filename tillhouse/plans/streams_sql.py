@@ -23,6 +23,14 @@ SELECT order_id AS transaction_id, product_id, product_name, customer_id, custom
 FROM sales JOIN stores USING (store_id) JOIN suppliers USING (supplier_id)
 LEFT JOIN customers USING (customer_id)"""
 
+STREAM_TO_DATABASE = f"""{FEED}, {NAMED_MEMBERS}
+SELECT stores.store_name, suppliers.supplier_name, product_name, gender,
+       year(full_date)::INT AS year, quarter(full_date)::INT AS quarter, count(*) AS fact_rows,
+       sum(quantity)::BIGINT AS total_quantity, sum(amount)::DECIMAL(28,2) AS revenue
+FROM sales JOIN stores USING (store_id) JOIN suppliers USING (supplier_id)
+LEFT JOIN customers USING (customer_id)
+GROUP BY ALL"""
+
 STREAM_STORE_QUARTERLY_REFRESH = f"""{FEED}, {NAMED_MEMBERS},
 all_stores AS (FROM dw_stores UNION ALL FROM stores ANTI JOIN dw_stores USING (store_id)),
 all_dates AS (FROM dw_dates UNION ALL FROM ({NEW_DATES}) ANTI JOIN dw_dates USING (date_id)),

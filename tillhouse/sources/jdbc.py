@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -78,6 +78,15 @@ def embedded_database(spark: SparkSession, connections: int = CONNECTIONS) -> It
                 raise
 
 
+def open_database(
+    spark: SparkSession, url: str | None, properties: Mapping[str, str] | None, connections: int
+) -> AbstractContextManager[Database]:
+    """The database at ``url``, or without one an `embedded_database`."""
+    if url:
+        return nullcontext(Database(url, properties or {}, connections))
+    return embedded_database(spark, connections)
+
+
 def table_definition(layout: Layout, url: str) -> str:
     text_type = _TEXT_TYPES.get(url.split(":")[1], "CLOB")
     parts = [
