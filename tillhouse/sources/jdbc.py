@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import near
 from tillhouse.operators.star import Star
 from tillhouse.schemas import DIMENSIONS, FACT_SALES, REVENUE, STAR_TABLES, Layout
 from tillhouse.session import side_by_side
@@ -156,6 +157,9 @@ def _insert_absent(rows: DataFrame, layout: Layout, key: Sequence[str], database
     while waiting:
         stored = database.read_ranges(spark, layout, low, high)
         stored_keys = stored.select(*key).where(F.col(key[0]).between(low, high))
+        if layout is FACT_SALES:
+            # Else one late order would fetch the keys of all orders since.
+            stored_keys = near(stored_keys, rows, key[0])
         absent = rows.join(stored_keys, key, "left_anti")
         in_key_order = absent.repartition(database.connections, *key).sortWithinPartitions(*key)
         try:
