@@ -15,13 +15,14 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import kernels, log_bloom
 from tillhouse.llm.kernels import bounds_of, from_bytes, to_bytes, whole_text
 from tillhouse.llm.log_bloom import LogBloomFilter
 from tillhouse.llm.unigrams import Vocabulary, count_words, score_words, tokens
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 ORDER = 2
@@ -90,8 +91,9 @@ def score(
         shared = docs.sparkSession.sparkContext.broadcast(_gather(model))
         column = kernels.per_row(lambda t: scores(t, shared.value.levels), "double", whole_text())
         return score_words(docs, model.vocabulary, score=column)
-    scored = _score_by_blocks(docs, model, scores)
-    return score_words(scored, model.vocabulary, score=F.col("score"))
+    by_text = materialize(_score_by_blocks(docs, model, scores))
+    rows = materialize(score_words(docs, model.vocabulary, digest=_text_digest()))
+    return lookup(rows, by_text, "digest", "inner", spread_by=["doc_id"]).drop("digest")
 
 
 class Ngrams:
@@ -167,13 +169,20 @@ def _gather(model: NgramModel) -> LogBloomFilter:
     return LogBloomFilter(words, bounds)
 
 
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def _score_by_blocks(docs: DataFrame, model: NgramModel, scores: Callable) -> DataFrame:
-    """Each block of texts sends its distinct keys to their shards, and is scored by the answers."""
+    """The ``digest`` and ``score`` of each distinct text; copies shrink to one before the shuffle.
+
+    Each block of texts sends its distinct keys to their shards, and is scored by the answers.
+    """
     order, shard_count = model.order, model.shard_count
     total = docs.selectExpr("coalesce(sum(coalesce(octet_length(text), 0) + 16), 1)").first()[0]
-    block = F.pmod(kernels.row_hash(), F.lit(ceil(total / BLOCK_BYTES)))
-    rows = docs.select(block.alias("block"), "doc_id", whole_text().alias("text"))
-    blocks = rows.groupBy(rows.columns).count().groupBy("block")
+    block = F.pmod(F.xxhash64("text"), F.lit(ceil(total / BLOCK_BYTES)))
+    distinct = docs.select(whole_text().alias("text")).distinct()
+    blocks = distinct.withColumns({"block": block, "digest": _text_digest()}).groupBy("block")
 
     def ask(rows: pa.Table) -> pa.Table:
         keys = np.unique(Ngrams(rows["text"].combine_chunks(), order).all_keys())
@@ -186,15 +195,15 @@ def _score_by_blocks(docs: DataFrame, model: NgramModel, scores: Callable) -> Da
         texts = rows["text"].combine_chunks()
         asked = np.unique(Ngrams(texts, order).all_keys())
         levels = _numbers(answers.sort_by("shard")["levels"].combine_chunks(), np.uint8)
-        return rows.append_column("score", scores(texts, lambda k: levels[asked.searchsorted(k)]))
+        scored = scores(texts, lambda keys: levels[asked.searchsorted(keys)])
+        return pa.table({"digest": rows["digest"], "score": scored})
 
     asks = blocks.applyInArrow(ask, "shard int, block bigint, keys binary")
     queue = asks.unionByName(model.shards.drop("size"), allowMissingColumns=True)
     queue = queue.repartition("shard").sortWithinPartitions("shard", "block")
     answers = queue.mapInArrow(_answer, "block bigint, shard int, levels binary")
-    schema = rows.selectExpr("*", "0L AS count", "0D AS score").schema
-    scored = blocks.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
-    return scored.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    answered = blocks.cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(conclude, "digest binary, score double")
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
