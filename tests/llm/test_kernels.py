@@ -24,6 +24,13 @@ def test_kernels_see_bounded_slices_and_every_row_whole(spark):
     assert max(rows for *_, rows in seen) == 8
 
 
+def test_a_kernel_can_ask_for_thinner_slices(spark):
+    size = kernels.THIN_SLICE
+    docs = spark.range(10, numPartitions=1).selectExpr(f"repeat('a', {size // 4}) AS text")
+    slices = kernels.per_slice(docs, lambda t: pa.record_batch({"n": [len(t)]}), "n bigint", size)
+    assert rows_of(slices) == [(4,), (4,), (2,)]
+
+
 def test_broken_bytes_reach_a_kernel_as_replacement_characters(spark):
     # The invalid UTF-8 is made up for this test.
     docs = spark.sql("SELECT string(X'61FF62') AS text")

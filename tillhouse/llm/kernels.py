@@ -15,6 +15,8 @@ from tillhouse.sources.scratch import share_package
 
 # A kernel sees about so many bytes or list items at a time, or else one row that is larger.
 SLICE_SIZE = 2 * 1024 * 1024
+# The slice for kernels that need tens of bytes of working memory for each byte of text.
+THIN_SLICE = SLICE_SIZE // 8
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -28,11 +30,16 @@ def row_hash() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def per_row(kernel: Callable[..., pa.Array], result_type: str, *columns: Column | str) -> Column:
-    """A column computed by ``kernel`` from Arrow arrays, sliced by the size of the first."""
+def per_row(
+    kernel: Callable[..., pa.Array],
+    result_type: str,
+    *columns: Column | str,
+    size: int = SLICE_SIZE,
+) -> Column:
+    """A column computed by ``kernel`` from Arrow arrays, sliced by the ``size`` of the first."""
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        parts = (kernel(*(array[span] for array in arrays)) for span in spans(arrays[0]))
+        parts = (kernel(*(array[span] for array in arrays)) for span in spans(arrays[0], size))
         return pa.concat_arrays(parts)
 
     _prepare(SparkSession.active())
@@ -53,13 +60,16 @@ def unpack(paired: DataFrame) -> DataFrame:
 
 
 def per_slice(
-    rows: DataFrame, kernel: Callable[..., pa.RecordBatch], result_schema: str
+    rows: DataFrame,
+    kernel: Callable[..., pa.RecordBatch],
+    result_schema: str,
+    size: int = SLICE_SIZE,
 ) -> DataFrame:
-    """The rows that ``kernel`` makes of the table's columns, sliced by the size of the first."""
+    """The rows that ``kernel`` makes of the columns, sliced by the ``size`` of the first."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for span in spans(batch[0]):
+            for span in spans(batch[0], size):
                 yield kernel(*batch[span].columns)
 
     _prepare(rows.sparkSession)
@@ -67,17 +77,17 @@ def per_slice(
 
 
 def _prepare(spark: SparkSession) -> None:
-    """Unless the session says otherwise, send workers a few slices at a time instead of 64 MB."""
+    """Unless the session says otherwise, send workers one slice at a time instead of 64 MB."""
     share_package(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_SIZE)
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_SIZE)
 
 
-def spans(values: pa.Array) -> list[slice]:
-    """Consecutive ranges of texts or lists, each of about `SLICE_SIZE`."""
+def spans(values: pa.Array, size: int = SLICE_SIZE) -> list[slice]:
+    """Consecutive ranges of texts or lists, each of about ``size`` bytes or items."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     starts = bounds_of(measure(values).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_SIZE)) + 1
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(values)])]
 
 

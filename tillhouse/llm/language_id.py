@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.fitting import k_means, sample_texts
-from tillhouse.llm.kernels import bounds_of, per_row, to_bytes, to_struct, whole_text, with_fields
+from tillhouse.llm.kernels import (
+    THIN_SLICE,
+    bounds_of,
+    per_row,
+    to_bytes,
+    to_struct,
+    whole_text,
+    with_fields,
+)
 from tillhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -68,9 +76,8 @@ def fit(
     if labels.selectExpr("count(DISTINCT label)").first()[0] > MAX_LANGUAGES:
         raise ValueError(f"the column lang has more than {MAX_LANGUAGES} different values")
     sample = sample_texts(docs, labels, sample_per_language)
-    vector = per_row(
-        _count_ngrams, "letters bigint, features array<int>, counts array<float>", whole_text()
-    )
+    vector_type = "letters bigint, features array<int>, counts array<float>"
+    vector = per_row(_count_ngrams, vector_type, whole_text(), size=THIN_SLICE)
     vectors = sample.select("label", "lot", vector.alias("v")).select("label", "lot", "v.*")
     vectors = materialize(vectors.where("letters > 0"))
 
@@ -104,6 +111,7 @@ def identify(
         lambda texts: _classify(texts, shared.value, min_closeness),
         "lang_pred string, score double, rejected boolean",
         whole_text(),
+        size=THIN_SLICE,
     )
     return with_fields(docs, finding)
 

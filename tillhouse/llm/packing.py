@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.kernels import bounds_of, from_bytes, owners, per_slice, places, whole_text
+from tillhouse.llm.kernels import (
+    THIN_SLICE,
+    bounds_of,
+    from_bytes,
+    owners,
+    per_slice,
+    places,
+    whole_text,
+)
 from tillhouse.llm.tokenizer import SharedTokenizer
 from tillhouse.sources.scratch import materialize
 
@@ -55,6 +63,7 @@ def cut_pieces(
         docs.select(whole_text().alias("text"), F.col("doc_id").cast("bigint")),
         cut,
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
+        THIN_SLICE,
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.fitting import sample_texts
 from tillhouse.llm.folding import folded_words
-from tillhouse.llm.kernels import owners, per_row, per_slice, whole_text
+from tillhouse.llm.kernels import THIN_SLICE, owners, per_row, per_slice, whole_text
 from tillhouse.sources.scratch import materialize
 
 THRESHOLD = 0.7
@@ -111,7 +111,7 @@ def learn_lexicon(
     sample = sample_texts(docs, labels, sample_per_label)
     sample = materialize(sample.select(whole_text().alias("text"), "label"))
 
-    words = _count_contexts(per_slice(sample, _word_contexts, _CONTEXTS))
+    words = _count_contexts(per_slice(sample, _word_contexts, _CONTEXTS, THIN_SLICE))
     words = materialize(words.where(f"length(term) <= {_LONGEST_TERM}"))
     toxic_words, clean_words = words.selectExpr("sum(toxic)", "sum(clean)").first()
     if not toxic_words or not clean_words:
