@@ -49,6 +49,22 @@ def test_links_are_true_and_reach_the_target_recall(spark, cloud, monkeypatch):
     assert found[0, 4] == pytest.approx(found[:, 1].sum() / degrees.sum(), abs=0.02)
 
 
+def test_a_fine_grid_reaches_the_recall_on_rows_it_was_not_fitted_on(spark, monkeypatch):
+    # 64 centres are fitted on 512 of 12,000 vectors, which lie in pairs just above the threshold.
+    monkeypatch.setattr(embedding_dedup, "CELL_SIZE", 1)
+    planes = np.linalg.qr(np.random.default_rng(5).normal(size=(6_000, 64, 2))).Q
+    vectors = np.vstack([planes @ [1, 0], planes @ [1, 0.2]]).astype(np.float32)
+    rows = embeddings(spark, ((n, vector, 0) for n, vector in enumerate(vectors)))
+    found = embedding_dedup.find_near_copies(rows, sample_size=512)
+    [(recall, reported)] = rows_of(found.selectExpr("avg(n_links)", "min(recall)"))
+    assert (recall, reported) == pytest.approx((1, recall), abs=0.015)
+
+
+def test_a_single_vector_is_kept(spark):
+    found = embedding_dedup.find_near_copies(embeddings(spark, [(1, [0, 0, 1], 0)]))
+    assert rows_of(found) == [(1, 0, 1, True, None)]
+
+
 def test_tiles_of_crowded_cells_count_each_link_once(spark, cloud, monkeypatch, nothing_is_small):
     vectors, labels, linked = cloud
     # A grid fitted to the crowd splits it, and every cell is visited.

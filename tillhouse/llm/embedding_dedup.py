@@ -24,7 +24,7 @@ from tillhouse.sources.scratch import materialize
 THRESHOLD = 0.98
 TARGET_RECALL = 0.99
 SAMPLE_SIZE = 16_384
-# So many of the sampled vectors are compared with all vectors, to measure the recall.
+# So many further vectors are held out of the fit, to choose the depth and measure the recall.
 RECALL_QUERIES = 512
 # The grid is made fine enough for about so many vectors of one label to a cell.
 CELL_SIZE = 64
@@ -99,25 +99,28 @@ def plan_search(
     """Fit the index, and find the depth that reaches the target recall.
 
     The depth first has to find made-up neighbours that lie just at the threshold. It then doubles
-    while it misses too many of the true links of some sampled vectors.
+    while it misses too many of the true links of some sampled vectors. Both steps use vectors held
+    out of the fit: a fitted one draws a centre towards itself, so its neighbours are easier to find
+    than those of the rest of the table.
     """
     largest = vectors.groupBy("label").count().selectExpr("coalesce(max(count), 0)").first()[0]
-    if not largest:
+    if largest < 2:
         return Search(MultiIndex.fit(np.ones((1, 2)), 1), 1, threshold)
     centres = max(1, min(ceil(sqrt(largest / CELL_SIZE)), sample_size // _SAMPLES_PER_CENTRE))
     spaced = vectors.selectExpr("embedding", "xxhash64(label, size(embedding)) AS space", "key")
     wanted = min(sample_size, RECALL_QUERIES + CELL_SIZE * centres)
-    sample = spaced.orderBy("key").limit(wanted).toArrow()
+    sample = spaced.orderBy("key").limit(RECALL_QUERIES + wanted).toArrow()
     lists = sample["embedding"].combine_chunks()
     points = _unit_vectors(lists, max(2, np.bincount(lists.value_lengths()).argmax()))
 
-    unlike = _thin_out(points, threshold)
-    index = MultiIndex.fit(unlike, centres)
+    held_out = min(RECALL_QUERIES, max(len(points) // 2, len(points) - wanted))
+    index = MultiIndex.fit(_thin_out(points[held_out:], threshold), centres)
+    unlike = _thin_out(points[:held_out], threshold)
     probes = np.resize(unlike, (4 * RECALL_QUERIES, index.dimensions))
     depth = index.depth_for(probes, _neighbours_at(probes, threshold), target_recall)
     search = Search(index, depth, threshold)
     while True:
-        recall = _measure_recall(spaced.drop("key"), sample[:RECALL_QUERIES], search)
+        recall = _measure_recall(spaced.drop("key"), sample[:held_out], search)
         if recall is None or recall >= target_recall or search.depth >= index.cells:
             return replace(search, recall=recall)
         search = replace(search, depth=2 * search.depth)
