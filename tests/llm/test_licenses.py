@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import LONG, in_order, prose, table
 from tests.tables import rows_of, sorted_rows
 from tillhouse.llm import licenses
 from tillhouse.llm.__main__ import main
-from tillhouse.llm.license_templates import RESERVED, TEMPLATES
+from tillhouse.llm.license_templates import RESERVED, TEMPLATES, WHOLE_TEXTS
 from tillhouse.llm.licenses import UNRECOGNISED, scan_licenses
 
 MIT_FILE = """Copyright (c) 2031 Example Makers
@@ -76,6 +78,28 @@ def test_every_template_is_recognised_as_its_own_licence(spark):
     assert sorted_rows(scanned) == [(n, name, 1) for n, (name, _) in enumerate(TEMPLATES)]
 
 
+def test_whole_licence_texts_and_bare_names_are_recognised(spark):
+    owner = "Copyright 2031 Example Makers\n\n"
+    tree = [(f"{name}/LICENSE", owner + text, name) for name, text in WHOLE_TEXTS.items()]
+    tree += [("CC0-1.0/a.txt", prose(1), "CC0-1.0"), ("b.txt", "CC BY-NC 4.0", "CC-BY-NC-4.0")]
+    tree += [("c.txt", "BSD 2-Clause", "BSD-2-Clause"), ("d.txt", "Clause 2. Reserved", None)]
+    tree += [("e.txt", "The MIT License (MIT)", "MIT"), ("f.txt", "Mit oder ohne?\nMit.", None)]
+    scanned = scan_licenses(files(spark, [(None, path, text) for path, text, _ in tree]))
+    expected = in_order((path, name) for path, _, name in tree)
+    assert sorted_rows(scanned.select("path", "license")) == expected
+
+
+def test_no_passage_that_reaches_the_threshold_is_skipped(spark, monkeypatch):
+    chance = random.Random(1)
+    # Made up for the test: the templates, each with about a third of its words left out.
+    texts = [" ".join(w for w in text.split() if chance.random() < 0.7) for _, text in TEMPLATES]
+    rows = files(spark, [(n, f"{n}.txt", text) for n, text in enumerate(texts)])
+    found = sorted_rows(scan_licenses(rows))
+    monkeypatch.setattr(licenses, "_cues", lambda _, index, __: [t.term for t in index.collect()])
+    monkeypatch.setattr(licenses, "_cosine_bound", lambda *_: F.lit(1))
+    assert found == sorted_rows(scan_licenses(rows))
+
+
 def test_the_cosine_is_that_of_tf_idf_vectors_and_the_root_hands_down(spark):
     templates = [("A", "licence alpha"), ("B", "licence beta")]
     rows = [(1, "LICENSE", "Licence alpha alpha gamma"), (2, "a/b.txt", "")]

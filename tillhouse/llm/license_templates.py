@@ -1,13 +1,21 @@
-"""The built-in licence templates: the short notices and standard headers of common licences.
+"""The built-in licence templates: the notices, standard headers and whole texts of common licences.
 
 Licences go by their SPDX identifiers. The texts are the public wording of each licence.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 # What a file gets that only reserves its rights. Any grant in the same file comes first.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+WHOLE_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=str)
+    if file.name.endswith(".txt")
+}
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the
 terms of the {name} as published by the Free Software Foundation, either version {version} of the
 License, or (at your option) any later version."""
@@ -86,4 +94,10 @@ TEMPLATES = (
     *((key, f"Licensed under {key}") for key in _TITLES),
     *((key, f"SPDX-License-Identifier: {key}") for key in _TITLES),
     (RESERVED, "All rights reserved."),
+    *WHOLE_TEXTS.items(),
+    # Below its heading, this licence reads almost like GPL-3.0.
+    ("AGPL-3.0", "GNU Affero General Public License, Version 3, 19 November 2007"),
 )
+
+# These come close to a short template, but name no licence. "Mit" is German for "with".
+LOOKALIKES = ((None, "Clause 2"), (None, "Clause 3"), (None, "Mit"), (None, "Reserved"))

@@ -6,12 +6,13 @@ without a notice of its own inherits from the nearest folder above it that has a
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.license_templates import RESERVED, TEMPLATES
+from tillhouse.llm.license_templates import LOOKALIKES, RESERVED, TEMPLATES
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -19,17 +20,9 @@ MIN_COSINE = 0.7
 # What a licence file gets that matches no template. It still hides the licences further up.
 UNRECOGNISED = "NOASSERTION"
 
-# A passage is a possible header if it has one of these, in any case.
-LEGAL_CUES = (
-    "licens",
-    "licenc",
-    "copyright",
-    "rights reserved",
-    "permission",
-    "redistribut",
-    "public domain",
-    "creative commons",
-)
+# The openings of so many files show which terms are common. That affects speed, never a result.
+_GLANCED_FILES = 1_000
+_GLANCED_CHARACTERS = 2_000
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)(-[^/]*|\.(txt|md|rst|lesser|lib))?$"
 # Between paragraphs lies a line with nothing but white space and comment marks.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;=-]*+\n"
@@ -37,12 +30,13 @@ _SENTENCE_BREAK = r"\n|\. +(?=\p{Lu})"
 # Words and version numbers.
 _TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)?"
 
+Templates = Sequence[tuple[str | None, str]]
+
 
 def scan_licenses(
     files: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: Templates = TEMPLATES + LOOKALIKES,
     min_cosine: float = MIN_COSINE,
-    cues: Sequence[str] = LEGAL_CUES,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``path``, ``license``, its ``cosine``, ``origin`` and ``found_in``.
 
@@ -51,15 +45,17 @@ def scan_licenses(
     file with the evidence. All four are null for a file without a licence. A file with a null or
     empty text has no notice, and one with a null path neither inherits nor hands down.
 
-    The whole text is searched: every paragraph and sentence with a legal cue is a possible header,
-    and a licence file is also compared whole. The best cosine wins, then the first licence and
-    path by name; but any grant beats a mere reservation of rights.
+    Each text is compared whole, by paragraph and by sentence; only passages that cannot reach
+    ``min_cosine`` are skipped. The best cosine wins, then the first licence and path by name; but
+    any grant beats a mere reservation of rights. A passage is no notice if its nearest template has
+    a null licence.
     """
-    headers = materialize(_with_headers(files, cues))
+    index = materialize(_template_index(files.sparkSession, templates))
+    headers = materialize(_with_headers(files, index, min_cosine))
     passages = headers.select("row_no", F.explode("passages").alias("passage"))
     passages = passages.withColumn("digest", F.unhex(F.md5("passage")))
     distinct = passages.select("digest", "passage").distinct()
-    matches = materialize(_best_templates(distinct, templates, min_cosine))
+    matches = materialize(_best_templates(distinct, index, templates, min_cosine))
     matched = lookup(passages.drop("passage"), matches, "digest", "inner", spread_by=["row_no"])
     best = matched.groupBy("row_no").agg(F.min("match").alias("match"))
 
@@ -77,15 +73,57 @@ def scan_licenses(
     )
 
 
-def _with_headers(files: DataFrame, cues: Sequence[str]) -> DataFrame:
+def _cues(files: DataFrame, index: DataFrame, min_cosine: float) -> list[str]:
+    """Terms of which a passage needs at least one to reach ``min_cosine`` with any template.
+
+    A cosine is at most the norm of the template's weights on the shared terms. So each template
+    spares its commonest terms while their norm stays below ``min_cosine``; the others are cues.
+    """
+    openings = files.select(_terms(F.substring("text", 1, _GLANCED_CHARACTERS)))
+    seen = Counter(term for (terms,) in openings.take(_GLANCED_FILES) for term in terms or ())
+    postings = index.select("term", F.inline("postings")).collect()
+    cues, spared = set(), Counter()
+    for term, template, weight in sorted(postings, key=lambda p: (-seen[p.term], p.weight, p.term)):
+        if round((spared[template] + weight**2) ** 0.5, 9) < min_cosine:
+            spared[template] += weight**2
+        else:
+            cues.add(term)
+    return sorted(cues | {f"{cue}.0" for cue in cues if cue.isdigit()})
+
+
+def _cosine_bound(text: Column, vocabulary: Sequence[str]) -> Column:
+    """No cosine with a template exceeds the norm of the text's weights on the templates' terms.
+
+    That norm is largest if those terms are equally frequent, and every other term occurs once.
+    """
+
+    def bound(terms: Column, known: Column) -> Column:
+        distinct = F.size(F.array_distinct(known))
+        mass = distinct * (1 + F.ln(F.try_divide(F.size(known), distinct))) ** 2
+        return F.round(F.sqrt(mass / (mass + F.size(F.array_distinct(terms)) - distinct)), 9)
+
+    def bounds(terms: Column) -> Column:
+        known = F.filter(terms, lambda term: term.isin(*vocabulary))
+        return F.transform(F.array(known), lambda known: bound(terms, known))
+
+    # Arrays of one element make Spark compute each list once.
+    return F.transform(F.array(F.transform(_terms(text), _plain_version)), bounds)[0][0]
+
+
+def _with_headers(files: DataFrame, index: DataFrame, min_cosine: float) -> DataFrame:
     """The one pass over the texts. A ``folder`` is spelled like ``/a/b``, and the root is empty."""
+    cues = _cues(files, index, min_cosine)
+    vocabulary = [term for (term,) in index.select("term").collect()]
 
     def has_cue(text: Column) -> Column:
-        return text.rlike("(?iu)" + "|".join(rf"\Q{cue}\E" for cue in cues))
+        return F.exists(_terms(text), lambda term: term.isin(*cues))
+
+    def may_match(text: Column) -> Column:
+        return has_cue(text) & (_cosine_bound(text, vocabulary) >= min_cosine)
 
     text, is_license_file = F.col("text"), F.col("path").rlike(_LICENSE_FILE).eqNullSafe(True)
-    whole = F.slice(F.array(text), 1, is_license_file.cast("int"))
-    passages = F.concat(whole, F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
+    paragraphs, sentences = F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK)
+    passages = F.concat(F.array(text), paragraphs, sentences)
     rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/\.?(?=/)", "")
     return files.select(
         F.monotonically_increasing_id().alias("row_no"),
@@ -93,7 +131,7 @@ def _with_headers(files: DataFrame, cues: Sequence[str]) -> DataFrame:
         "path",
         F.regexp_replace(rooted, r"/[^/]*+\z", "").alias("folder"),
         is_license_file.alias("is_license_file"),
-        F.when(has_cue(text), F.array_distinct(F.filter(passages, has_cue))).alias("passages"),
+        F.when(has_cue(text), F.filter(F.array_distinct(passages), may_match)).alias("passages"),
     )
 
 
@@ -104,15 +142,22 @@ def _match(license: Column, cosine: Column) -> Column:
     return F.struct(kind.alias("kind"), distance.alias("distance"), license.alias("license"))
 
 
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
+
+
+def _plain_version(term: Column) -> Column:
+    return F.when(term.endswith(".0"), F.substring_index(term, ".", 1)).otherwise(term)
+
+
 def _term_frequencies(texts: DataFrame, text: str, *key: str) -> DataFrame:
     """Each text's terms with their damped frequency ``tf``. Version 2.0 is the same as 2."""
-    terms = F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
-    exploded = texts.select(*key, F.explode(terms).alias("term"))
-    counted = exploded.groupBy(*key, F.regexp_replace("term", r"\.0$", "").alias("term"))
+    exploded = texts.select(*key, F.explode(_terms(F.col(text))).alias("term"))
+    counted = exploded.groupBy(*key, _plain_version(F.col("term")).alias("term"))
     return counted.agg(F.expr("1 + ln(count(*)) AS tf"))
 
 
-def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+def _template_index(spark: SparkSession, templates: Templates) -> DataFrame:
     """Each ``term`` of the templates, with its ``idf`` and its ``postings`` of unit weights."""
     wordings = F.lit([text for _, text in templates]).cast("array<string>")
     texts = spark.range(1, numPartitions=1).select(F.posexplode(wordings).alias("template", "text"))
@@ -134,24 +179,25 @@ def _unit_weight(vector: str) -> Column:
 
 
 def _best_templates(
-    passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float
+    passages: DataFrame, index: DataFrame, templates: Templates, min_cosine: float
 ) -> DataFrame:
     """The best ``match`` of each passage's ``digest``; only terms they share meet in the join.
 
     IDF comes from the templates, so a file's result doesn't depend on other files. The index is as
     large as the caller's list of templates, and is broadcast.
     """
-    index = F.broadcast(_template_index(passages.sparkSession, templates))
     terms = _term_frequencies(passages.repartition("digest"), "passage", "digest")
-    terms = terms.join(index, "term", "left")
+    terms = terms.join(F.broadcast(index), "term", "left")
     terms = terms.withColumn("idf", F.coalesce("idf", _idf(F.lit(0), len(templates))))
     unit = terms.withColumn("own", _unit_weight("digest"))
     cosines = unit.select("digest", "own", F.inline("postings")).groupBy("digest", "template")
     cosines = cosines.agg(F.expr("sum(own * weight) AS cosine"))
     names = F.lit([license for license, _ in templates]).cast("array<string>")
-    match = _match(names[F.col("template")], F.col("cosine"))
+    license = names[F.col("template")]
+    match = F.min(F.when(license.isNotNull(), _match(license, F.col("cosine"))))
+    is_notice = F.max_by(license, F.struct(F.round("cosine", 9), license)).isNotNull()
     close = cosines.where(F.round("cosine", 9) >= min_cosine)
-    return close.groupBy("digest").agg(F.min(match).alias("match"))
+    return close.groupBy("digest").agg(F.when(is_notice, match).alias("match")).dropna()
 
 
 def _nearest_license_files(found: DataFrame) -> DataFrame:
