@@ -151,6 +151,16 @@ def test_the_histogram_answers_totals_and_quantiles_for_every_limit(spark, byte_
     assert sorted_rows(token_counts.length_quantiles(histogram, shares)) == [*zip(shares, expected)]
 
 
+@pytest.mark.parametrize("rows", [AWKWARD, []])
+def test_the_job_reports_exact_length_quantiles(spark, tmp_path, rows):
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    lengths = [len(plain.library_ids(BYTE_TOKENIZER, text)) for _, text in rows]
+    percents = [25, 50, 75, 90, 99]
+    expected = [tuple(np.percentile(lengths, percents, method="inverted_cdf"))] if rows else []
+    counts = jobs.tokens_by_context_limit(spark, str(tmp_path))
+    assert rows_of(counts.select([f"length_p{n}" for n in percents]).distinct()) == expected
+
+
 def test_an_empty_corpus_has_no_ids_and_no_statistics(spark, byte_tokenizer):
     nothing = documents(spark, [])
     histogram = token_counts.length_histogram(nothing, byte_tokenizer)

@@ -35,6 +35,8 @@ LANGUAGE_FOLD = (0, 5)
 TOXICITY_FOLD = (1, 3)
 NGRAM_FOLD = (2, 7)
 
+LENGTH_PERCENTILES = (25, 50, 75, 90, 99)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -109,10 +111,16 @@ def file_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def tokens_by_context_limit(
     spark: SparkSession, folder: str, tokenizers: str | None = None
 ) -> DataFrame:
-    """For every context limit: the documents of that length, and the tokens a cut there keeps."""
+    """For every context limit: the documents of that length, and the tokens a cut there keeps.
+
+    Like the corpus's totals, its exact length quantiles are on every row: ``length_p50`` and so on.
+    """
     tokenizer = SharedTokenizer(spark, BYTE_TOKENIZER, tokenizers)
     histogram = token_counts.length_histogram(_documents(spark, folder), tokenizer)
-    return token_counts.context_limits(histogram)
+    shares = {f"length_p{percent}": percent / 100 for percent in LENGTH_PERCENTILES}
+    lengths = dict(token_counts.length_quantiles(histogram, list(shares.values())).collect())
+    quantiles = {name: F.lit(lengths.get(share)).cast("bigint") for name, share in shares.items()}
+    return token_counts.context_limits(histogram).withColumns(quantiles)
 
 
 def ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
