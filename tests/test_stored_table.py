@@ -186,3 +186,12 @@ def test_scratch_lies_in_the_configured_shared_folder(spark):
     table = materialize(numbers(spark, 0, 1))
     shared = shared or spark.sparkContext.getCheckpointDir()
     assert urlparse(table.inputFiles()[0]).path.startswith(urlparse(shared).path)
+
+
+def test_compaction_bounds_the_rows_that_one_task_sorts(spark, table, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_ROWS_PER_WRITER", 1_000)
+    table.append(spark.range(4_000, numPartitions=20), "a")
+    compaction.compact(table)
+    files = table.read().selectExpr("input_file_name() AS file").groupBy("file").count().collect()
+    assert len(files) == 4 and all(count < 1_500 for _, count in files)
+    assert ids(table.read()) == list(range(4_000))
