@@ -195,3 +195,17 @@ def test_compaction_bounds_the_rows_that_one_task_sorts(spark, table, monkeypatc
     files = table.read().selectExpr("input_file_name() AS file").groupBy("file").count().collect()
     assert len(files) == 4 and all(count < 1_500 for _, count in files)
     assert ids(table.read()) == list(range(4_000))
+
+
+@pytest.mark.parametrize(
+    ("folders", "most_rows", "files"), [(2, 100, 8), (2, 99, 2), (40, 100, 40)]
+)
+def test_rows_are_shuffled_only_if_a_writer_would_be_overloaded(
+    spark, folder, monkeypatch, folders, most_rows, files
+):
+    monkeypatch.setattr("tillhouse.operators.sizing._SLIGHT_BYTES", 0)
+    monkeypatch.setattr("tillhouse.sources.table.MAX_ROWS_PER_WRITER", most_rows)
+    table = StoredTable(folder, IDS, {"rest": f"int(id % {folders})"})
+    table.append(spark.range(400, numPartitions=4), "a")
+    assert len(table.read().inputFiles()) == files
+    assert ids(table.read()) == list(range(400))
