@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import pyarrow as pa
@@ -48,3 +50,9 @@ def rows_of(table: DataFrame) -> list[tuple]:
 
 def sorted_rows(table: DataFrame) -> list[tuple]:
     return sorted(rows_of(table), key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def plan_of(table: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        table.explain(mode)
+    return printed.getvalue()
