@@ -62,3 +62,10 @@ def test_no_task_pairs_more_than_its_share_of_baskets(star, shrink_tasks, monkey
     shrink_tasks()
     assert job(pairs.Baskets.of(star.sales)).count()
     assert max(largest) < star.sales.count() / 4
+
+
+def test_partners_are_ranked_apart_from_their_counting(star, shrink_tasks):
+    def job():
+        return pairs.Baskets.of(star.sales).best_partners(3)
+
+    assert_same_in_more_tasks(job, shrink_tasks, "product_id", "partner_id")
