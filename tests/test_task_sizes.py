@@ -69,3 +69,10 @@ def test_partners_are_ranked_apart_from_their_counting(star, shrink_tasks):
         return pairs.Baskets.of(star.sales).best_partners(3)
 
     assert_same_in_more_tasks(job, shrink_tasks, "product_id", "partner_id")
+
+
+def test_recommendations_are_sifted_in_more_tasks(star, shrink_tasks, nothing_is_small):
+    def job():
+        return customer_recommendations(star)
+
+    assert_same_in_more_tasks(job, shrink_tasks, "customer_id", "product_id")

@@ -9,12 +9,15 @@ are among those that a peer bought and the most popular, so the work is linear i
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import purchases
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import running_sums, top_k
+from tillhouse.operators.sizing import dealt, task_count
 from tillhouse.operators.star import Star
 from tillhouse.sources.scratch import materialize
 
@@ -22,6 +25,8 @@ from tillhouse.sources.scratch import materialize
 PRIOR_PEERS = 20
 
 _PLACES_PER_BLOCK = 10_000
+# Votes and offers outnumber the purchases, which are narrow rows that compress well.
+_GROWTH = 6
 
 
 def customer_recommendations(
@@ -34,12 +39,16 @@ def customer_recommendations(
     purchase = ["customer_id", "product_id"]
     bought = materialize(training.groupBy(purchase).agg(F.expr("count(*) AS lines")))
     chart = _chart(bought)
-    shoppers = _shoppers(bought, chart)
-    peer_charts = _peer_charts(bought, shoppers, chart, k, prior_peers)
+    tasks = task_count(bought, _GROWTH)
+    shoppers = _shoppers(bought, chart, tasks)
+    peer_charts = _peer_charts(bought, shoppers, chart, k, prior_peers, tasks)
 
-    places = _top_places(shoppers, "customer_id", k)
-    offers = lookup(places, peer_charts, ["signature", "place"], "inner", spread_by=["customer_id"])
-    new = offers.join(bought, purchase, "left_anti")
+    places = _top_places(shoppers, "customer_id", k, tasks)
+    offers = lookup(
+        places, peer_charts, ["signature", "place"], "inner", spread_by=["customer_id"], tasks=tasks
+    )
+    offers, owned = (dealt(side, tasks, *purchase) for side in (offers, bought))
+    new = offers.join(owned, purchase, "left_anti")
     best = top_k(new, ["place"], k, per=["customer_id"])
     return best.select("customer_id", "rank", "product_id", "score")
 
@@ -54,11 +63,12 @@ def _chart(bought: DataFrame) -> DataFrame:
     return materialize(placed.selectExpr("product_id", "buyers", "place", share))
 
 
-def _shoppers(bought: DataFrame, chart: DataFrame) -> DataFrame:
+def _shoppers(bought: DataFrame, chart: DataFrame, tasks: int | None) -> DataFrame:
     """Each customer's number of ``products`` and their ``signature``; ties go to the lower id."""
     totals = bought.groupBy("customer_id").agg(F.expr("sum(lines) AS all_lines"))
-    own = lookup(bought, totals, "customer_id", "inner", spread_by=["product_id"])
-    compared = lookup(own, chart, "product_id", "inner", traffic=bought, spread_by=["customer_id"])
+    join = partial(lookup, how="inner", tasks=tasks)
+    own = join(bought, totals, "customer_id", spread_by=["product_id"])
+    compared = join(own, chart, "product_id", traffic=bought, spread_by=["customer_id"])
     shortfall = "struct(all_lines * line_share - lines, product_id)"
     return materialize(
         compared.groupBy("customer_id").agg(
@@ -68,32 +78,38 @@ def _shoppers(bought: DataFrame, chart: DataFrame) -> DataFrame:
 
 
 def _peer_charts(
-    bought: DataFrame, shoppers: DataFrame, chart: DataFrame, k: int, prior_peers: float
+    bought: DataFrame,
+    shoppers: DataFrame,
+    chart: DataFrame,
+    k: int,
+    prior_peers: float,
+    tasks: int | None,
 ) -> DataFrame:
     """For each signature, the ``score`` and ``place`` of every product that may be offered."""
     groups = shoppers.groupBy("signature").agg(
         F.expr("count(*) AS peers"), F.expr("max(products) AS products")
     )
-    popular = lookup(_top_places(groups, "signature", k), chart, "place", "inner")
-    by_peers = lookup(bought, shoppers, "customer_id", "inner", spread_by=["product_id"])
+    join = partial(lookup, how="inner", tasks=tasks)
+    popular = join(_top_places(groups, "signature", k, tasks), chart, "place")
+    by_peers = join(bought, shoppers, "customer_id", spread_by=["product_id"])
     votes = by_peers.selectExpr("signature", "product_id", "1 AS vote").union(
         popular.selectExpr("signature", "product_id", "0")
     )
     votes = materialize(votes.groupBy("signature", "product_id").agg(F.expr("sum(vote) AS votes")))
-    known = lookup(votes, chart.drop("place"), "product_id", "inner", spread_by=["signature"])
-    known = lookup(known, groups, "signature", "inner", traffic=votes, spread_by=["product_id"])
+    known = join(votes, chart.drop("place"), "product_id", spread_by=["signature"])
+    known = join(known, groups, "signature", traffic=votes, spread_by=["product_id"])
     prior = prior_peers * F.col("buyers") / shoppers.count()
     score = ((F.col("votes") + prior) / (F.col("peers") + prior_peers)).alias("score")
     scored = known.select("signature", "product_id", score)
-    placed = running_sums(scored, ["-score", "product_id"], {"place": "1"}, per=["signature"])
+    placed = running_sums(scored, ["-score", "product_id"], {"place": "1"}, ["signature"], tasks)
     return materialize(placed.drop("place_total"))
 
 
-def _top_places(owners: DataFrame, key: str, k: int) -> DataFrame:
+def _top_places(owners: DataFrame, key: str, k: int, tasks: int | None) -> DataFrame:
     """For each owner of so many ``products``, enough places of a chart to hold ``k`` others."""
     reach = f"products + {k:d}"
     blocks = owners.selectExpr(
         "*", f"explode(sequence(1L, {reach}, {_PLACES_PER_BLOCK})) AS block_start"
-    ).repartition(key, "block_start")
+    ).repartition(*([tasks] if tasks else []), key, "block_start")
     block_end = f"least(block_start + {_PLACES_PER_BLOCK} - 1, {reach})"
     return blocks.selectExpr("*", f"explode(sequence(block_start, {block_end})) AS place")
