@@ -56,3 +56,11 @@ def test_long_product_names_do_not_make_a_load_shuffle_its_lines(lines, products
     assert not sizing.is_small(products)
     assert "hashpartitioning" not in plan_of(validated)
     assert tuple(validated.selectExpr("sum(sale)", "count(reject_reason)").first()) == (6_000, 1)
+
+
+def test_new_rows_are_not_shuffled_to_meet_a_few_stored_keys(session):
+    stored = materialize(session.range(100_000, numPartitions=1))
+    absent = keys.insert_if_absent(session.range(99_998, 100_002), stored, ["id"])
+    assert not sizing.is_small(stored)
+    assert "hashpartitioning" not in plan_of(absent)
+    assert sorted_rows(absent) == [(100_000,), (100_001,)]
