@@ -64,3 +64,19 @@ def test_new_rows_are_not_shuffled_to_meet_a_few_stored_keys(session):
     assert not sizing.is_small(stored)
     assert "hashpartitioning" not in plan_of(absent)
     assert sorted_rows(absent) == [(100_000,), (100_001,)]
+
+
+def test_long_product_names_do_not_make_a_board_shuffle_its_lines(lines, products, tmp_path):
+    plans = []
+
+    class Noting(boards.LoadAccount):
+        def update(self, batch):
+            plans.append(plan_of(batch.validated))
+            super().update(batch)
+
+    home = Location(lines.sparkSession, tmp_path)
+    board, stream = Noting(home), Landing(home / "landing").replay(lines, 1).stream()
+    boards.keep_current([board], stream, products, home).awaitTermination()
+    assert len(plans) == 1 and "hashpartitioning" not in plans[0]
+    outcomes = sorted_rows(board.read().select("outcome", "line_count"))
+    assert outcomes == [("loaded", 1_000), ("unknown_product", 1)]

@@ -96,7 +96,7 @@ def keep_current(
     def handle(lines: DataFrame, label: str) -> None:
         merge_small_parts(ledger, label)
         named = enrich.needed_rows(products, lines, "product_id")
-        validated = enrich.validate(lines, named)
+        validated = enrich.validate(lines, enrich.sale_terms(named))
         sales = enrich.first_arrivals(enrich.accepted_lines(validated), *LEDGER.attributes)
         earlier = ledger.read_near(cleanse.cast_types(lines), before=label)
         ledger.append(insert_if_absent(sales, earlier, LEDGER.key), label)
