@@ -47,3 +47,18 @@ def test_daily_totals_are_not_shuffled_by_name(star):
     expected = Counter((name, order) for order, _, name in NAMED)
     found = [((name, day.day), total) for name, day, total, *_ in rows_of(report)]
     assert Counter(found) == Counter(expected.items())
+
+
+@pytest.mark.parametrize("k", [0, 3, 100])
+def test_pairs_are_counted_without_names_and_still_tie_by_name(star, monkeypatch, k):
+    carried, basket_pairs = set(), pairs.basket_pairs
+
+    def noting(members, *arguments, **options):
+        carried.update(kind for _, kind in members.dtypes)
+        return basket_pairs(members, *arguments, **options)
+
+    monkeypatch.setattr(pairs, "basket_pairs", noting)
+    counts = Counter((a[2], b[2]) for a in NAMED for b in NAMED if a[0] == b[0] and a[1] < b[1])
+    best = sorted(counts, key=lambda pair: (-counts[pair], *(name or "" for name in pair)))
+    assert rows_of(reports.product_affinity(star, k)) == [(*p, counts[p]) for p in best[:k]]
+    assert carried and "string" not in carried
