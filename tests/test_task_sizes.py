@@ -76,3 +76,12 @@ def test_recommendations_are_sifted_in_more_tasks(star, shrink_tasks, nothing_is
         return customer_recommendations(star)
 
     assert_same_in_more_tasks(job, shrink_tasks, "customer_id", "product_id")
+
+
+def test_basket_sizes_are_counted_in_more_tasks(star, shrink_tasks):
+    def job():
+        return baskets.basket_size_profile(star.sales)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(baskets, "materialize", lambda rows: rows)
+        assert_same_in_more_tasks(job, shrink_tasks, "transaction_id", "product_id")
