@@ -80,3 +80,11 @@ def test_long_product_names_do_not_make_a_board_shuffle_its_lines(lines, product
     assert len(plans) == 1 and "hashpartitioning" not in plans[0]
     outcomes = sorted_rows(board.read().select("outcome", "line_count"))
     assert outcomes == [("loaded", 1_000), ("unknown_product", 1)]
+
+
+def test_a_shuffled_line_carries_no_second_copy_of_its_fields(lines, products):
+    validated = enrich.validate(lines, products, "merge")
+    shuffled = re.findall(r"\) Exchange\nInput .*arrival_no.*", plan_of(validated, "formatted"))
+    assert shuffled and not any("raw#" in columns for columns in shuffled)
+    reject = (1_000, "1000", "1/1/2020 10:00", " 1000", "3", "7", "unknown_product")
+    assert sorted_rows(enrich.rejected_lines(validated)) == [reject]
