@@ -88,3 +88,12 @@ def test_a_shuffled_line_carries_no_second_copy_of_its_fields(lines, products):
     assert shuffled and not any("raw#" in columns for columns in shuffled)
     reject = (1_000, "1000", "1/1/2020 10:00", " 1000", "3", "7", "unknown_product")
     assert sorted_rows(enrich.rejected_lines(validated)) == [reject]
+
+
+@pytest.mark.parametrize("late", [[], [5, 900]])
+def test_many_new_ids_do_not_blur_the_search_for_late_ones(session, monkeypatch, late):
+    monkeypatch.setattr(joins, "MAX_PROBE_IDS", 10)
+    history = materialize(session.range(100_000, numPartitions=1))
+    ids = [(n,) for n in (*late, *range(10**9, 10**9 + 50))]
+    batch = session.createDataFrame(ids, "id bigint")
+    assert sorted_rows(joins.near(history, batch, "id")) == [(n,) for n in late]
