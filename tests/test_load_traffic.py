@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.tables import plan_of, sorted_rows
-from tillhouse.operators import enrich, joins, keys, sizing
+from tests.tables import frame, plan_of, sorted_rows
+from tillhouse.operators import enrich, joins, keys, sizing, star
+from tillhouse.schemas import TRANSACTION_FIELDS, Layout, text_columns
+from tillhouse.sources import table
 from tillhouse.sources.files import Location
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize
@@ -97,3 +103,103 @@ def test_many_new_ids_do_not_blur_the_search_for_late_ones(session, monkeypatch,
     ids = [(n,) for n in (*late, *range(10**9, 10**9 + 50))]
     batch = session.createDataFrame(ids, "id bigint")
     assert sorted_rows(joins.near(history, batch, "id")) == [(n,) for n in late]
+
+
+def test_only_the_lines_of_repeated_sales_are_shuffled_whole(lines, products, monkeypatch):
+    amended = lines.where("arrival_no < 5").withColumns(
+        {"arrival_no": F.expr("arrival_no + 2000"), "quantity": F.lit("9")}
+    )
+    sent = amended.union(lines).union(lines.where("arrival_no = 7"))
+    accepted = enrich.accepted_lines(load.validated_once(sent, products))
+    expected = sorted_rows(star.fact_sales(accepted))
+    shuffled, first_per_key = [], keys.first_per_key
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return first_per_key(rows, *arguments)
+
+    monkeypatch.setattr(sizing, "_SLIGHT_BYTES", 0)
+    for module in (keys, star):
+        monkeypatch.setattr(module, "first_per_key", counting)
+    facts = star.fact_sales(accepted)
+    assert shuffled == [12] and sorted_rows(facts) == expected
+    assert tuple(facts.selectExpr("count(*)", "sum(quantity)").first()) == (1_000, 3_000)
+
+
+@pytest.mark.parametrize("few_repeat", [True, False])
+def test_repeats_of_null_keys_are_dropped_too(session, monkeypatch, few_repeat):
+    monkeypatch.setattr(sizing, "_SLIGHT_BYTES", 0)
+    monkeypatch.setattr(keys, "is_small", lambda _: few_repeat)
+    rows = frame(session, [(4, None), (3, None), (2, 1), (1, 1), (5, 2)], place="int", id="bigint")
+    assert sorted_rows(keys.drop_repeats(rows, ["id"], "place")) == [(None, 3), (1, 1), (2, 5)]
+
+
+def test_a_long_history_is_copied_in_small_splits_and_not_shuffled(session, tmp_path, monkeypatch):
+    pq.write_table(pa.table({"id": range(40_000)}), tmp_path / "old.parquet", row_group_size=500)
+    history = session.read.parquet(str(tmp_path / "old.parquet"))
+    shares = 40 + session.sparkContext.defaultParallelism
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", sizing.source_bytes(history) // shares)
+    monkeypatch.setattr(sizing, "_SLIGHT_BYTES", 0)
+    monkeypatch.setattr(table, "MAX_ROWS_PER_WRITER", 8_000)
+    layout = Layout("copy", {"id": "bigint"}, ("id",))
+    copy = table.StoredTable(Location(session, tmp_path), layout, table.by_id_block("id"))
+    plans, write = [], copy._write
+
+    def noting(rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return write(rows, *arguments, **options)
+
+    monkeypatch.setattr(copy, "_write", noting)
+    copy.append(history, "old")
+    files = [pq.read_metadata(file).num_rows for file in (tmp_path / "copy").rglob("*.parquet")]
+    assert "Exchange" not in plans[0] and max(files) <= 8_000
+    assert sorted_rows(copy.read()) == sorted_rows(history)
+
+
+def test_lines_meet_their_products_without_plain_text(lines, products, monkeypatch):
+    met, lookup = [], enrich.lookup
+
+    def noting(rows, *arguments, **options):
+        met.append(rows.select(*(name for name, kind in rows.dtypes if "string" in kind)))
+        return lookup(rows, *arguments, **options)
+
+    monkeypatch.setattr(enrich, "lookup", noting)
+    enrich.validate(lines, products, "merge")
+    carried = {text for row in sorted_rows(met[0]) for text in row if text is not None}
+    assert carried == {f" {product_id}" for product_id in range(1_001)}
+
+
+@pytest.mark.parametrize("strategy", joins.STRATEGIES)
+def test_rejects_get_back_exactly_the_text_that_arrived(session, products, strategy):
+    # The faulty fields are made up for the test.
+    sent = [
+        (1, "5", "3/8/2020 2:05", "5000", "-2", "7"),
+        (2, "+5", "03/08/2020 02:05:59 PM", "05000", "-0", "7\t"),
+        (3, "5.0", "2/30/2020 25:00", "", "2147483648", "9223372036854775808"),
+        (4, "5", "1/1/1 0:00", "5000", None, ""),
+        (5, None, None, None, None, None),
+    ]
+    raw = frame(session, sent, arrival_no="bigint", **text_columns(*TRANSACTION_FIELDS))
+    rejected = enrich.rejected_lines(enrich.validate(raw, enrich.sale_terms(products), strategy))
+    assert sorted_rows(rejected.drop("reject_reason")) == sent
+
+
+@pytest.mark.parametrize("tasks", [None, 5])
+def test_daily_totals_are_shuffled_once_to_find_spikes(session, tmp_path, monkeypatch, tasks):
+    sales = session.range(6, numPartitions=1).selectExpr(
+        "id % 2 AS product_id",
+        "make_timestamp_ntz(2020, 1, int(id) + 1, 0, 0, 0) AS order_ts",
+        "CAST(IF(id = 5, 30, 10) AS decimal(18,2)) AS sale",
+    )
+    board = boards.DailySpikes(Location(session, tmp_path))
+    plans, revise = [], board.alerts.revise
+
+    def noting(withdrawn, raised, label):
+        plans.append(plan_of(raised, "formatted"))
+        revise(withdrawn, raised, label)
+
+    monkeypatch.setattr(boards, "task_count", lambda *_: tasks, raising=False)
+    monkeypatch.setattr(board.alerts, "revise", noting)
+    board.update(boards.Batch("first", None, materialize(sales), None, None))
+    assert len(re.findall(r"\) Exchange\nInput .*full_date", plans[0])) == 1
+    assert sorted_rows(board.read()) == [(1, date(2020, 1, 6), 30, 2, 10.0)]

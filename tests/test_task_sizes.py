@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from tests.tables import frame, plan_of, sorted_rows
 from tillhouse.analytics import baskets
 from tillhouse.analytics.recommendations import customer_recommendations
-from tillhouse.operators import pairs, sizing
+from tillhouse.operators import graph, pairs, sizing
 from tillhouse.operators.star import Star
 from tillhouse.schemas import DIM_DATE, FACT_SALES
 from tillhouse.sources.scratch import materialize
@@ -85,3 +86,70 @@ def test_basket_sizes_are_counted_in_more_tasks(star, shrink_tasks):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(baskets, "materialize", lambda rows: rows)
         assert_same_in_more_tasks(job, shrink_tasks, "transaction_id", "product_id")
+
+
+def watch_stored_steps(monkeypatch, module, column: str) -> list[float]:
+    """For each table with this column that the module stores, its largest task's share of it."""
+    shares = []
+
+    def measuring(rows):
+        stored = materialize(rows)
+        if column in rows.columns:
+            files = [count for _, count in stored.groupBy("_metadata.file_name").count().collect()]
+            shares.append(max(files, default=0) / max(sum(files), 1))
+        return stored
+
+    monkeypatch.setattr(module, "materialize", measuring)
+    return shares
+
+
+@pytest.fixture
+def one_shuffle_task(spark):
+    """A session whose number of shuffle tasks is far too low for its data, and is used as it is."""
+    settings = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    earlier = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
+def test_no_task_counts_most_pairs_of_families(star, shrink_tasks, one_shuffle_task, monkeypatch):
+    def job():
+        return baskets.product_families(pairs.Baskets.of(star.sales), min_share=0.08)
+
+    expected = sorted_rows(job())
+    shrink_tasks()
+    shares = watch_stored_steps(monkeypatch, baskets, "pair_baskets")
+    assert sorted_rows(job()) == expected
+    assert any(link_count for *_, link_count in expected) and 0 < shares[0] < 1 / 4
+
+
+def test_task_sizes_return_once_the_last_of_overlapping_blocks_ends(spark, star, shrink_tasks):
+    def settings():
+        return [spark.conf.get(name) for name in (sizing._SHUFFLE_TASKS, *sizing._TASK_SIZES)]
+
+    own = settings()
+    shrink_tasks()
+    with ExitStack() as first, pytest.raises(ZeroDivisionError):
+        first.enter_context(sizing.bounded_tasks(star.sales, 5))
+        with sizing.bounded_tasks(star.sales, 2):
+            first.close()
+            assert settings()[0] == str(sizing.task_count(star.sales, 2))
+            raise ZeroDivisionError
+    assert settings() == own
+
+
+def test_no_task_holds_most_links_or_scores(star, shrink_tasks, one_shuffle_task, monkeypatch):
+    def job():
+        return baskets.product_centrality(pairs.Baskets.of(star.sales))
+
+    expected = sorted_rows(job())
+    shrink_tasks()
+    shares = watch_stored_steps(monkeypatch, graph, "node")
+    assert sorted_rows(job()) == [pytest.approx(row, rel=1e-9) for row in expected]
+    assert len(expected) == 40 and 0 < max(shares) < 1 / 2

@@ -21,6 +21,7 @@ from tillhouse.operators.joins import lookup, near
 from tillhouse.operators.keys import insert_if_absent
 from tillhouse.operators.pairs import basket_pairs
 from tillhouse.operators.ranking import top_k
+from tillhouse.operators.sizing import dealt, task_count
 from tillhouse.operators.visits import customer_visits, time_slot
 from tillhouse.schemas import AMOUNT, REVENUE, Layout
 from tillhouse.session import side_by_side
@@ -201,6 +202,9 @@ class DailySpikes(Board):
     are worked out again from its daily totals.
     """
 
+    # Daily totals compress very well, and their task sorts them twice and sums them twice.
+    _GROWTH = 4
+
     def __init__(self, folder: Location, factor: float = 2):
         self.factor = factor
         key = {"product_id": "bigint", "full_date": "date"}
@@ -210,8 +214,14 @@ class DailySpikes(Board):
         self.alerts = RevisableRows(folder, "spike_alerts", alert)
 
     def update(self, batch: Batch) -> None:
+        sold = materialize(batch.new_sales.select("product_id").distinct())
+
         def sold_now(rows: DataFrame) -> DataFrame:
-            return batch.touched(rows, "product_id")
+            # One shuffle by product serves this join, the sums and the window. The calendar bounds
+            # a product's rows, so it needs no salt. A semi join would be moved below the shuffle.
+            found = near(rows, sold, "product_id")
+            tasks = task_count(rows, self._GROWTH)
+            return dealt(found, tasks, "product_id").join(sold.hint("merge"), "product_id")
 
         changes = batch.new_sales.selectExpr(
             "product_id", "date(order_ts) AS full_date", "1 AS sale_count", "sale AS daily_total"
