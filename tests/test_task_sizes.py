@@ -153,3 +153,27 @@ def test_no_task_holds_most_links_or_scores(star, shrink_tasks, one_shuffle_task
     shares = watch_stored_steps(monkeypatch, graph, "node")
     assert sorted_rows(job()) == [pytest.approx(row, rel=1e-9) for row in expected]
     assert len(expected) == 40 and 0 < max(shares) < 1 / 2
+
+
+def largest_task_share(rows) -> float:
+    tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [count for _, count in tasks.collect()]
+    return max(counts) / sum(counts)
+
+
+def test_few_facts_in_full_baskets_are_paired_in_many_tasks(spark, monkeypatch):
+    lines = spark.range(6_000, numPartitions=1)
+    sales = materialize(lines.selectExpr("id DIV 30 AS transaction_id", "id % 60 AS product_id"))
+    shares, basket_pairs = [], pairs.basket_pairs
+
+    def measuring(*arguments, **options):
+        made = basket_pairs(*arguments, **options)
+        shares.append(largest_task_share(made))
+        return made
+
+    per_task = 90_000 // (spark.sparkContext.defaultParallelism + 8)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", per_task, raising=False)
+    monkeypatch.setattr(pairs, "basket_pairs", measuring)
+    families = baskets.product_families(pairs.Baskets.of(sales))
+    assert sorted_rows(families) == [(n, n - n % 30, 30, 29) for n in range(60)]
+    assert sizing.task_count(sales) is None and max(shares) < 1 / 4
