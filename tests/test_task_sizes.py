@@ -177,3 +177,17 @@ def test_few_facts_in_full_baskets_are_paired_in_many_tasks(spark, monkeypatch):
     families = baskets.product_families(pairs.Baskets.of(sales))
     assert sorted_rows(families) == [(n, n - n % 30, 30, 29) for n in range(60)]
     assert sizing.task_count(sales) is None and max(shares) < 1 / 4
+
+
+def test_links_that_compress_well_are_ranked_in_many_tasks(
+    spark, one_shuffle_task, nothing_is_small, monkeypatch
+):
+    everyone = spark.range(3_600, numPartitions=1).selectExpr(
+        "id DIV 60 AS node", "id % 60 AS target", "2L AS weight"
+    )
+    per_task = 3_600 // (spark.sparkContext.defaultParallelism + 2)
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", per_task, raising=False)
+    shares = watch_stored_steps(monkeypatch, graph, "score")
+    ranked = graph.page_rank(everyone.where("node <> target"))
+    assert sorted_rows(ranked) == [(n, 59, 118, pytest.approx(1 / 60)) for n in range(60)]
+    assert max(shares) < 1 / 2 and largest_task_share(ranked) < 1
