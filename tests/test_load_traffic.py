@@ -203,3 +203,16 @@ def test_daily_totals_are_shuffled_once_to_find_spikes(session, tmp_path, monkey
     board.update(boards.Batch("first", None, materialize(sales), None, None))
     assert len(re.findall(r"\) Exchange\nInput .*full_date", plans[0])) == 1
     assert sorted_rows(board.read()) == [(1, date(2020, 1, 6), 30, 2, 10.0)]
+
+
+@pytest.mark.parametrize("main_year", [2020, None])
+def test_stray_rows_do_not_make_a_write_shuffle_the_rest(session, tmp_path, monkeypatch, main_year):
+    year = F.when(F.expr("id % 1000 < 40"), F.expr("int(id % 1000)")).otherwise(main_year)
+    rows = session.range(4_000, numPartitions=4).withColumn("year", year)
+    layout = Layout("yearly", {"id": "bigint", "year": "int"}, ("id",))
+    yearly = table.StoredTable(Location(session, tmp_path), layout, {"sale_year": "year"})
+    monkeypatch.setattr(sizing, "_SLIGHT_BYTES", 0)
+    yearly.append(rows, "all")
+    files = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert sorted(files) == [4] * 40 + [960] * 4
+    assert sorted_rows(yearly.read().select(layout.columns)) == sorted_rows(rows)
