@@ -216,3 +216,21 @@ def test_stray_rows_do_not_make_a_write_shuffle_the_rest(session, tmp_path, monk
     files = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
     assert sorted(files) == [4] * 40 + [960] * 4
     assert sorted_rows(yearly.read().select(layout.columns)) == sorted_rows(rows)
+
+
+def test_only_late_rows_are_shuffled_to_meet_many_stored_keys(session, monkeypatch):
+    stored = materialize(session.range(0, 100_000, 2, numPartitions=1))
+    late, fresh = session.range(60_000, 99_999), session.range(200_000, 300_000)
+    new = materialize(late.union(fresh).union(frame(session, [(None,)], id="bigint")))
+    met, join = [], type(new).join
+
+    def counting(rows, other, on=None, how=None):
+        joined = join(rows, other, on, how)
+        if "SortMergeJoin" in plan_of(joined):
+            met.append(rows.count())
+        return joined
+
+    monkeypatch.setattr(type(new), "join", counting)
+    absent = keys.insert_if_absent(new, stored, ["id"])
+    expected = (None, *range(60_001, 99_999, 2), *range(200_000, 300_000))
+    assert met == [late.count()] and sorted_rows(absent) == [(n,) for n in expected]
