@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tests.tables import frame, plan_of, sorted_rows
 from tillhouse.operators import enrich, joins, keys, sizing, star
-from tillhouse.schemas import TRANSACTION_FIELDS, Layout, text_columns
+from tillhouse.schemas import DIM_CUSTOMER, REJECTS, TRANSACTION_FIELDS, Layout, text_columns
 from tillhouse.sources import table
 from tillhouse.sources.files import Location
 from tillhouse.sources.landing import Landing
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming import boards
 from tillhouse.warehouse import load
+from tillhouse.warehouse.store import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -234,3 +235,28 @@ def test_only_late_rows_are_shuffled_to_meet_many_stored_keys(session, monkeypat
     absent = keys.insert_if_absent(new, stored, ["id"])
     expected = (None, *range(60_001, 99_999, 2), *range(200_000, 300_000))
     assert met == [late.count()] and sorted_rows(absent) == [(n,) for n in expected]
+
+
+def with_amendments(lines):
+    """The lines, and five of them sent again later with another quantity."""
+    changed = {"arrival_no": F.expr("arrival_no + 2000"), "quantity": F.lit("9")}
+    return lines.where("arrival_no < 5").withColumns(changed).union(lines)
+
+
+def test_a_large_load_keeps_no_scratch_copy_of_its_facts(lines, products, tmp_path, monkeypatch):
+    copied = []
+
+    def noting(rows, **options):
+        stored = materialize(rows, **options)
+        if {"total_sale", "reject_reason"} & set(rows.columns):
+            copied.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(sizing, "_SLIGHT_BYTES", 0)
+    monkeypatch.setattr(keys, "materialize", noting)
+    warehouse = Warehouse(lines.sparkSession, str(tmp_path))
+    customers = frame(lines.sparkSession, [(7, None, None)], **DIM_CUSTOMER.types)
+    load.StarLoader(warehouse, enrich.Masters(products, customers)).load(with_amendments(lines))
+    facts = warehouse.star().sales.selectExpr("count(*)", "sum(quantity)")
+    assert tuple(facts.first()) == (1_000, 3_000) and warehouse[REJECTS].read().count() == 1
+    assert copied == [5]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import enrich
 from tillhouse.operators.enrich import Masters
-from tillhouse.operators.keys import insert_if_absent
+from tillhouse.operators.keys import computed_once, insert_if_absent
 from tillhouse.operators.star import Star, star_of
 from tillhouse.schemas import DIMENSIONS, FACT_SALES, REJECTS, TRANSACTION_FIELDS
 from tillhouse.session import side_by_side, together
@@ -39,7 +39,8 @@ def validated_once(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def append_absent(table: StoredTable, rows: DataFrame, label: str) -> None:
     """Append the rows whose key the table doesn't hold yet."""
-    table.append(insert_if_absent(rows, table.read(), table.layout.key), label)
+    stored, key = table.read(), table.layout.key
+    table.append(insert_if_absent(computed_once(rows, stored, key), stored, key), label)
 
 
 def quarantine(warehouse: Warehouse, rejected: DataFrame, label: str) -> None:
