@@ -260,3 +260,21 @@ def test_a_large_load_keeps_no_scratch_copy_of_its_facts(lines, products, tmp_pa
     facts = warehouse.star().sales.selectExpr("count(*)", "sum(quantity)")
     assert tuple(facts.first()) == (1_000, 3_000) and warehouse[REJECTS].read().count() == 1
     assert copied == [5]
+
+
+def test_a_board_shuffles_only_repeated_lines_whole(lines, products, tmp_path, monkeypatch):
+    shuffled, first_per_key = [], keys.first_per_key
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return first_per_key(rows, *arguments)
+
+    monkeypatch.setattr(sizing, "_SLIGHT_BYTES", 0)
+    for module in (keys, enrich):
+        monkeypatch.setattr(module, "first_per_key", counting)
+    home = Location(lines.sparkSession, tmp_path)
+    board, landing = boards.DailySpikes(home), Landing(home / "landing")
+    stream = landing.replay(with_amendments(lines), 1).stream()
+    boards.keep_current([board], stream, products, home).awaitTermination()
+    assert sorted_rows(board.days.read()) == [(n, date(2020, 1, 1), 1, 6) for n in range(1_000)]
+    assert shuffled == [10]

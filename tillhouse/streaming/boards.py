@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions import calendar, money
 from tillhouse.operators import cleanse, enrich
 from tillhouse.operators.joins import lookup, near
-from tillhouse.operators.keys import insert_if_absent
+from tillhouse.operators.keys import computed_once, insert_if_absent
 from tillhouse.operators.pairs import basket_pairs
 from tillhouse.operators.ranking import top_k
 from tillhouse.operators.sizing import dealt, task_count
@@ -98,8 +98,10 @@ def keep_current(
         merge_small_parts(ledger, label)
         named = enrich.needed_rows(products, lines, "product_id")
         validated = enrich.validate(lines, enrich.sale_terms(named))
-        sales = enrich.first_arrivals(enrich.accepted_lines(validated), *LEDGER.attributes)
         earlier = ledger.read_near(cleanse.cast_types(lines), before=label)
+        accepted = enrich.accepted_lines(validated).select("arrival_no", *LEDGER.columns)
+        accepted = computed_once(accepted, earlier, LEDGER.key)
+        sales = enrich.first_arrivals(accepted, *LEDGER.attributes, cheap=True)
         ledger.append(insert_if_absent(sales, earlier, LEDGER.key), label)
         batch = Batch(label, validated, ledger.written_by(label), earlier, named)
         side_by_side(folder.spark, lambda board: board.update(batch), boards)
